@@ -13,10 +13,11 @@ from tidymill.functions.columns import ColumnOrName, as_column
 ISO_DATE = "yyyy-MM-dd"
 
 # The whole years that fit a nanosecond timestamp. Dates outside them, such as 9999-12-31, are placeholders.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
+FIRST_YEAR = 1678
+_YEARS_1678_TO_2261 = r"167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01]"
 
 _FIELD_PATTERNS = {
-    "yyyy": r"(?<year>\d{4})",
+    "yyyy": f"(?<year>{_YEARS_1678_TO_2261})",
     "MM": r"(?<month>\d\d)",
     "M": r"(?<month>\d\d?)",
     "dd": r"(?<day>\d\d)",
@@ -36,8 +37,7 @@ def coerce_datetime(text: ColumnOrName, forms: Sequence[str] = (ISO_DATE,)) -> C
     digit. The whole text must match. Unlike `try_to_timestamp`, the session's time zone plays no part.
     """
     text = as_column(text)
-    moment = F.coalesce(*[_as_iso_text(text, form).try_cast("timestamp_ntz") for form in forms])
-    return F.when(F.year(moment).between(FIRST_YEAR, LAST_YEAR), moment)
+    return F.coalesce(*[_as_iso_text(text, form).try_cast("timestamp_ntz") for form in forms])
 
 
 def month_key(moment: ColumnOrName) -> Column:

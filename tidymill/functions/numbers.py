@@ -35,9 +35,9 @@ def whole_number(number: ColumnOrName) -> Column:
 
 
 def clip(number: ColumnOrName, lower: Column | float | None = None, upper: Column | float | None = None) -> Column:
-    """Clamp to the given bounds. A null stays null rather than becoming a bound."""
+    """Clamp to the given bounds. Null and NaN give null rather than a bound."""
     number = as_column(number)
-    return F.when(number.isNotNull(), F.least(F.greatest(number, F.lit(lower)), F.lit(upper)))
+    return F.when(number.isNotNull() & ~F.isnan(number), F.least(F.greatest(number, F.lit(lower)), F.lit(upper)))
 
 
 def round_half_even(number: ColumnOrName, decimals: int = 0) -> Column:

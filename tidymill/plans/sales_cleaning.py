@@ -8,9 +8,11 @@ so `0.1` and `0.10` are one discount, but "Mouse" and "Mouse " are two sales.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tidymill.functions import (
     clip,
@@ -22,8 +24,7 @@ from tidymill.functions import (
     strip_text,
     whole_number,
 )
-from tidymill.operators.cleaning import float_columns, text_columns
-from tidymill.operators.selection import computed_once, derive_columns, map_columns
+from tidymill.operators.selection import computed_once
 from tidymill.sources.literals import schema_of
 from tidymill.tables import FLOAT, INTEGER, SALE_FIELDS, TEXT, TIME
 
@@ -32,7 +33,8 @@ MIN_DISCOUNT, MAX_DISCOUNT = 0.0, 0.30
 UNKNOWN_REGION = "Nao Informado"
 
 REQUIRED_FIELDS = ("order_id", "customer_id", "order_date", "quantity", "unit_price")
-_WHOLE_FIELDS = ("order_id", "customer_id", "quantity")
+_ID_FIELDS = ("order_id", "customer_id")
+_WHOLE_FIELDS = (*_ID_FIELDS, "quantity")
 _PARSED_FIELDS = (*REQUIRED_FIELDS, "discount")
 
 # Rows are repeats if they agree in ROW_KEY. In a valid sale only the discount can be unreadable.
@@ -64,22 +66,14 @@ def clean_sales(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def parse_sales(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every raw row as its `ROW_KEY`, the `carry` columns, and `problem`: its first unusable required field, if any.
 
-    Text that cannot be read is kept under `unreadable_<field>`, so that it still tells rows apart. Ids may come as
-    integers or as text; text ids are read like quantities.
+    Text that cannot be read is kept under `unreadable_<field>`, so that it still tells rows apart. Integer ids are
+    taken as they are; every other field is read from its text, and ids then like quantities.
     """
-    texts = [field for field in SALE_FIELDS if field in text_columns(raw)]
-    readers = {field: coerce_numeric for field in _PARSED_FIELDS if field in texts} | {"order_date": coerce_datetime}
-    typed = map_columns(raw, texts, normalize_missing).select(
-        *[readers[field](field).alias(field) if field in readers else field for field in SALE_FIELDS],
-        *[F.col(field).cast("string").alias(f"{field}_text") for field in _PARSED_FIELDS],
-        *carry,
-    )
-    unreadable = [
-        F.when(F.col(field).isNull(), F.col(f"{field}_text")).alias(f"unreadable_{field}") for field in _PARSED_FIELDS
-    ]
-    cut = set(_WHOLE_FIELDS) & set(float_columns(typed))
-    problems = [F.when((whole_number if field in cut else F.col)(field).isNull(), field) for field in REQUIRED_FIELDS]
-    return typed.select(*SALE_FIELDS, *unreadable, *carry, F.coalesce(*problems).alias("problem"))
+    exact_ids = {field for field in _ID_FIELDS if isinstance(raw.schema[field].dataType, IntegralType)}
+    texts = tuple(field for field in SALE_FIELDS if field not in exact_ids)
+    for columns in _parsing_steps(texts):
+        raw = raw.select(*columns, *carry)
+    return raw
 
 
 def valid_sales(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -90,26 +84,49 @@ def valid_sales(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def finish_sales(sales: DataFrame, carry: Sequence[Column | str] = ()) -> DataFrame:
     """Repair the values of `valid_sales` rows, and add their month and revenue."""
-    repairs = _repaired_fields()
-    return derive_columns(
-        sales.select(*[repairs.get(field, F.col(field)).alias(field) for field in SALE_FIELDS], *carry),
-        order_month=month_key("order_date"),
-        gross_revenue=F.col("quantity") * F.col("unit_price"),
-        net_revenue=discounted("gross_revenue", "discount"),
+    repaired = sales.select(*_repaired_fields().values(), *carry)
+    gross = F.col("quantity") * F.col("unit_price")
+    return repaired.withColumns(
+        {"order_month": month_key("order_date"), "gross_revenue": gross, "net_revenue": discounted(gross, "discount")}
     )
 
 
 def order_in_group() -> Column:
     """For a `valid_sales` row, the struct of what the category report counts once: category, region and order."""
-    repairs = _repaired_fields()
-    return F.struct(*[repairs[field].alias(field) for field in ("category", "region", "order_id")])
+    return F.struct(*[_repaired_fields()[field] for field in ("category", "region", "order_id")])
+
+
+# The expressions below take thousands of calls into the JVM to build, and every batch of a stream needs them.
+
+
+@cache
+def _parsing_steps(texts: tuple[str, ...]) -> tuple[list[Column], ...]:
+    """Three projections, each over the one before, that read the fields `texts` from their text."""
+    present = [normalize_missing(F.col(field).cast("string")).alias(field) for field in texts]
+    present += [F.col(field).cast("bigint") for field in SALE_FIELDS if field not in texts]
+
+    readers = {field: coerce_numeric for field in _PARSED_FIELDS if field in texts} | {"order_date": coerce_datetime}
+    typed = [readers.get(field, F.col)(field).alias(field) for field in SALE_FIELDS]
+    typed += [F.col(field).cast("string").alias(f"{field}_text") for field in _PARSED_FIELDS]
+
+    def problem(field: str) -> Column:
+        value = whole_number(field) if field in _WHOLE_FIELDS and field in texts else F.col(field)
+        return F.when(value.isNull(), field)
+
+    def unreadable(field: str) -> Column:
+        return F.when(F.col(field).isNull(), F.col(f"{field}_text")).alias(f"unreadable_{field}")
+
+    judged = [*map(F.col, SALE_FIELDS), *map(unreadable, _PARSED_FIELDS)]
+    return present, typed, [*judged, F.coalesce(*map(problem, REQUIRED_FIELDS)).alias("problem")]
 
 
+@cache
 def _repaired_fields() -> dict[str, Column]:
-    return {
+    repairs = {
         **{field: F.col(field).cast("bigint") for field in _WHOLE_FIELDS},
         "product": strip_text("product"),
         "category": strip_text("category"),
         "region": F.coalesce("region", F.lit(UNKNOWN_REGION)),
         "discount": clip(F.coalesce("discount", F.lit(0.0)), MIN_DISCOUNT, MAX_DISCOUNT),
     }
+    return {field: repairs.get(field, F.col(field)).alias(field) for field in SALE_FIELDS}

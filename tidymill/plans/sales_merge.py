@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidymill.functions import month_key, total
-from tidymill.operators import aggregate, lookup_position, without_known
+from tidymill.operators import aggregate, without_known
 from tidymill.plans.sales_cleaning import SALE_KEY, finish_sales, order_in_group, valid_sales
 from tidymill.plans.sales_enrichment import ENRICHED_SALES, Lookups, enrich_sales
 from tidymill.plans.sales_totals import ReportTotals
+from tidymill.session import run_together
 from tidymill.sources.literals import schema_of
 from tidymill.sources.versions import VERSION, Versions
 from tidymill.storage import checkpointed, child
@@ -50,16 +51,18 @@ class TotalsStore:
         sales = _unseen_sales(delivery, self.sales.read_all(before=version))
         if sales.isEmpty():
             return None
-        self.sales.write(sales, version)
+        _, new_orders = run_together(
+            sales.sparkSession, lambda: self.sales.write(sales, version), lambda: self._store_new_orders(sales, version)
+        )
+        self.totals.add(enrich_sales(finish_sales(sales), lookups), new_orders, version)
+        return version
 
-        # Order ids mostly rise with time, so their range lets Parquet skip most of the stored orders.
+    def _store_new_orders(self, sales: DataFrame, version: int) -> DataFrame:
+        """Order ids mostly rise with time, so their range lets Parquet skip most of the stored orders."""
         lowest, highest = sales.agg(F.min("order_id"), F.max("order_id")).first()
         known = self.orders.read_all(before=version).where(F.col("order_id").between(lowest, highest))
         orders = sales.select(order_in_group().alias("order")).select("order.*").distinct()
-        new_orders = self.orders.write(without_known(orders, known, _ORDER_KEY.names), version)
-
-        self.totals.add(enrich_sales(finish_sales(sales), lookups), new_orders, version)
-        return version
+        return self.orders.write(without_known(orders, known, _ORDER_KEY.names), version)
 
 
 class EnrichedStore:
@@ -95,11 +98,9 @@ class EnrichedStore:
 
 def first_files_of_deliveries(raw: DataFrame, deliveries: int) -> list[str]:
     """Where to cut archived sales into `deliveries` runs of whole files: the first file of each but the first run."""
-    files = checkpointed(raw.select("source_file").distinct())
-    file_count = files.count()
-    places = [file_count * number // deliveries for number in range(1, deliveries)]
-    names = dict(lookup_position(files, ["source_file"], places).collect())
-    return [names.get(place, "") for place in places]
+    runs = raw.select("source_file").distinct().repartitionByRange(deliveries, "source_file")
+    cuts = sorted(name for _, name in runs.groupBy(F.spark_partition_id()).agg(F.min("source_file")).collect())[1:]
+    return [""] * (deliveries - 1 - len(cuts)) + cuts
 
 
 def split_at_files(raw: DataFrame, first_files: list[str]) -> list[DataFrame]:

@@ -50,7 +50,8 @@ BY_CATEGORY = Output(
 # The grid has a further column for each segment in the data.
 GRID = Output("sales_pivot_region_segment", schema_of(region=TEXT))
 MONTHLY = Output("monthly_revenue", schema_of(order_month=TEXT, realized_revenue=FLOAT))
-ALL_OUTPUTS = (CLEANED, ENRICHED, BY_CATEGORY, GRID, MONTHLY)
+QUARANTINED_SALES = Output("quarantine/sales", schema_of(file_name=TEXT, rejected=TEXT))
+ALL_OUTPUTS = (CLEANED, ENRICHED, BY_CATEGORY, GRID, MONTHLY, QUARANTINED_SALES)
 
 
 @dataclass(frozen=True)

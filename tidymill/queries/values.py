@@ -143,14 +143,14 @@ def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = [F.col(region) for region in SHEET_REGIONS]
     return operators.derive_columns(
         load_table(spark, data_dir, "region_sheet"),
-        takings=sum(F.coalesce(cell, F.lit(0)) for cell in cells),
+        takings=sum(F.coalesce(cell, F.lit(0.0)) for cell in cells),
         regions_reported=sum(cell.isNotNull().cast("bigint") for cell in cells),
         mean_takings=functions.ratio("takings", "regions_reported"),
     )
 
 
 DERIVE_COLUMNS_SQL = f"""
-SELECT * EXCLUDE (cells), coalesce(list_sum(cells), 0)::BIGINT AS takings, list_count(cells) AS regions_reported,
+SELECT * EXCLUDE (cells), coalesce(list_sum(cells), 0)::DOUBLE AS takings, list_count(cells) AS regions_reported,
        list_avg(cells) AS mean_takings
 FROM (SELECT *, [{", ".join(SHEET_REGIONS)}] AS cells FROM region_sheet)
 """

@@ -45,11 +45,15 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
 def write_csv(df: DataFrame, path: str, keep_empty_text: bool = False, time_format: str = FULL_TIME_FORMAT) -> None:
     """Export as UTF-8 CSV with a header in every file. Null and NaN are empty cells.
 
-    So is empty text, unless `keep_empty_text` has it written as a pair of quotes.
+    So is empty text, unless `keep_empty_text` has it written as a pair of quotes. In a table of one column nulls are
+    written that way too, since readers skip empty lines.
     """
     by_place = df.toDF(*map(str, range(len(df.columns))))
     replacing(nans_to_nulls(by_place).toDF(*df.columns), path).options(
-        **_CSV_DIALECT, emptyValue='""' if keep_empty_text else "", timestampNTZFormat=time_format
+        **_CSV_DIALECT,
+        emptyValue='""' if keep_empty_text or len(df.columns) == 1 else "",
+        nullValue='""' if len(df.columns) == 1 else "",
+        timestampNTZFormat=time_format,
     ).save(format="csv")
 
 

@@ -5,15 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidymill.plans.sales_outputs import Output
+from tidymill.plans.sales_outputs import QUARANTINED_SALES
 from tidymill.sources import accepted, rejected, scan_csv
-from tidymill.sources.literals import schema_of
 from tidymill.sources.versions import VERSION, Versions
 from tidymill.storage import escape_glob
 from tidymill.streaming.job import StreamJob
-from tidymill.tables import TEXT
-
-QUARANTINED_SALES = Output("quarantine/sales", schema_of(file_name=TEXT, rejected=TEXT))
 
 
 class UploadIntake(StreamJob):
