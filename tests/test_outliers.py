@@ -28,6 +28,12 @@ def test_small_and_large_groups_get_the_same_bounds(spark, row_capacity):
     assert_rows(bounds, [(name, *by_hand.sigma_clip(values, 3, 0.005)) for name, values in GROUPS.items()])
 
 
+def test_many_removals_from_a_large_group_do_not_slow_down(spark):
+    values = [1.0] * 50 + [10.0**power for power in range(1, 26)]
+    df = spark.createDataFrame([("tail", value) for value in values], ["group", "value"])
+    assert_rows(outlier_bounds(df, ["group"], "value", row_capacity=0), [("tail", 75, 50, 25, 1, 1, 1)])
+
+
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 def test_price_bounds_agree_with_plain_python(spark, data_dirs, tables):
     statement = f"SELECT product, list(unit_price) FROM ({CLEAN_SALES_SQL}) WHERE product IS NOT NULL GROUP BY ALL"

@@ -58,9 +58,11 @@ def test_without_sales_the_totals_are_zero_and_outputs_keep_their_columns(spark,
 
 
 def test_each_run_replaces_the_one_before_whatever_its_mode(spark, tmp_path):
-    inputs = shop.write_inputs(tmp_path / "in")
-    for mode in (MODES["stream"], {"stream": True}, {}, {"stream": True, "resume": True}):
-        assert_shop_reports(spark, run_sales_job(spark, inputs, str(tmp_path / "out"), **mode))
+    inputs, output = shop.write_inputs(tmp_path / "in", {"01.csv": shop.JANUARY}), str(tmp_path / "out")
+    run_sales_job(spark, inputs, output, stream=True)
+    shop.write_sales(tmp_path / "in", "02.csv", shop.FEBRUARY)
+    for mode in ({}, {"stream": True, "resume": True, "files_per_batch": 1}, {"stream": True}):
+        assert_shop_reports(spark, run_sales_job(spark, inputs, output, **mode))
 
 
 def test_a_resumed_stream_reads_only_new_files(spark, tmp_path):

@@ -17,15 +17,15 @@ def total(value: ColumnOrName) -> Column:
 
 def first_in_order(value: ColumnOrName, order_by: Sequence[str]) -> Column:
     """The value of the group's first row, even if it is null. The `order_by` columns must not be null."""
-    return F.min_by(as_column(value), _rank(order_by))
+    return F.min_by(as_column(value), rank_key(order_by))
 
 
 def last_known(value: ColumnOrName, order_by: Sequence[str]) -> Column:
     """The group's last value that is not null. The `order_by` columns must not be null."""
     value = as_column(value)
-    return F.max_by(value, F.when(value.isNotNull(), _rank(order_by)))
+    return F.max_by(value, F.when(value.isNotNull(), rank_key(order_by)))
 
 
-def _rank(order_by: Sequence[str]) -> Column:
-    """A lone key is left bare, because a struct would turn a hash aggregation into a sort."""
+def rank_key(order_by: Sequence[str]) -> Column:
+    """One value that orders like `order_by`. A lone key stays bare: a struct turns a hash aggregation into a sort."""
     return as_column(order_by[0]) if len(order_by) == 1 else F.struct(*as_columns(order_by))

@@ -80,5 +80,7 @@ def drop_duplicates(df: DataFrame, subset: Sequence[str] | None = None, order_by
     others = [name for name in dict.fromkeys([*order_by, *df.columns]) if name not in subset]
     if not others:
         return df.distinct()
-    firsts = df.groupBy(*as_columns(subset)).agg(F.min(F.struct(*as_columns(others))).alias("_first"))
-    return select_columns(firsts.select(*as_columns(subset), "_first.*"), df.columns)
+    # Spark sorts to aggregate a struct. With a hash as the first key, that sort rarely has to compare the others.
+    keys = as_columns(subset)
+    firsts = df.groupBy(F.xxhash64(*keys), *keys).agg(F.min(F.struct(*as_columns(others))).alias("_first"))
+    return select_columns(firsts.select(*keys, "_first.*"), df.columns)

@@ -101,4 +101,4 @@ def _numbered(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> tup
 def _sum_of_earlier_blocks(per_block: Mapping[int, float], data_type: str) -> Column:
     """Look a row's block up in a constant array, which has one entry per shuffle partition."""
     sums = accumulate((per_block.get(block, 0) for block in range(max(per_block, default=0))), initial=0)
-    return F.from_json(F.lit(json.dumps(list(sums))), f"array<{data_type}>")[F.col(BLOCK)]
+    return F.from_json(F.lit(json.dumps(list(sums), default=str)), f"array<{data_type}>")[F.col(BLOCK)]

@@ -13,7 +13,7 @@ from tidymill.functions.numbers import clip
 from tidymill.operators.grouping import aggregate, group_count
 from tidymill.operators.combine import concat, merge
 from tidymill.operators.summaries import OCCURRENCES, VALUE
-from tidymill.storage import checkpointed
+from tidymill.storage import checkpointed, scratch_folder, stored
 
 _BOUNDS = ("rounds", "lower_bound", "upper_bound")
 
@@ -46,7 +46,7 @@ def outlier_bounds(
     """
     numbers = df.select(*as_columns(keys), as_column(value).cast("double").alias(VALUE))
     counts = checkpointed(group_count(numbers, [*keys, VALUE], OCCURRENCES))
-    groups = checkpointed(aggregate(counts, keys, **_kept_figures()))
+    groups = stored(aggregate(counts, keys, **_kept_figures()))
     fits = F.col("_distinct") <= row_capacity
 
     bounds = _settle_in_rows(merge(counts, groups.where(fits), keys), keys, rule)
@@ -56,7 +56,7 @@ def outlier_bounds(
     number, weight = F.col(VALUE), F.col(OCCURRENCES)
     lower, upper = F.col("lower_bound"), F.col("upper_bound")
     return aggregate(
-        merge(counts, bounds, keys),
+        merge(counts, stored(bounds), keys),
         keys,
         n_values=F.sum(weight),
         n_kept=F.sum(F.when(number.between(lower, upper), weight)),
@@ -115,21 +115,25 @@ def _without_outliers(cells: Column, rule: OutlierRule) -> Column:
 
 
 def _settle_by_aggregation(counts: DataFrame, groups: DataFrame, keys: Sequence[str], rule: OutlierRule) -> DataFrame:
-    """Narrow the bounds of large groups step by step. Kept values always form one range, so no row is rewritten."""
-    counts = checkpointed(merge(counts, groups.select(*as_columns(keys)), keys))
+    """Narrow the bounds of large groups step by step. Kept values always form one range, so no row is rewritten.
+
+    Each step is stored as a table, whose real size Spark then knows. A checkpoint would inherit the estimated size
+    of its joins, which is squared by every step until merely computing it stalls the planner.
+    """
+    folder = scratch_folder(counts.sparkSession, "outliers")
+    counts = stored(merge(counts, groups.select(*as_columns(keys)), keys).repartition(VALUE), folder)
     number, weight, mean = F.col(VALUE), F.col(OCCURRENCES), F.col("_mean")
     in_bounds = number.between(F.col("lower_bound"), F.col("upper_bound"))
+    carried = {name: F.max(name) for name in (*_BOUNDS, "_distinct", "_mean")}
     variance = F.sum(weight * (number - mean) * (number - mean)) / F.sum(weight)
+    survives = in_bounds & rule.keeps(number, mean, F.col("_variance"))
     shrank = F.count("*") < F.max("_distinct")
+    narrowed = {**_kept_figures(), "rounds": F.max("rounds") + shrank.cast("bigint"), "_open": shrank}
 
     groups = groups.withColumns({"rounds": F.lit(0).cast("bigint"), "_open": F.lit(True)})
     while not (unsettled := groups.where("_open")).isEmpty():
-        variances = aggregate(merge(counts, unsettled, keys).where(in_bounds), keys, _variance=variance)
-        survivors = merge(counts, merge(unsettled, variances, keys).hint("rebalance"), keys).where(
-            in_bounds & rule.keeps(number, mean, F.col("_variance"))
-        )
-        narrowed = aggregate(
-            survivors, keys, **_kept_figures(), rounds=F.max("rounds") + shrank.cast("bigint"), _open=shrank
-        )
-        groups = checkpointed(concat([narrowed, groups.where(~F.col("_open"))]))
+        kept = merge(counts, unsettled, keys).where(in_bounds)
+        measured = stored(aggregate(kept, keys, **carried, _variance=variance), folder)
+        step = aggregate(merge(counts, measured, keys).where(survives), keys, **narrowed)
+        groups = stored(concat([step, groups.where(~F.col("_open"))]), folder)
     return groups.select(*as_columns(keys), *_BOUNDS)

@@ -12,6 +12,7 @@ from tidymill.functions.columns import as_column, as_columns
 from tidymill.operators.cleaning import drop_nulls, nans_to_nulls
 from tidymill.operators.combine import concat
 from tidymill.operators.reshape import melt
+from tidymill.operators.selection import computed_once
 from tidymill.operators.summaries import (
     NUMBER_FIGURES,
     OCCURRENCES,
@@ -29,7 +30,7 @@ _KINDS = (
     ((T.TimestampType, T.TimestampNTZType, T.DateType), "timestamp"),
 )
 
-# A distinct-count sketch of 2**16 registers takes 32 KiB and has a standard error of 0.4%.
+# A distinct-count sketch of 2**16 registers takes at most 64 KiB and has a standard error of 0.4%.
 SKETCH_BITS = 16
 
 
@@ -44,7 +45,7 @@ def table_info(df: DataFrame) -> DataFrame:
             F.count(column).alias("non_null"),
         ]
 
-    return _row_per_column(df, df.columns, figures)
+    return _row_per_column(nans_to_nulls(df), figures)
 
 
 def null_counts(df: DataFrame, name: str = "missing") -> DataFrame:
@@ -87,8 +88,7 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 def describe_numeric_approx(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """`describe_numeric` in one pass that shuffles only sketches. Quartiles have a rank error of 1/`accuracy`."""
 
-    def figures(name: str, column: Column) -> list[Column]:
-        value = column.cast("double")
+    def figures(name: str, value: Column) -> list[Column]:
         quartiles = F.percentile_approx(value, list(QUARTILES.values()), accuracy)
         return [
             F.count(value).alias("non_null"),
@@ -99,7 +99,7 @@ def describe_numeric_approx(df: DataFrame, columns: Sequence[str], accuracy: int
             F.max(value).alias("max_value"),
         ]
 
-    return _row_per_column(df, columns, figures)
+    return _row_per_column(computed_once(_values_as(df, columns, "double")), figures)
 
 
 def describe_categorical_approx(df: DataFrame, columns: Sequence[str], tracked_values: int = 10_000) -> DataFrame:
@@ -108,8 +108,7 @@ def describe_categorical_approx(df: DataFrame, columns: Sequence[str], tracked_v
     `n_unique` has a standard error of 0.4%, and `top_freq` is off by at most 3.5/`tracked_values` of the values.
     """
 
-    def figures(name: str, column: Column) -> list[Column]:
-        text = column.cast("string")
+    def figures(name: str, text: Column) -> list[Column]:
         # Hashed first, because the sketch would skip empty text.
         distinct = F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), SKETCH_BITS)
         # Null may be one of the two leaders. If no value stands out from the sketch's error, any value will do.
@@ -122,22 +121,26 @@ def describe_categorical_approx(df: DataFrame, columns: Sequence[str], tracked_v
             F.coalesce(top["count"], F.when(F.count(text) > 0, 1)).alias("top_freq"),
         ]
 
-    return _row_per_column(df, columns, figures)
+    return _row_per_column(computed_once(_values_as(df, columns, "string")), figures)
 
 
 def _kind(data_type: T.DataType) -> str:
     return next((kind for types, kind in _KINDS if isinstance(data_type, types)), data_type.simpleString())
 
 
-def _row_per_column(df: DataFrame, columns: Sequence[str], figures: Callable[[str, Column], list[Column]]) -> DataFrame:
+def _values_as(df: DataFrame, columns: Sequence[str], data_type: str) -> DataFrame:
+    return nans_to_nulls(df).select(*[as_column(name).cast(data_type).alias(name) for name in columns])
+
+
+def _row_per_column(df: DataFrame, figures: Callable[[str, Column], list[Column]]) -> DataFrame:
     """Compute the aggregates that `figures` lists for each column, all in one pass."""
-    rows = [F.struct(F.lit(name).alias("column_name"), *figures(name, as_column(name))) for name in columns]
-    return nans_to_nulls(df).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    rows = [F.struct(F.lit(name).alias("column_name"), *figures(name, as_column(name))) for name in df.columns]
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def _value_counts(df: DataFrame, columns: Sequence[str], data_type: str) -> DataFrame:
     """Value counts by `column_name`, with a count of 0 for each column so that empty ones are listed too."""
-    values = nans_to_nulls(df).select(*[as_column(name).cast(data_type).alias(name) for name in columns])
+    values = _values_as(df, columns, data_type)
     cells = melt(values, [], "column_name", VALUE).withColumn(VALUE, F.col(VALUE).cast(data_type))
     listed = df.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(columns)).cast("array<string>")).alias("column_name"), F.lit(0).alias(OCCURRENCES)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.functions import total, whole_number
-from tidymill.operators import aggregate, concat, group_count, group_sum
+from tidymill.operators import aggregate, concat, drop_duplicates, group_count, group_sum
 from tidymill.plans.sales_cleaning import MAX_DISCOUNT, MIN_DISCOUNT, ROW_KEY, parse_sales
 from tidymill.plans.sales_enrichment import Lookups
 from tidymill.tables import ARRIVAL
@@ -20,22 +20,16 @@ def rejected_sales(raw: DataFrame) -> DataFrame:
     Of repeated rows the first to arrive is judged on its own. Rows are matched to those verdicts by their place of
     arrival, which is unique, so a sale with very many copies makes no hot key.
     """
-    firsts = (
-        parse_sales(raw, ARRIVAL)
-        .groupBy(*ROW_KEY, "problem")
-        .agg(F.min(F.struct(*ARRIVAL)).alias("first"))
-        .select("first.*", "problem", F.lit(True).alias("is_first"))
-    )
+    firsts = drop_duplicates(parse_sales(raw, ARRIVAL), [*ROW_KEY, "problem"], ARRIVAL)
+    verdicts = firsts.select(*ARRIVAL, "problem", F.lit(True).alias("is_first"))
     reason = F.when(F.col("is_first"), F.col("problem")).otherwise(DUPLICATE)
-    judged = raw.join(firsts, list(ARRIVAL), "left").select(*raw.columns, reason.alias("reason"))
+    judged = raw.join(verdicts, list(ARRIVAL), "left").select(*raw.columns, reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull())
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Per sales file, the rows removed and the values repaired. A repeat is charged to the later file."""
-    firsts = (
-        parse_sales(raw, ["source_file"]).groupBy(*ROW_KEY, "problem").agg(F.min("source_file").alias("source_file"))
-    )
+    firsts = drop_duplicates(parse_sales(raw, ["source_file"]), [*ROW_KEY, "problem"], ["source_file"])
     kept = F.col("problem").isNull()
     outcomes = {
         "invalid_rows": ~kept,

@@ -40,7 +40,9 @@ _PARSED_FIELDS = (*REQUIRED_FIELDS, "discount")
 # Rows are repeats if they agree in ROW_KEY. In a valid sale only the discount can be unreadable.
 ROW_KEY = (*SALE_FIELDS, *(f"unreadable_{field}" for field in _PARSED_FIELDS))
 SALE_KEY = (*SALE_FIELDS, "unreadable_discount")
-SALES_ORDER = ("order_date", "order_id")
+
+# By date and order. The other fields break ties, which fixes the order and lets a huge order span several tasks.
+SALES_ORDER = tuple(dict.fromkeys(("order_date", "order_id", *SALE_FIELDS)))
 
 CLEANED_SALES = schema_of(
     order_id=INTEGER,

@@ -14,9 +14,11 @@ from tidymill.plans.sales_enrichment import ENRICHED_SALES
 from tidymill.session import run_together
 from tidymill.sources.exports import SUCCESS_MARKER, read_csv_export, write_csv
 from tidymill.sources.literals import empty_table, schema_of
-from tidymill.storage import child, exists
+from tidymill.storage import child, exists, list_names, make_folder
 from tidymill.tables import FLOAT, INTEGER, TEXT
 
+RUNS_FOLDER = "_runs"
+
 _DIALECT = {"keep_empty_text": True, "time_format": ISO_DATE}
 
 
@@ -68,5 +70,18 @@ def start_empty(spark: SparkSession, outputs: tuple[Output, ...], output: str) -
     run_together(spark, *[partial(table.write, empty_table(spark, table.schema), output) for table in outputs])
 
 
+def stream_run_folder(spark: SparkSession, output: str, resume: bool) -> str:
+    """Where a streaming run keeps its progress: the latest run's folder to `resume` it, or else the next one."""
+    runs = child(output, RUNS_FOLDER)
+    latest = max((int(name) for name in list_names(spark, runs) if name.isdigit()), default=0)
+    return child(runs, f"{max(latest, 1) if resume else latest + 1:06d}")
+
+
+def retire_stream_runs(spark: SparkSession, output: str) -> None:
+    """Make the next streaming run start afresh. Resuming would append to outputs that are no longer its own."""
+    if exists(spark, child(output, RUNS_FOLDER)):
+        make_folder(spark, stream_run_folder(spark, output, resume=False))
+
+
 def quarantine_path(output: str, source: str) -> str:
     return child(output, "quarantine", source)

@@ -6,6 +6,7 @@ files hold its rows in the order of their names. Writing again replaces the expo
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from tidymill.functions.columns import as_columns
 from tidymill.operators.cleaning import nans_to_nulls, non_finite_to_nulls
 
 SUCCESS_MARKER = "_SUCCESS"
+_WRITTEN_BY_SPARK = re.compile(r"part-\d{5}|_temporary$|__magic|\.spark-staging|\w+=")
 
 # Spark's defaults would escape quotes with backslashes and trim every cell.
 _CSV_DIALECT = {
@@ -32,11 +34,11 @@ _JSON_DIALECT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier export at `path`, and refuses a place that holds anything else."""
+    """A writer that replaces an earlier export at `path`, finished or not, and refuses a place that holds other files."""
     spark = df.sparkSession
-    is_export = any(storage.exists(spark, storage.child(path, name)) for name in (SUCCESS_MARKER, "_temporary"))
-    if not is_export and storage.list_names(spark, path):
-        raise FileExistsError(f"{path} is not an earlier export and will not be replaced")
+    if not storage.exists(spark, storage.child(path, SUCCESS_MARKER)):
+        if foreign := [name for name in storage.list_names(spark, path) if not _WRITTEN_BY_SPARK.match(name)]:
+            raise FileExistsError(f"{path} is not an earlier export, as it holds {foreign[0]}; it was left as it is")
     return df.write.mode("overwrite").options(
         path=path, partitionOverwriteMode="static", **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
     )

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidymill import storage
-from tidymill.plans.sales_outputs import Output, start_empty
+from tidymill.plans.sales_outputs import Output, start_empty, stream_run_folder
 from tidymill.session import overridden
 
-RUNS_FOLDER = "_runs"
-
 # State grows with the number of distinct keys, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,9 +37,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str, *, resume: bool = False) -> None:
         self.spark = spark
         self.output = output
-        runs = storage.child(output, RUNS_FOLDER)
-        latest = max((int(name) for name in storage.list_names(spark, runs) if name.isdigit()), default=0)
-        self.run_folder = storage.child(runs, f"{max(latest, 1) if resume else latest + 1:06d}")
+        self.run_folder = stream_run_folder(spark, output, resume)
 
     @abstractmethod
     def plan(self, stream: DataFrame) -> DataFrame:
