@@ -20,11 +20,13 @@ LARGEST, SMALLEST = 2**63 - 1, -(2**63)
 
 TEXTS = [
     *["Pen", "pen", "Pen ", "\tPen\N{NO-BREAK SPACE}", "Pen\N{ZERO WIDTH SPACE}", "", " ", "NA", "NA ", "null", None],
-    *["a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "#hash", "é", "e\N{COMBINING ACUTE ACCENT}"],
+    *["a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "#hash"],
+    *["é", "e\N{COMBINING ACUTE ACCENT}"],
     *["\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", "a.b", "`", "region", "0", "x" * 3000],
 ]
 NUMBERS = [
-    *["1", "1.0", "+1", " 1 ", "\t2\n", "03", ".3e1", "2.7", "-1.5", "0", "-0", "-0.4", "5.", "1E1", "0.1", "0.10", "0.31"],
+    *["1", "1.0", "+1", " 1 ", "\t2\n", "03", ".3e1", "2.7", "-1.5", "0", "-0", "-0.4", "5.", "1E1"],
+    *["0.1", "0.10", "0.31"],
     *["", "NA", "NaN", "inf", "-Infinity", "2,5", "1d", "0x10", "10%", "1_0", "1e999", ".", "e1", "1e", "--1", None],
     *["\N{FULLWIDTH DIGIT THREE}", "1\N{NO-BREAK SPACE}"],
 ]
@@ -82,7 +84,9 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
             [(pick([*stores, *range(9)]), pick(months), *chance.choices(amounts, k=4)) for _ in range(40)]
         )
         + [(50, "", None, None, None, None), (50, None, 1, 2, 3, LARGEST)],
-        "area_population": with_repeats([(pick(areas), pick([2020, 2021, 2025, None]), pick(FRACTIONS)) for _ in range(16)]),
+        "area_population": with_repeats(
+            [(pick(areas), pick([2020, 2021, 2025, None]), pick(FRACTIONS)) for _ in range(16)]
+        ),
         "area_gdp": with_repeats([(pick(areas), pick([2021, 2025, None]), pick(amounts)) for _ in range(8)]),
         "student_grades": with_repeats([(text, pick([*FRACTIONS, math.inf]), pick(["007", *TEXTS])) for text in TEXTS]),
     }
@@ -120,7 +124,8 @@ def _sales_files(chance: random.Random, sales: list[tuple]) -> list[tuple]:
             records.append(chance.choices([record, record[:4], [*record, ""], []], weights=[20, 1, 1, 1])[0])
         quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         text = csv_text([header, *records], chance.choice(["\n", "\r\n"]), quoting)
-        files.append((name, chance.choice(["", "\N{BYTE ORDER MARK}", "\n"]) + chance.choice([text, text.rstrip("\r\n")])))
+        start = chance.choice(["", "\N{BYTE ORDER MARK}", "\n"])
+        files.append((name, start + chance.choice([text, text.rstrip("\r\n")])))
     return files
 
 
@@ -128,7 +133,8 @@ def _customer_files(customers: list[tuple]) -> list[tuple]:
     records = [dict(zip(CUSTOMERS.names, customer)) for customer in customers]
     odd = [{}, {"city": "Ur", "Segment": "other case", "tags": [1, {"city": "x"}], "customer_id": LARGEST}]
     lines = [json.dumps(record) for record in [*records, *odd]]
-    broken = ["", "  ", lines[0][:-3], lines[0] + " x", lines[0] + lines[1], f"[{lines[0]}]", "null", "7", "{'city': 'x'}"]
+    broken = ["", "  ", lines[0][:-3], lines[0] + " x", lines[0] + lines[1], f"[{lines[0]}]"]
+    broken += ["null", "7", "{'city': 'x'}"]
     return [
         ("a.json", json.dumps(records[:20], indent=2, ensure_ascii=False)),
         ("b c.json", json.dumps([*records[20:], *odd]) + "\r\n"),

@@ -68,7 +68,8 @@ def json_rows(files: Sequence[tuple[str, str]], ending: str, columns: Sequence[s
         array = parsed(text)
         return array if isinstance(array, list) and all(isinstance(value, dict) for value in array) else []
 
-    return [(name, *map(found.get, columns)) for name, text in files if name.endswith(ending) for found in objects(text)]
+    wanted = [(name, text) for name, text in files if name.endswith(ending)]
+    return [(name, *map(found.get, columns)) for name, text in wanted for found in objects(text)]
 
 
 def sigma_clip(values: Sequence[float], deviations: float, slack: float) -> tuple:

@@ -39,5 +39,6 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
 @pytest.fixture
 def many_partitions(spark):
     """Keep a few rows spread over many shuffle partitions, as a large table would be."""
-    with overridden(spark, {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    settings = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(spark, settings):
         yield

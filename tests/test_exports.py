@@ -41,7 +41,8 @@ def test_csv_keeps_every_digit_and_writes_nan_as_missing(spark, tmp_path):
     moment = datetime(2018, 11, 4, 0, 30, 0, 1)
     df = spark.createDataFrame([(0.1 + 0.2, moment), (math.nan, None)], "x double, time timestamp_ntz")
     sources.write_csv(df, str(tmp_path))
-    assert set(sources.read_csv_export(spark, str(tmp_path), df.schema).collect()) == {(0.1 + 0.2, moment), (None, None)}
+    rows = sources.read_csv_export(spark, str(tmp_path), df.schema).collect()
+    assert set(rows) == {(0.1 + 0.2, moment), (None, None)}
 
 
 def test_a_null_in_a_single_column_is_not_lost_as_an_empty_line(spark, tmp_path):

@@ -37,7 +37,8 @@ def test_missing_words_must_match_exactly(apply):
 
 def test_numbers_are_read_in_every_decimal_spelling_and_no_other(apply):
     assert apply(functions.coerce_numeric, ["+3", "03", "3.0", ".3e1", "3.", " 3\t", "30E-1"]) == [3.0] * 7
-    assert set(apply(functions.coerce_numeric, ["NaN", "inf", "1d", "2f", "0x10", "2,5", "1e999", "-1e999", ""])) == {None}
+    unreadable = ["NaN", "inf", "1d", "2f", "0x10", "2,5", "1e999", "-1e999", ""]
+    assert set(apply(functions.coerce_numeric, unreadable)) == {None}
 
 
 def test_numbers_agree_with_python_on_random_text(apply):

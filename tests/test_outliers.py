@@ -37,7 +37,8 @@ def test_many_removals_from_a_large_group_do_not_slow_down(spark):
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 def test_price_bounds_agree_with_plain_python(spark, data_dirs, tables):
     statement = f"SELECT product, list(unit_price) FROM ({CLEAN_SALES_SQL}) WHERE product IS NOT NULL GROUP BY ALL"
-    expected = [(name, *by_hand.sigma_clip(values, 3, 0.005)) for name, values in sql_rows(statement, data_dirs[tables])]
+    products = sql_rows(statement, data_dirs[tables])
+    expected = [(name, *by_hand.sigma_clip(values, 3, 0.005)) for name, values in products]
     assert_rows(prices.clip_price_outliers(spark, data_dirs[tables]), expected)
 
 

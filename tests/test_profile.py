@@ -32,7 +32,8 @@ def test_groups_that_span_blocks_agree_with_numpy(spark):
     rows = [(name, value) for name, values in groups.items() for value in values]
     df = spark.createDataFrame([*rows, ("single", 1.0), ("none", None), (None, 1.0)], ["group", "x"])
     expected = [
-        (name, len(x), np.mean(x), np.std(x, ddof=1), *np.quantile(x, [0, 0.25, 0.5, 0.75, 1])) for name, x in groups.items()
+        (name, len(x), np.mean(x), np.std(x, ddof=1), *np.quantile(x, [0, 0.25, 0.5, 0.75, 1]))
+        for name, x in groups.items()
     ]
     expected += [("single", 1, 1, None, 1, 1, 1, 1, 1), ("none", 0, *[None] * 7)]
     assert_rows(operators.describe_groups(df, ["group"], "x"), expected)
@@ -81,7 +82,8 @@ def test_the_inspection_summary_shows_types_first_rows_and_figures(spark, data_d
     profiles.inspection_report(spark, data_dirs["tiny"], str(tmp_path))
     _, sales, customers, returns = ("\n" + (tmp_path / "inspection_summary.txt").read_text()).split("\n# ")
     _, types, first_rows, figures = sales.split("\n\n")
-    expected = sql_rows("SELECT order_id::VARCHAR FROM sales_raw ORDER BY source_file, line_no LIMIT 5", data_dirs["tiny"])
+    statement = "SELECT order_id::VARCHAR FROM sales_raw ORDER BY source_file, line_no LIMIT 5"
+    expected = sql_rows(statement, data_dirs["tiny"])
     assert [(line.split()[0],) for line in first_rows.splitlines()[1:]] == expected
     assert "bigint" in types and "top_freq" in figures
     assert "customer_name" in customers and "return_reason" in returns

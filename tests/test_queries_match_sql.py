@@ -7,13 +7,12 @@ import inspect
 import pytest
 
 from tests.compare import assert_matches_sql
-from tidymill.queries import audits, exports, groups, prices, profiles, rows, sales, series, shapes, values
+from tidymill.queries.catalog import catalog
 
 STATED_IN_SQL = [
     pytest.param(query, statement, id=name)
-    for module in (audits, exports, groups, prices, profiles, rows, sales, series, shapes, values)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and (statement := getattr(module, f"{name.upper()}_SQL", None))
+    for name, query in catalog().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 ]
 
 

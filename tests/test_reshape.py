@@ -17,7 +17,8 @@ def test_melt_keeps_null_cells_and_writes_mixed_values_as_text(spark):
 
 def test_pivot_adds_up_fills_gaps_and_drops_null_keys(spark):
     rows = [("n", "x", 1), ("n", "x", 2), ("s", "y", 4), ("s", "x", None), (None, "z", 8), ("w", None, 16)]
-    wide = operators.pivot_table(spark.createDataFrame(rows, ["key", "label", "value"]), ["key"], "label", "value", ordered=True)
+    df = spark.createDataFrame(rows, ["key", "label", "value"])
+    wide = operators.pivot_table(df, ["key"], "label", "value", ordered=True)
     assert wide.columns == ["key", "x", "y"]
     assert_rows(wide, [("n", 3, 0), ("s", 0, 4)], ordered=True)
 

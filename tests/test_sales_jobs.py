@@ -85,6 +85,13 @@ def test_batch_rows_are_in_date_order_whatever_the_files_look_like(spark, tmp_pa
         assert records[0][5] == "2026-01-05"
 
 
+def test_a_stream_reads_each_file_by_its_own_header(spark, tmp_path):
+    inputs = shop.write_inputs(tmp_path / "in", {"b.csv": shop.FEBRUARY})
+    reversed_columns = csv_text([row[::-1] for row in [SALE_FIELDS, *shop.JANUARY]], line_end="\r\n")
+    (tmp_path / "in" / "a.csv").write_text(reversed_columns, encoding="utf-8-sig", newline="")
+    assert_shop_reports(spark, run_sales_job(spark, inputs, str(tmp_path / "out"), stream=True))
+
+
 def test_uploaded_ids_compare_by_value_and_are_cut_afterwards(spark, tmp_path):
     sales = [(order_id, "1.9", *shop.JANUARY[0][2:]) for order_id in ("7", "7.0", "7.5", "junk", "1e30", "")]
     inputs = shop.write_inputs(tmp_path / "in", {"upload.csv": sales})
@@ -102,3 +109,10 @@ def test_the_command_line_runs_the_job(spark, tmp_path, capsys):
     sources = ["--sales", inputs.sales, "--customers", inputs.customers, "--database", inputs.database_url]
     assert cli.main(["sales", *sources, "--output", str(tmp_path / "out")], spark) == 0
     assert "10 enriched rows, revenue 12813.50" in capsys.readouterr().out
+
+
+def test_the_command_line_exports_a_query_with_its_side_outputs(spark, data_dirs, tmp_path):
+    folders = ["--tables", data_dirs["tiny"], "--output", str(tmp_path)]
+    assert cli.main(["query", "sales_region_segment", *folders], spark) == 0
+    header, *regions = exported(tmp_path / "sales_pivot_region_segment")
+    assert len(exported(tmp_path / "result")[1:]) == len(regions) * len(header[1:]) > 0

@@ -38,7 +38,8 @@ def test_repeats_compare_numbers_by_value_and_missing_words_as_null(raw):
 
 
 def test_rows_made_equal_only_by_cleaning_all_stay(raw):
-    changes = [{}, {"product": "Pen "}, {"quantity": "2.7"}, *[{"discount": text} for text in (None, "junk", "other", "0")]]
+    discounts = [{"discount": text} for text in (None, "junk", "other", "0")]
+    changes = [{}, {"product": "Pen "}, {"quantity": "2.7"}, *discounts]
     assert clean_sales(raw(*changes)).count() == 7
 
 
@@ -59,7 +60,8 @@ def test_a_rejected_sale_names_its_first_problem_unless_it_is_a_repeat(raw):
 def test_every_line_of_a_returned_order_is_charged_the_whole_return(raw, lookups):
     enriched = enrich_sales(clean_sales(raw({}, {"order_id": 5}, {"order_id": 5, "quantity": "0"})), lookups)
     figures = enriched.select("return_reason", "returned_value", "realized_revenue", "average_ticket")
-    assert_rows(figures, [("Sem devolucao", 0.0, 18.0, 9.0), ("Faulty", 27.0, -9.0, -4.5), ("Faulty", 27.0, -27.0, None)])
+    returned = [("Faulty", 27.0, -9.0, -4.5), ("Faulty", 27.0, -27.0, None)]
+    assert_rows(figures, [("Sem devolucao", 0.0, 18.0, 9.0), *returned])
 
 
 def test_unknown_customers_count_in_the_total_but_not_in_the_grid(raw, lookups):

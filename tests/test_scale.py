@@ -50,7 +50,7 @@ def skewed(spark):
 @pytest.fixture
 def skewed_sales(skewed):
     constants = {"category": "A", "region": "B", "order_date": "2025-01-05", "quantity": "1", "discount": "0"}
-    raw = skewed.selectExpr("key AS order_id", "key AS customer_id", "string(id) AS product", "string(id) AS unit_price")
+    raw = skewed.selectExpr("key AS order_id", "key AS customer_id", "id AS product", "id AS unit_price")
     return clean_sales(raw.withColumns({name: F.lit(text) for name, text in constants.items()}))
 
 

@@ -22,7 +22,8 @@ def test_a_series_can_be_looked_up_filtered_and_averaged(spark):
 
 
 def test_records_may_lack_keys(spark):
-    assert_rows(from_records(spark, [{"a": 1}, {"b": math.nan, "a": 2}, {"b": 0.5}]), [(1, None), (2, None), (None, 0.5)])
+    records = [{"a": 1}, {"b": math.nan, "a": 2}, {"b": 0.5}]
+    assert_rows(from_records(spark, records), [(1, None), (2, None), (None, 0.5)])
     assert from_records(spark, [], "a bigint, b string").dtypes == [("a", "bigint"), ("b", "string")]
 
 
@@ -45,7 +46,8 @@ def test_casts_cut_fractions_and_never_fail(spark):
 
 
 def test_the_first_of_repeated_rows_stays_whole(spark):
-    df = spark.createDataFrame([(None, 3, "a"), (None, 1, "z"), ("k", 2, None), ("k", 5, "b")], ["key", "place", "note"])
+    rows = [(None, 3, "a"), (None, 1, "z"), ("k", 2, None), ("k", 5, "b")]
+    df = spark.createDataFrame(rows, ["key", "place", "note"])
     assert_rows(operators.drop_duplicates(df, ["key"], ["place"]), [(None, 1, "z"), ("k", 2, None)])
 
 
@@ -86,7 +88,8 @@ def test_each_file_is_read_in_the_form_of_its_first_readable_date(spark, day_fir
         "no dates": ["junk"],
     }
     rows = [(name, line, text) for name, texts in files.items() for line, text in enumerate(texts)]
-    dates = operators.infer_dates(spark.createDataFrame(rows, ["file", "line", "date"]), "date", ["file"], ["line"], day_first)
+    df = spark.createDataFrame(rows, ["file", "line", "date"])
+    dates = operators.infer_dates(df, "date", ["file"], ["line"], day_first)
     assert_rows(
         dates,
         [

@@ -42,7 +42,8 @@ def test_rolling_means_do_not_notice_tiles(spark, keys, tile_rows):
 
 def test_empty_months_appear_and_carry_nothing_over(spark):
     rows = [(1, datetime(1969, 12, 31, 23, 59), 5), (1, datetime(1970, 2, 1), None), (None, datetime(1970, 1, 1), 9)]
-    expected = [(1, datetime(1969, 12, 31), 5, 5), (1, datetime(1970, 1, 31), 0, None), (1, datetime(1970, 2, 28), 0, None)]
+    empty_months = [(1, datetime(1970, 1, 31), 0, None), (1, datetime(1970, 2, 28), 0, None)]
+    expected = [(1, datetime(1969, 12, 31), 5, 5), *empty_months]
     assert_rows(store_readings.monthly_by_store(readings(spark, rows)), expected)
 
 

@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tidymill import RunSummary, SalesInputs, build_session, reconcile_runs, run_basics_export, run_sales_job, run_uploads
-from tidymill.plans.sales_inputs import RETURNS_QUERY
+from tidymill.jobs import reconcile_runs, run_sales_job
+from tidymill.plans.basics_export import run_basics_export
+from tidymill.plans.sales_batch import run_uploads
+from tidymill.plans.sales_inputs import RETURNS_QUERY, SalesInputs
+from tidymill.plans.sales_outputs import RunSummary
+from tidymill.queries.catalog import catalog
+from tidymill.session import build_session
+from tidymill.sources import write_csv
+from tidymill.storage import child
 from tidymill.streaming.sales_stream import FILES_PER_BATCH
 
+RESULT_FOLDER = "result"
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     options = _parser().parse_args(arguments)
@@ -45,6 +55,14 @@ def _basics(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> int:
+    query = catalog()[options.name]
+    extra = {"output": options.output} if "output" in inspect.signature(query).parameters else {}
+    write_csv(query(spark, options.tables, **extra), child(options.output, RESULT_FOLDER), keep_empty_text=True)
+    print(f"written to {child(options.output, RESULT_FOLDER)}")
+    return 0
+
+
 def _inputs(options: argparse.Namespace) -> SalesInputs:
     return SalesInputs(options.sales, options.customers, options.database, options.returns_query)
 
@@ -68,6 +86,9 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--returns-query", default=RETURNS_QUERY, help="default: %(default)s")
     inputs.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="size of a streaming batch")
 
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--tables", required=True, help="folder of the raw Parquet tables")
+
     parser = argparse.ArgumentParser(prog="tidymill")
     commands = parser.add_subparsers(required=True)
 
@@ -84,7 +105,17 @@ def _parser() -> argparse.ArgumentParser:
     uploads.add_argument("--folder", required=True, help="folder of uploaded CSV and JSON files")
     uploads.set_defaults(command=_uploads)
 
-    basics = commands.add_parser("basics", parents=[common], help="export five everyday tables as CSV")
-    basics.add_argument("--tables", required=True, help="folder of the raw Parquet tables")
+    basics = commands.add_parser("basics", parents=[tables, common], help="export five everyday tables as CSV")
     basics.set_defaults(command=_basics)
+
+    listing = "\n".join(f"{name}\n    {inspect.getdoc(function)}" for name, function in catalog().items())
+    query = commands.add_parser(
+        "query",
+        parents=[tables, common],
+        help="export the result of a ready-made query",
+        epilog=listing,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=list(catalog()), metavar="name", help="one of the queries below")
+    query.set_defaults(command=_query)
     return parser

@@ -17,9 +17,7 @@ _INT64_LIMIT = 2.0**63
 
 def coerce_numeric(text: ColumnOrName) -> Column:
     """The nearest double to a decimal text such as `+3`, `2.5` or `.3e1`; null for anything else."""
-    text = as_column(text)
-    number = F.when(text.rlike(_DECIMAL_TEXT), text).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    return F.nullif(F.nullif(_as_double(as_column(text)), F.lit(math.inf)), F.lit(-math.inf))
 
 
 def coerce_integer(text: ColumnOrName) -> Column:
@@ -28,6 +26,12 @@ def coerce_integer(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_INTEGER_TEXT), text).try_cast("bigint")
 
 
+def coerce_whole(text: ColumnOrName) -> Column:
+    """A decimal text cut toward zero, if that fits 64 bits. Plain integers keep all their digits."""
+    text = as_column(text)
+    return F.coalesce(text.try_cast("bigint"), _as_double(text).try_cast("decimal(38, 18)").try_cast("bigint"))
+
+
 def whole_number(number: ColumnOrName) -> Column:
     """Cut a double toward zero; null if the result does not fit 64 bits."""
     number = as_column(number)
@@ -53,3 +57,7 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 def discounted(amount: ColumnOrName, discount: ColumnOrName) -> Column:
     """What is left of `amount` after taking off the fraction `discount`."""
     return as_column(amount) * (1 - as_column(discount))
+
+
+def _as_double(text: Column) -> Column:
+    return F.when(text.rlike(_DECIMAL_TEXT), text).try_cast("double")

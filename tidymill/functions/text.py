@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
 from tidymill.functions.columns import ColumnOrName, as_column
-from tidymill.functions.numbers import coerce_integer, coerce_numeric, whole_number
+from tidymill.functions.numbers import coerce_numeric, coerce_whole
 
 # Every character with the Unicode property White_Space. The zero-width space is not one of them.
 WHITE_SPACE = (
@@ -29,7 +29,7 @@ def parse_as(text: ColumnOrName, data_type: DataType) -> Column:
     """
     text = as_column(text)
     if isinstance(data_type, IntegralType):
-        return F.coalesce(coerce_integer(text), whole_number(coerce_numeric(text))).try_cast(data_type)
+        return coerce_whole(text).try_cast(data_type)
     if isinstance(data_type, (FloatType, DoubleType)):
         return coerce_numeric(text).try_cast(data_type)
     return text.try_cast(data_type)

@@ -100,7 +100,10 @@ def _without_outliers(cells: Column, rule: OutlierRule) -> Column:
     """One removal from an array of value counts. Each sum is handed on by `finish`, so it is computed once."""
 
     def weighted_sum(term, finish) -> Column:
-        return F.aggregate(cells, F.lit(0.0), lambda so_far, cell: so_far + cell[OCCURRENCES] * term(cell[VALUE]), finish)
+        def add(so_far: Column, cell: Column) -> Column:
+            return so_far + cell[OCCURRENCES] * term(cell[VALUE])
+
+        return F.aggregate(cells, F.lit(0.0), add, finish)
 
     def remove(count: Column, amount: Column) -> Column:
         mean = amount / count

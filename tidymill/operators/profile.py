@@ -22,6 +22,8 @@ from tidymill.operators.summaries import (
     summarize_numbers,
     summarize_texts,
 )
+from tidymill.session import run_together
+from tidymill.storage import checkpointed
 
 _KINDS = (
     (T.IntegralType, "integer"),
@@ -78,10 +80,11 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         numbers[name] = _value_counts(df, numeric, "double")
         texts[name] = _value_counts(df, [column for column in df.columns if column not in numeric], "string")
     keys = ["table_name", "column_name"]
-    described = [
-        summarize_numbers(concat(numbers, "table_name"), keys),
-        summarize_texts(concat(texts, "table_name"), keys),
-    ]
+    described = run_together(
+        next(iter(tables.values())).sparkSession,
+        lambda: checkpointed(summarize_numbers(concat(numbers, "table_name"), keys)),
+        lambda: checkpointed(summarize_texts(concat(texts, "table_name"), keys)),
+    )
     return concat(described).select(*keys, "row_count", "non_null", *NUMBER_FIGURES, *TEXT_FIGURES)
 
 

@@ -112,18 +112,21 @@ def resample(
     """One row per series and calendar bin, from the series' first bin to its last, with the bin's label as `time`.
 
     In a bin without values the aggregates named in `zero_filled` are 0 and the others null. Rows with a null key or
-    time are left out. Gaps are filled after aggregating, when a series has at most one row per bin of the calendar.
+    time are left out. Gaps are filled after aggregating, when the calendar bounds a series however many rows it had.
     """
     bins = aggregate(df.withColumn("_bin", frequency.number(as_column(time))), [*keys, "_bin"], **aggregates)
-    following = F.lead("_bin").over(Window.partitionBy(*as_columns(keys)).orderBy("_bin"))
-    calendar = bins.withColumn("_gap_end", F.coalesce(following - 1, "_bin")).withColumn(
-        "_filled_bin", F.explode(F.sequence("_bin", "_gap_end"))
-    )
-    has_rows = F.col("_filled_bin") == F.col("_bin")
-    filled = calendar.select(
+    series = aggregate(bins, keys, _bins=F.sort_array(F.collect_list(F.struct("_bin", *as_columns(aggregates)))))
+
+    def with_gap(figures: Column, place: Column) -> Column:
+        gap_end = F.coalesce(F.get("_bins", place + 1)["_bin"] - 1, figures["_bin"])
+        return F.struct(figures.alias("_figures"), F.sequence(figures["_bin"], gap_end).alias("_covered"))
+
+    calendar = series.select(*as_columns(keys), F.inline(F.transform("_bins", with_gap)))
+    figures = F.when(F.col("_bin") == F.col("_figures._bin"), F.col("_figures"))
+    filled = calendar.withColumn("_bin", F.explode("_covered")).select(
         *as_columns(keys),
-        frequency.label(F.col("_filled_bin")).alias(time),
-        *[F.when(has_rows, as_column(name)).alias(name) for name in aggregates],
+        frequency.label(F.col("_bin")).alias(time),
+        *[figures[name].alias(name) for name in aggregates],
     )
     return fill_nulls(filled, dict.fromkeys(zero_filled, 0))
 

@@ -26,7 +26,8 @@ def raw_sales_by_group(raw: DataFrame) -> DataFrame:
     numbers = map_columns(raw, ["quantity", "unit_price"], coerce_numeric)
     groups = numbers.withColumnsRenamed({"category": "categoria", "region": "regiao"})
     sums = {"total_valor": F.col("quantity") * F.col("unit_price"), "total_quantidade": "quantity"}
-    return sort_rows(group_sum(groups, ["categoria", "regiao"], sums), ["categoria", descending("total_valor"), "regiao"])
+    totals = group_sum(groups, ["categoria", "regiao"], sums)
+    return sort_rows(totals, ["categoria", descending("total_valor"), "regiao"])
 
 
 def population_with_gdp(population: DataFrame, gdp: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def enrich_sales(cleaned: DataFrame, lookups: Lookups) -> DataFrame:
 
     A sale comes once per record of its customer, and every line of a returned order is charged the whole return;
     `sales_audit.join_key_audit` shows where that matters. Both lookups grow with the business, so neither is forced
-    into a broadcast. The order of the joins lets adaptive execution split the sales of one very large buyer.
+    into a broadcast; when they are shuffled, adaptive execution splits a very large order or buyer. Customers are
+    joined last, so that their names never pass through a shuffle of the sales.
     """
     joined = (
         cleaned.join(lookups.returns.select(*RETURNS.names), "order_id", "left")

@@ -58,8 +58,9 @@ def join_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOIN_AGGREGATE_SQL = """
-SELECT store_id, mes,
-       (SELECT count(*) FROM store_series r WHERE r.store_id = s.store_id AND strftime(data, '%Y-%m') = s.mes) AS readings
+SELECT store_id, mes, (
+    SELECT count(*) FROM store_series r WHERE r.store_id = s.store_id AND strftime(data, '%Y-%m') = s.mes
+) AS readings
 FROM region_sheet s
 """
 
@@ -113,7 +114,8 @@ def global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GLOBAL_TOTALS_SQL = """
-SELECT count(*) AS row_count, count(vendas) AS value_count, coalesce(sum(vendas), 0)::BIGINT AS total, avg(vendas) AS mean
+SELECT count(*) AS row_count, count(vendas) AS value_count, coalesce(sum(vendas), 0)::BIGINT AS total,
+       avg(vendas) AS mean
 FROM store_series
 """
 

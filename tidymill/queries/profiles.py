@@ -11,7 +11,18 @@ from tidymill.queries import sql_parts as sql
 from tidymill.queries.sales import load_lookups
 from tidymill.queries.values import COERCE_NUMERIC_SQL, NUMERIC_FIELDS, coerce_numeric
 from tidymill.storage import scratch_folder
-from tidymill.tables import ARRIVAL, CUSTOMERS, FLOAT, INTEGER, RETURNS, SALE_FIELDS, SALES, SCHEMAS, load_table
+from tidymill.tables import (
+    ARRIVAL,
+    CUSTOMERS,
+    FLOAT,
+    INTEGER,
+    RETURNS,
+    SALE_FIELDS,
+    SALES,
+    SCHEMAS,
+    load_table,
+    table_path,
+)
 
 _LISTED_TABLES = ("store_series", "product_listings", "region_sheet")
 _LISTING_TEXTS = ("produto", "preco", "categoria")
@@ -47,16 +58,16 @@ UNION ALL SELECT 'order_returns', * FROM ({profile_sql("order_returns", RETURNS)
 
 
 def table_info(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = _LISTED_TABLES) -> DataFrame:
-    """The shape of tables: each column's position, kind and number of values."""
-    infos = {name: operators.table_info(load_table(spark, data_dir, name)) for name in tables}
+    """The shape of tables as they are stored: each column's position, kind and number of values."""
+    infos = {name: operators.table_info(spark.read.parquet(table_path(data_dir, name))) for name in tables}
     return operators.concat(infos, "table_name")
 
 
 TABLE_INFO_SQL = sql.stacked(
     [
         f"""SELECT '{table}' AS table_name, '{field.name}' AS column_name, {position}::BIGINT AS column_position,
-        CASE typeof(min({field.name})) WHEN 'BIGINT' THEN 'integer' WHEN 'DOUBLE' THEN 'float' WHEN 'VARCHAR' THEN 'text'
-            ELSE 'timestamp' END AS kind,
+        CASE typeof(min({field.name})) WHEN 'BIGINT' THEN 'integer' WHEN 'DOUBLE' THEN 'float'
+            WHEN 'VARCHAR' THEN 'text' ELSE 'timestamp' END AS kind,
         count(*) AS row_count, count({sql.not_nan(field.name) if field.dataType == FLOAT else field.name}) AS non_null
         FROM {table}"""
         for table in _LISTED_TABLES

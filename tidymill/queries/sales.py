@@ -10,7 +10,7 @@ from tidymill.plans import sales_cleaning, sales_enrichment, sales_merge, sales_
 from tidymill.plans.sales_enrichment import Lookups
 from tidymill.plans.sales_outputs import GRID
 from tidymill.queries import sql_parts as sql
-from tidymill.storage import scratch_folder
+from tidymill.storage import child, scratch_folder
 from tidymill.tables import SALE_FIELDS, load_table
 
 
@@ -28,7 +28,7 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judging_sql(scope: str = "0") -> str:
-    """Every raw row with its parsed values and the `reason` why cleaning removes it, if any. Repeats share a `scope`."""
+    """Every raw row, parsed, with the `reason` why cleaning removes it, if any. Repeats must share a `scope`."""
     return f"""
     WITH present AS (
         SELECT order_id, customer_id, source_file, line_no, {scope} AS scope,
@@ -42,7 +42,8 @@ def judging_sql(scope: str = "0") -> str:
     SELECT *, CASE
         WHEN row_number() OVER (
             PARTITION BY scope, order_id, customer_id, product, category, region, order_date, units, price, rebate,
-                if(units IS NULL, quantity, NULL), if(price IS NULL, unit_price, NULL), if(rebate IS NULL, discount, NULL)
+                if(units IS NULL, quantity, NULL), if(price IS NULL, unit_price, NULL),
+                if(rebate IS NULL, discount, NULL)
             ORDER BY source_file, line_no) > 1 THEN 'duplicate'
         WHEN order_id IS NULL THEN 'order_id'
         WHEN customer_id IS NULL THEN 'customer_id'
@@ -244,7 +245,7 @@ def refresh_sales_months(spark: SparkSession, data_dir: str, output: str | None
     raw, lookups = load_table(spark, data_dir, "sales_raw"), load_lookups(spark, data_dir)
     (latest_file,) = raw.agg(F.max("source_file")).first()
     earlier, latest = sales_merge.split_at_files(raw, [latest_file or ""])
-    store = sales_merge.EnrichedStore(spark, output or scratch_folder(spark, "enriched"))
+    store = sales_merge.EnrichedStore(spark, child(output or scratch_folder(spark, "refresh"), "enriched_by_month"))
     store.merge(earlier, lookups)
     return store.months(store.merge(latest, lookups))
 

@@ -111,7 +111,7 @@ def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILL_NULLS_SQL = f"""
-SELECT coalesce(produto, 'Desconhecido') AS produto, preco, coalesce({sql.not_nan("desconto")}, 0) AS desconto, categoria
+SELECT * REPLACE (coalesce(produto, 'Desconhecido') AS produto, coalesce({sql.not_nan("desconto")}, 0) AS desconto)
 FROM product_listings
 """
 

@@ -34,7 +34,7 @@ _JSON_DIALECT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier export at `path`, finished or not, and refuses a place that holds other files."""
+    """A writer that replaces an earlier export at `path`, finished or not, and refuses a place with other files."""
     spark = df.sparkSession
     if not storage.exists(spark, storage.child(path, SUCCESS_MARKER)):
         if foreign := [name for name in storage.list_names(spark, path) if not _WRITTEN_BY_SPARK.match(name)]:

@@ -6,10 +6,9 @@ dropped: its row holds the offending text in `REJECTED`, which is null in all ot
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tidymill.sources.exports import write_csv
 from tidymill.storage import stored
@@ -17,21 +16,18 @@ from tidymill.storage import stored
 FILE_NAME = "file_name"
 REJECTED = "rejected"
 
-Paths = str | Sequence[str]
-
-
-def as_path_list(paths: Paths) -> list[str]:
-    return [paths] if isinstance(paths, str) else list(paths)
+Paths = str | list[str]
+Reader = DataFrameReader | DataStreamReader
 
 
 def file_paths(spark: SparkSession, paths: Paths, pattern: str) -> DataFrame:
     """The `path` of each file that matches `pattern` and is not empty."""
-    return spark.read.load(as_path_list(paths), "binaryFile", pathGlobFilter=pattern).select("path")
+    return spark.read.load(paths, "binaryFile", pathGlobFilter=pattern).select("path")
 
 
-def read_text(spark: SparkSession, paths: Paths, pattern: str, whole_files: bool) -> DataFrame:
+def read_text(reader: Reader, paths: Paths, pattern: str, whole_files: bool) -> DataFrame:
     """The files that match `pattern`, as one `value` each or as one per line. Only LF ends a line."""
-    return spark.read.text(as_path_list(paths), wholetext=whole_files, lineSep="\n", pathGlobFilter=pattern)
+    return reader.text(paths, wholetext=whole_files, lineSep="\n", pathGlobFilter=pattern)
 
 
 def name_of_file() -> Column:
@@ -39,6 +35,11 @@ def name_of_file() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias(FILE_NAME)
 
 
+def file_size() -> Column:
+    """The size of the file being read. A filter on it is applied to the listing, before any file is opened."""
+    return F.col("_metadata.file_size")
+
+
 def accepted(scan: DataFrame) -> DataFrame:
     return scan.where(F.col(REJECTED).isNull()).drop(REJECTED)
 

@@ -30,7 +30,10 @@ class UploadIntake(StreamJob):
         return stream.select("path")
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        paths = [escape_glob(path) for (path,) in batch.collect()]
+        # Spark hands over a batch's files several times if one of their names looks like a pattern.
+        paths = sorted({escape_glob(path) for (path,) in batch.collect()})
+        if not paths:
+            return
         scan = self.records.write(scan_csv(self.spark, paths, self.schema), batch_id)
         QUARANTINED_SALES.append(rejected(scan), self.output, batch_id)
 

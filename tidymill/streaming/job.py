@@ -82,6 +82,6 @@ class StreamJob(ABC):
         return storage.child(self.run_folder, name)
 
     def _commit_adaptively(self, batch: DataFrame, batch_id: int) -> None:
-        """Spark turns adaptive execution off for a stateful stream, but the joins in `commit` need its skew handling."""
+        """Spark turns adaptive execution off for a stateful stream, but `commit` needs it to split hot join keys."""
         with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             self.commit(batch, batch_id)

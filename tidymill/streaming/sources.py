@@ -1,4 +1,8 @@
-"""Folders read as streams. Files are taken in order of arrival, at most `files_per_batch` at a time."""
+"""Folders read as streams. Files are taken in order of arrival, at most `files_per_batch` at a time.
+
+Spark's file source repeats the rows of a batch in which a path holds one of `*?[]{}`. Use `UploadIntake` for folders
+whose file names are chosen by others.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tidymill.sources.csv_files import scan_with_header
+from tidymill.sources.csv_files import RECORD_NO, scan_records, scan_with_header
+from tidymill.sources.csv_records import SMALL_FILE_BYTES, read_header, records_of_small_files
 
 _FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -21,18 +26,23 @@ def stream_csv(
     schema: StructType,
     files_per_batch: int,
     pattern: str = "*",
-    header: list[str] | None = None,
+    small_file_bytes: int = SMALL_FILE_BYTES,
 ) -> DataFrame:
-    """A scan of CSV files that all have `header`, by default the columns of `schema`. Another header stops the stream.
+    """`scan_csv` as a stream, without `record_no`. Each file of up to `small_file_bytes` is read by its own header.
 
-    For files whose layouts differ, see `UploadIntake`.
+    Larger files go through Spark's own reader and must share one header: that of the largest file now in the folder,
+    or else the columns of `schema`. Another one stops the stream; `UploadIntake` has no such limit.
     """
-    return scan_with_header(_reader(spark, files_per_batch), folder, header or schema.names, schema, pattern)
+    header = read_header(spark, folder, pattern) or schema.names
+    large = scan_with_header(_reader(spark, files_per_batch), folder, header, schema, pattern, small_file_bytes)
+    small = records_of_small_files(_reader(spark, files_per_batch), folder, pattern, small_file_bytes)
+    return large.unionByName(scan_records(small, schema).drop(RECORD_NO))
 
 
 def stream_file_paths(spark: SparkSession, folder: str, files_per_batch: int, pattern: str = "*") -> DataFrame:
     """The `path` of each new file. The files are not opened."""
-    return _reader(spark, files_per_batch).load(folder, "binaryFile", _FILE_STATUS, pathGlobFilter=pattern).select("path")
+    files = _reader(spark, files_per_batch).load(folder, "binaryFile", _FILE_STATUS, pathGlobFilter=pattern)
+    return files.select("path")
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

@@ -40,7 +40,12 @@ class SalesTotalsJob(StreamJob):
         return self.totals.read()
 
     def measured(self, cleaned: DataFrame) -> DataFrame:
-        measures = {"added_rows": F.lit(1), "total_quantity": F.col("quantity"), "total_revenue": F.col("realized_revenue")}
+        """What each enriched row of the `cleaned` sales adds to the totals."""
+        measures = {
+            "added_rows": F.lit(1),
+            "total_quantity": F.col("quantity"),
+            "total_revenue": F.col("realized_revenue"),
+        }
         return enrich_sales(cleaned, self.lookups).withColumns(measures).select(*self.keys.names, *self.sums.names)
 
 

@@ -51,6 +51,11 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one Parquet file or a folder of them."""
+    return child(data_dir, f"{name}.parquet")
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, a file or a folder, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(child(data_dir, f"{name}.parquet"))
+    """One of the raw tables, under its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
