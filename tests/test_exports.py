@@ -3,6 +3,7 @@ from __future__ import annotations
 import csv
 import json
 import math
+import random
 from datetime import datetime
 
 import pytest
@@ -37,6 +38,21 @@ def test_csv_can_keep_empty_text_apart_from_null(spark, table, tmp_path):
     assert_rows(sources.read_csv_export(spark, str(tmp_path), table.schema, keep_empty_text=True), ROWS)
 
 
+def test_random_text_survives_csv_with_every_reader(spark, tmp_path):
+    # Made-up noise of the characters that matter to CSV, enough of it to cross the readers' buffers many times.
+    chance = random.Random(8)
+
+    def noise() -> str:
+        return "".join(chance.choices('",\\ \t\r\n#é\0x', k=chance.randint(1, 6)))
+
+    rows = [(id_, noise(), noise()) for id_ in range(80_000)]
+    df = sources.from_columns(spark, dict(zip(("id", "a", "b"), zip(*rows)))).coalesce(1)
+    sources.write_csv(df, str(tmp_path))
+    scans = [scan(spark, str(tmp_path), df.schema) for scan in (sources.scan_csv, sources.scan_uniform_csv)]
+    for read in (sources.read_csv_export(spark, str(tmp_path), df.schema), *scans):
+        assert sorted(map(tuple, read.select(*df.columns).collect())) == rows
+
+
 def test_csv_keeps_every_digit_and_writes_nan_as_missing(spark, tmp_path):
     moment = datetime(2018, 11, 4, 0, 30, 0, 1)
     df = spark.createDataFrame([(0.1 + 0.2, moment), (math.nan, None)], "x double, time timestamp_ntz")

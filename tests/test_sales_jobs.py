@@ -92,6 +92,14 @@ def test_a_stream_reads_each_file_by_its_own_header(spark, tmp_path):
     assert_shop_reports(spark, run_sales_job(spark, inputs, str(tmp_path / "out"), stream=True))
 
 
+@pytest.mark.parametrize(("chunk_rows", "totals"), [(2, (10, 12_813.50)), (5, (11, 16_138.50))])
+def test_a_chunked_run_misses_a_repeat_only_across_a_chunk_boundary(spark, tmp_path, chunk_rows, totals):
+    repeat, *february = shop.FEBRUARY
+    inputs = shop.write_inputs(tmp_path / "in", {"01.csv": [*shop.JANUARY, repeat], "02.csv": february})
+    summary = run_sales_job(spark, inputs, str(tmp_path / "out"), stream=True, chunk_rows=chunk_rows)
+    assert (summary.row_count, summary.total_revenue) == pytest.approx(totals)
+
+
 def test_uploaded_ids_compare_by_value_and_are_cut_afterwards(spark, tmp_path):
     sales = [(order_id, "1.9", *shop.JANUARY[0][2:]) for order_id in ("7", "7.0", "7.5", "junk", "1e30", "")]
     inputs = shop.write_inputs(tmp_path / "in", {"upload.csv": sales})

@@ -35,6 +35,7 @@ def _sales(spark: SparkSession, options: argparse.Namespace) -> int:
         stream=options.stream,
         files_per_batch=options.files_per_batch,
         resume=options.resume,
+        chunk_rows=options.chunk_rows,
         same_layout=options.same_layout,
     )
     return _report(summary)
@@ -95,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     sales = commands.add_parser("sales", parents=[inputs, database, common], help="clean, enrich and report sales")
     sales.add_argument("--stream", action="store_true", help="read the sales files as a stream")
     sales.add_argument("--resume", action="store_true", help="continue the last streaming run with the new files")
+    sales.add_argument("--chunk-rows", type=int, help="remove repeats from a stream only within chunks of this size")
     sales.add_argument("--same-layout", action="store_true", help="all sales files share one header")
     sales.set_defaults(command=_sales)
 

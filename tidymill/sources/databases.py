@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sqlite3
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -197,7 +198,7 @@ def default_database_url(spark: SparkSession, folder: str) -> str:
     if url := spark.conf.get(DATABASE_SETTING, None):
         return url
     path = folder.removeprefix("file:")
-    if "://" in path:
+    if re.match(r"[\w+.-]+:/", path):
         raise ValueError(f"SQLite cannot open a file in {folder}; name a database in {DATABASE_SETTING}")
     return f"sqlite:{path}/warehouse.db"
 

@@ -21,10 +21,11 @@ from tidymill.operators.cleaning import nans_to_nulls, non_finite_to_nulls
 SUCCESS_MARKER = "_SUCCESS"
 _WRITTEN_BY_SPARK = re.compile(r"part-\d{5}|_temporary$|__magic|\.spark-staging|\w+=")
 
-# Spark's defaults would escape quotes with backslashes and trim every cell.
+# Spark's defaults would escape quotes with backslashes, swallow a NUL next to a quote, and trim every cell.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _CSV_DIALECT = {
+    **CSV_QUOTING,
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

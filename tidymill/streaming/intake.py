@@ -34,7 +34,7 @@ class UploadIntake(StreamJob):
         paths = sorted({escape_glob(path) for (path,) in batch.collect()})
         if not paths:
             return
-        scan = self.records.write(scan_csv(self.spark, paths, self.schema), batch_id)
+        scan = self.records.write(scan_csv(batch.sparkSession, paths, self.schema), batch_id)
         QUARANTINED_SALES.append(rejected(scan), self.output, batch_id)
 
     def result(self) -> DataFrame:

@@ -19,6 +19,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Every batch pays for each state partition and each listing task, so by default there is one of them per core.
+_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 
 class StreamJob(ABC):
@@ -63,7 +65,7 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.plan(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._commit_adaptively)
-        defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        defaults = _STATE_SETTINGS | dict.fromkeys(_TASK_COUNTS, str(self.spark.sparkContext.defaultParallelism))
         unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         with overridden(self.spark, unset):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
