@@ -34,6 +34,12 @@ def test_many_removals_from_a_large_group_do_not_slow_down(spark):
     assert_rows(outlier_bounds(df, ["group"], "value", row_capacity=0), [("tail", 75, 50, 25, 1, 1, 1)])
 
 
+def test_a_group_near_the_capacity_of_a_row_is_settled(spark):
+    df = spark.range(200_000).selectExpr("'wide' AS group", "if(id = 0, 1e9, id) AS value")
+    bounds = outlier_bounds(df, ["group"], "value").drop("clipped_mean")
+    assert_rows(bounds, [("wide", 200_000, 199_999, 1, 1, 199_999)])
+
+
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 def test_price_bounds_agree_with_plain_python(spark, data_dirs, tables):
     statement = f"SELECT product, list(unit_price) FROM ({CLEAN_SALES_SQL}) WHERE product IS NOT NULL GROUP BY ALL"

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +37,7 @@ class OutlierRule:
 
 
 def outlier_bounds(
-    df: DataFrame, keys: Sequence[str], value: str, rule: OutlierRule = OutlierRule(), row_capacity: int = 100_000
+    df: DataFrame, keys: Sequence[str], value: str, rule: OutlierRule = OutlierRule(), row_capacity: int = 250_000
 ) -> DataFrame:
     """Per group, remove all outliers together, again and again, until none is left.
 
@@ -75,46 +78,24 @@ def _kept_figures() -> dict[str, Column]:
 
 
 def _settle_in_rows(counts: DataFrame, keys: Sequence[str], rule: OutlierRule) -> DataFrame:
-    """Fold over each group's array of value counts. Each removal shortens it, so its length bounds the steps."""
+    """Gather each group's value counts into one row, where NumPy can loop for as long as it takes."""
+    deviations, slack = rule.deviations, rule.slack
 
-    def state(kept: Column, earlier_size: Column, rounds: Column) -> Column:
-        return F.struct(kept.alias("kept"), earlier_size.alias("earlier_size"), rounds.alias("rounds"))
+    def settle(values: np.ndarray, weights: np.ndarray) -> tuple[int, float, float]:
+        for rounds in itertools.count():
+            distances = np.abs(values - np.average(values, weights=weights))
+            outliers = distances > deviations * np.sqrt(np.average(distances**2, weights=weights)) + slack
+            if not outliers.any():
+                return rounds, values[0], values[-1]
+            values, weights = values[~outliers], weights[~outliers]
 
-    def step(now: Column, _: Column) -> Column:
-        size = F.size(now["kept"])
-        trimmed = state(_without_outliers(now["kept"], rule), size, now["rounds"] + 1)
-        return F.when(size == now["earlier_size"], now).otherwise(trimmed)
+    @F.pandas_udf("rounds bigint, lower_bound double, upper_bound double")
+    def settle_each(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(settle, values, weights), columns=_BOUNDS)
 
     gathered = aggregate(counts, keys, _cells=F.sort_array(F.collect_list(F.struct(VALUE, OCCURRENCES))))
-    start = state(F.col("_cells"), F.lit(-1), F.lit(-1).cast("bigint"))
-    end = F.col("_end")
-    return gathered.withColumn("_end", F.aggregate("_cells", start, step)).select(
-        *as_columns(keys),
-        end["rounds"].alias("rounds"),
-        F.array_min(end["kept"][VALUE]).alias("lower_bound"),
-        F.array_max(end["kept"][VALUE]).alias("upper_bound"),
-    )
-
-
-def _without_outliers(cells: Column, rule: OutlierRule) -> Column:
-    """One removal from an array of value counts. Each sum is handed on by `finish`, so it is computed once."""
-
-    def weighted_sum(term, finish) -> Column:
-        def add(so_far: Column, cell: Column) -> Column:
-            return so_far + cell[OCCURRENCES] * term(cell[VALUE])
-
-        return F.aggregate(cells, F.lit(0.0), add, finish)
-
-    def remove(count: Column, amount: Column) -> Column:
-        mean = amount / count
-        return weighted_sum(
-            lambda value: (value - mean) * (value - mean),
-            lambda squares: F.filter(cells, lambda cell: rule.keeps(cell[VALUE], mean, squares / count)),
-        )
-
-    return weighted_sum(
-        lambda value: 1, lambda count: weighted_sum(lambda value: value, lambda amount: remove(count, amount))
-    )
+    bounds = settle_each(F.col("_cells")[VALUE], F.col("_cells")[OCCURRENCES])
+    return gathered.withColumn("_bounds", bounds).select(*as_columns(keys), "_bounds.*")
 
 
 def _settle_by_aggregation(counts: DataFrame, groups: DataFrame, keys: Sequence[str], rule: OutlierRule) -> DataFrame:
