@@ -33,6 +33,14 @@ def test_csv_files_are_standard_and_each_has_a_header(table, tmp_path):
     assert_rows(records, [["" if cell is None else str(cell) for cell in row] for row in ROWS])
 
 
+def test_any_text_can_be_a_column_name_in_csv(spark, tmp_path):
+    names = [text for text in TEXTS if text is not None] + ["Pen", "'quoted'", "''"]
+    sources.write_csv(spark.range(1).selectExpr(*["id"] * len(names)).coalesce(1).toDF(*names), str(tmp_path))
+    (path,) = tmp_path.glob("*.csv")
+    with path.open(encoding="utf-8", newline="") as file:
+        assert list(csv.reader(file)) == [names, ["0"] * len(names)]
+
+
 def test_csv_can_keep_empty_text_apart_from_null(spark, table, tmp_path):
     sources.write_csv(table, str(tmp_path), keep_empty_text=True)
     assert_rows(sources.read_csv_export(spark, str(tmp_path), table.schema, keep_empty_text=True), ROWS)

@@ -23,7 +23,10 @@ RESULT_FOLDER = "result"
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command is _sales and not options.stream and (options.resume or options.chunk_rows is not None):
+        parser.error("--resume and --chunk-rows need --stream")
     return options.command(spark or build_session(master=options.master), options)
 
 

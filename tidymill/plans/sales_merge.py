@@ -1,4 +1,4 @@
-"""Merging deliveries of sales into stored tables, one after another, without a running stream.
+"""Merging deliveries of raw sales with integer ids into stored tables, one after another, without a running stream.
 
 A merge writes a new version and never changes an old one. It counts from the moment its last write has finished, so
 a merge that was stopped is invisible and is simply run again. Only one merge may run on a store at a time.

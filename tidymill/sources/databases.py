@@ -168,6 +168,8 @@ class SqliteDatabase(Database):
 
     def _connector(self, mode: str):
         """A function that opens the file. It holds only plain values, so tasks need not import this package."""
+        if mode != "rwc" and not self.path.exists():
+            raise FileNotFoundError(f"there is no SQLite database at {self.path}")
         address, wait = f"{self.path.as_uri()}?mode={mode}", self.lock_wait_seconds
         return lambda: sqlite3.connect(address, uri=True, timeout=wait, isolation_level="IMMEDIATE")
 

@@ -30,6 +30,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark's writer takes single quotes off a column name and confuses blank names, unless they are quoted once more.
+_MANGLED_NAME = re.compile(r"'.+'|[\x00- ]+", re.DOTALL)
 FULL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _JSON_DIALECT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -52,7 +54,8 @@ def write_csv(df: DataFrame, path: str, keep_empty_text: bool = False, time_form
     written that way too, since readers skip empty lines.
     """
     by_place = df.toDF(*map(str, range(len(df.columns))))
-    replacing(nans_to_nulls(by_place).toDF(*df.columns), path).options(
+    header = [f"'{name}'" if _MANGLED_NAME.fullmatch(name) else name for name in df.columns]
+    replacing(nans_to_nulls(by_place).toDF(*header), path).options(
         **_CSV_DIALECT,
         emptyValue='""' if keep_empty_text or len(df.columns) == 1 else "",
         nullValue='""' if len(df.columns) == 1 else "",

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tidymill.sources.csv_files import RECORD_NO, scan_records, scan_with_header
-from tidymill.sources.csv_records import SMALL_FILE_BYTES, read_header, records_of_small_files
+from tidymill.sources.csv_files import scan_csv_unsplit
+from tidymill.sources.csv_records import SMALL_FILE_BYTES
 
 _FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -28,15 +28,8 @@ def stream_csv(
     pattern: str = "*",
     small_file_bytes: int = SMALL_FILE_BYTES,
 ) -> DataFrame:
-    """`scan_csv` as a stream, without `record_no`. Each file of up to `small_file_bytes` is read by its own header.
-
-    Larger files go through Spark's own reader and must share one header: that of the largest file now in the folder,
-    or else the columns of `schema`. Another one stops the stream; `UploadIntake` has no such limit.
-    """
-    header = read_header(spark, folder, pattern) or schema.names
-    large = scan_with_header(_reader(spark, files_per_batch), folder, header, schema, pattern, small_file_bytes)
-    small = records_of_small_files(_reader(spark, files_per_batch), folder, pattern, small_file_bytes)
-    return large.unionByName(scan_records(small, schema).drop(RECORD_NO))
+    """`scan_csv_unsplit` as a stream. A large file with another header stops it; `UploadIntake` has no such limit."""
+    return scan_csv_unsplit(spark, folder, schema, pattern, small_file_bytes, lambda: _reader(spark, files_per_batch))
 
 
 def stream_file_paths(spark: SparkSession, folder: str, files_per_batch: int, pattern: str = "*") -> DataFrame:
