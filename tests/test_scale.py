@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tidymill import operators, storage
 from tidymill.plans.sales_cleaning import SALES_ORDER, clean_sales
-from tidymill.plans.sales_enrichment import Lookups, enrich_sales
+from tidymill.plans.sales_enrichment import Lookups, enrich_sales, weighted_sales
+from tidymill.plans.sales_reports import sales_totals
 from tidymill.queries import audits, groups, profiles, rows, sales, series, values
 from tidymill.session import overridden
 
@@ -54,10 +55,19 @@ def skewed_sales(skewed):
     return clean_sales(raw.withColumns({name: F.lit(text) for name, text in constants.items()}))
 
 
-def test_enrichment_splits_a_hot_order_and_a_hot_customer(skewed, skewed_sales):
+@pytest.mark.parametrize("enrich", [enrich_sales, weighted_sales])
+def test_enrichment_splits_a_hot_order_and_a_hot_customer(skewed, skewed_sales, enrich):
     customers = skewed.selectExpr("id AS customer_id", "'N' AS customer_name", "'S' AS segment", "'C' AS city")
     returns = skewed.selectExpr("id AS order_id", "1L AS returned_qty", "'R' AS return_reason")
-    assert final_plan(enrich_sales(skewed_sales, Lookups(customers, returns))).count("skew=true") == 2
+    assert final_plan(enrich(skewed_sales, Lookups(customers, returns))).count("skew=true") == 2
+
+
+def test_reports_do_not_pair_a_hot_buyer_with_each_copy_of_its_record(skewed, skewed_sales):
+    customers = skewed.selectExpr("key AS customer_id", "'S' AS segment")
+    no_returns = skewed.selectExpr("id AS order_id", "1L AS returned_qty", "'R' AS return_reason").limit(0)
+    weighted, hot_rows = weighted_sales(skewed_sales, Lookups(customers, no_returns)), ROWS // 3
+    assert weighted.count() == ROWS
+    assert sales_totals(weighted).first()["row_count"] == hot_rows**2 + ROWS - hot_rows
 
 
 def test_sorted_sales_split_a_hot_order(skewed_sales):

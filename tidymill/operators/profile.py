@@ -60,10 +60,14 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summarize_numbers(_value_counts(df, columns, "double"), ["column_name"]).drop("row_count")
 
 
-def describe_groups(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The figures of `describe_numeric` for one column within each group."""
-    values = nans_to_nulls(drop_nulls(df, keys).select(*as_columns(keys), as_column(value).cast("double").alias(VALUE)))
-    counts = values.groupBy(*as_columns(keys), VALUE).agg(F.count("*").alias(OCCURRENCES))
+def describe_groups(df: DataFrame, keys: Sequence[str], value: str, occurrences: str | None = None) -> DataFrame:
+    """The figures of `describe_numeric` for one column within each group.
+
+    If the rows are already counted, `occurrences` names the column that says how often each occurs.
+    """
+    values = nans_to_nulls(drop_nulls(df, keys).withColumn(VALUE, as_column(value).cast("double")))
+    count = F.sum(as_column(occurrences)) if occurrences else F.count("*")
+    counts = values.groupBy(*as_columns(keys), VALUE).agg(count.alias(OCCURRENCES))
     return summarize_numbers(counts, keys).drop("row_count")
 
 

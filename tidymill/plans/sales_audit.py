@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidymill.functions import total, whole_number
 from tidymill.operators import aggregate, concat, drop_duplicates, group_count, group_sum
 from tidymill.plans.sales_cleaning import MAX_DISCOUNT, MIN_DISCOUNT, ROW_KEY, parse_sales
-from tidymill.plans.sales_enrichment import Lookups
+from tidymill.plans.sales_enrichment import Lookups, copies_in
 from tidymill.tables import ARRIVAL
 
 DUPLICATE = "duplicate"
@@ -81,9 +81,9 @@ def join_key_audit(cleaned: DataFrame, lookups: Lookups) -> DataFrame:
 
 def report_coverage(enriched: DataFrame) -> DataFrame:
     """Per month, the rows and revenue that the category report and the segment grid leave out."""
-    revenue = F.col("realized_revenue")
+    rows, revenue = copies_in(enriched), F.col("realized_revenue")
     left_out = {}
     for key in ("category", "segment"):
-        left_out[f"no_{key}_rows"] = F.count_if(F.col(key).isNull())
+        left_out[f"no_{key}_rows"] = total(F.when(F.col(key).isNull(), rows))
         left_out[f"no_{key}_revenue"] = total(F.when(F.col(key).isNull(), revenue))
-    return aggregate(enriched, ["order_month"], row_count=F.count("*"), total_revenue=total(revenue), **left_out)
+    return aggregate(enriched, ["order_month"], row_count=total(rows), total_revenue=total(revenue), **left_out)

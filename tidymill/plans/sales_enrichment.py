@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidymill.functions import discounted, ratio
-from tidymill.operators import derive_columns, fill_nulls
+from tidymill.operators import derive_columns, fill_nulls, map_columns, merge
 from tidymill.plans.sales_cleaning import CLEANED_SALES
 from tidymill.sources.literals import schema_of
 from tidymill.tables import CUSTOMERS, FLOAT, RETURNS
@@ -17,6 +17,9 @@ from tidymill.tables import CUSTOMERS, FLOAT, RETURNS
 # What a sale says when its order was not returned.
 NO_RETURN = {"returned_qty": 0, "return_reason": "Sem devolucao"}
 
+COPIES = "copies"
+_AMOUNTS = ("quantity", "gross_revenue", "net_revenue", "returned_value", "realized_revenue")
+
 _DETAILS = StructType([*CUSTOMERS[1:], *RETURNS[1:]])
 ENRICHED_SALES = StructType(
     [*CLEANED_SALES, *_DETAILS, *schema_of(returned_value=FLOAT, realized_revenue=FLOAT, average_ticket=FLOAT)]
@@ -39,11 +42,31 @@ def enrich_sales(cleaned: DataFrame, lookups: Lookups) -> DataFrame:
     into a broadcast; when they are shuffled, adaptive execution splits a very large order or buyer. Customers are
     joined last, so that their names never pass through a shuffle of the sales.
     """
-    joined = (
-        cleaned.join(lookups.returns.select(*RETURNS.names), "order_id", "left")
-        .join(lookups.customers.select(*CUSTOMERS.names), "customer_id", "left")
-        .select(*cleaned.columns, *_DETAILS.names)
-    )
+    joined = _with_returns(cleaned, lookups).join(lookups.customers.select(*CUSTOMERS.names), "customer_id", "left")
+    return _with_realized_revenue(joined.select(*cleaned.columns, *_DETAILS.names))
+
+
+def weighted_sales(cleaned: DataFrame, lookups: Lookups) -> DataFrame:
+    """Enriched sales for reports that only add them up. Of the customer, they have only the segment.
+
+    The records of a customer in one segment give a single row, which says how many `COPIES` it stands for and holds
+    their summed quantity and revenues. So a large buyer whose record is repeated many times never gives all pairs.
+    """
+    records = lookups.customers.groupBy("customer_id", "segment").agg(F.count("*").alias(COPIES))
+    joined = fill_nulls(merge(_with_returns(cleaned, lookups), records, ["customer_id"], "left"), {COPIES: 1})
+    return map_columns(_with_realized_revenue(joined), _AMOUNTS, lambda amount: amount * F.col(COPIES))
+
+
+def copies_in(sales: DataFrame) -> Column:
+    """The number of enriched rows that a row of enriched or weighted `sales` stands for."""
+    return F.col(COPIES) if COPIES in sales.columns else F.lit(1)
+
+
+def _with_returns(cleaned: DataFrame, lookups: Lookups) -> DataFrame:
+    return cleaned.join(lookups.returns.select(*RETURNS.names), "order_id", "left")
+
+
+def _with_realized_revenue(joined: DataFrame) -> DataFrame:
     return derive_columns(
         fill_nulls(joined, NO_RETURN),
         returned_value=discounted(F.col("returned_qty") * F.col("unit_price"), "discount"),

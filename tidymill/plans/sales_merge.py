@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tidymill.functions import month_key, total
 from tidymill.operators import aggregate, without_known
 from tidymill.plans.sales_cleaning import SALE_KEY, finish_sales, order_in_group, valid_sales
-from tidymill.plans.sales_enrichment import ENRICHED_SALES, Lookups, enrich_sales
+from tidymill.plans.sales_enrichment import ENRICHED_SALES, Lookups, enrich_sales, weighted_sales
 from tidymill.plans.sales_totals import ReportTotals
 from tidymill.session import run_together
 from tidymill.sources.literals import schema_of
@@ -54,7 +54,7 @@ class TotalsStore:
         _, new_orders = run_together(
             sales.sparkSession, lambda: self.sales.write(sales, version), lambda: self._store_new_orders(sales, version)
         )
-        self.totals.add(enrich_sales(finish_sales(sales), lookups), new_orders, version)
+        self.totals.add(weighted_sales(finish_sales(sales), lookups), new_orders, version)
         return version
 
     def _store_new_orders(self, sales: DataFrame, version: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports over enriched sales. A row with a null key is left out of the reports that group by that key."""
+"""Reports over enriched or weighted sales. A row with a null key is left out of the reports that group by it."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidymill.functions import descending, month_key, ratio, total
 from tidymill.operators import DAILY, MONTH_END, aggregate, group_sum, melt, merge, pivot_table, resample, sort_rows
 from tidymill.operators.timeseries import trailing_mean
+from tidymill.plans.sales_enrichment import copies_in
 from tidymill.storage import checkpointed
 
 CATEGORY_KEYS = ("category", "region")
@@ -15,7 +16,7 @@ CATEGORY_KEYS = ("category", "region")
 
 def sales_totals(enriched: DataFrame) -> DataFrame:
     """One row: `row_count` and `total_revenue`."""
-    return aggregate(enriched, [], row_count=F.count("*"), total_revenue=total("realized_revenue"))
+    return aggregate(enriched, [], row_count=total(copies_in(enriched)), total_revenue=total("realized_revenue"))
 
 
 def sales_by_category(enriched: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from tidymill.queries.sales import (
     CLEAN_SALES_SQL,
     ENRICH_SALES_SQL,
     JUDGED_SALES_SQL,
-    enrich_sales,
     load_cleaned,
     load_lookups,
+    load_weighted,
 )
 from tidymill.sources import write_csv
 from tidymill.storage import checkpointed, scratch_folder
@@ -75,7 +75,7 @@ SELECT 'shared_return', order_id, sales, 1 FROM order_returns JOIN orders USING
 
 def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, why the category report and the segment grid do not add up to total revenue."""
-    return sales_audit.report_coverage(enrich_sales(spark, data_dir))
+    return sales_audit.report_coverage(load_weighted(spark, data_dir))
 
 
 REPORT_COVERAGE_SQL = f"""

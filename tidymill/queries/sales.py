@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidymill.operators import describe_groups, sort_rows
 from tidymill.plans import sales_cleaning, sales_enrichment, sales_merge, sales_reports
-from tidymill.plans.sales_enrichment import Lookups
+from tidymill.plans.sales_enrichment import COPIES, Lookups
 from tidymill.plans.sales_outputs import GRID
 from tidymill.queries import sql_parts as sql
 from tidymill.storage import child, scratch_folder
@@ -22,6 +22,10 @@ def load_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_cleaning.clean_sales(load_table(spark, data_dir, "sales_raw"))
 
 
+def load_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_enrichment.weighted_sales(load_cleaned(spark, data_dir), load_lookups(spark, data_dir))
+
+
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sales without repeats, with bounded discounts, a month and revenue, by date and order."""
     return sort_rows(load_cleaned(spark, data_dir), sales_cleaning.SALES_ORDER)
@@ -97,7 +101,7 @@ SELECT count(*) AS row_count, coalesce(sum(realized_revenue), 0) AS total_revenu
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders, units and realized revenue per category and region, with a category's best regions first."""
-    return sales_reports.sales_by_category(enrich_sales(spark, data_dir))
+    return sales_reports.sales_by_category(load_weighted(spark, data_dir))
 
 
 def category_report_sql(enriched: str) -> str:
@@ -112,7 +116,7 @@ SALES_BY_CATEGORY_SQL = category_report_sql(ENRICH_SALES_SQL)
 
 def sales_region_segment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the zero-filled grid of realized revenue by region and segment, and return its cells."""
-    grid = sales_reports.region_segment_grid(enrich_sales(spark, data_dir))
+    grid = sales_reports.region_segment_grid(load_weighted(spark, data_dir))
     GRID.write(grid, output or scratch_folder(spark, "grid"))
     return sales_reports.grid_cells(grid)
 
@@ -130,7 +134,7 @@ SELECT region, segment, coalesce(revenue, 0) AS realized_revenue FROM pairs LEFT
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realized revenue per month with sales, in month order."""
-    return sales_reports.monthly_revenue(enrich_sales(spark, data_dir))
+    return sales_reports.monthly_revenue(load_weighted(spark, data_dir))
 
 
 MONTHLY_REVENUE_SQL = f"""
@@ -140,7 +144,7 @@ SELECT order_month, sum(realized_revenue) AS realized_revenue FROM ({ENRICH_SALE
 
 def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: orders, returned orders, units, revenue, and the first and last purchase."""
-    return sales_reports.customer_revenue(enrich_sales(spark, data_dir))
+    return sales_reports.customer_revenue(load_weighted(spark, data_dir))
 
 
 CUSTOMER_REVENUE_SQL = f"""
@@ -153,7 +157,7 @@ FROM ({ENRICH_SALES_SQL}) GROUP BY ALL
 
 def returns_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that each return reason costs in each category."""
-    return sales_reports.returns_by_reason(enrich_sales(spark, data_dir))
+    return sales_reports.returns_by_reason(load_weighted(spark, data_dir))
 
 
 RETURNS_BY_REASON_SQL = f"""
@@ -168,7 +172,7 @@ FROM (
 
 def describe_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the average ticket in each customer segment, with exact quartiles."""
-    return describe_groups(enrich_sales(spark, data_dir), ["segment"], "average_ticket")
+    return describe_groups(load_weighted(spark, data_dir), ["segment"], "average_ticket", occurrences=COPIES)
 
 
 DESCRIBE_BY_SEGMENT_SQL = f"""
@@ -178,7 +182,7 @@ SELECT segment, {sql.number_figures("average_ticket")} FROM ({ENRICH_SALES_SQL})
 
 def region_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's orders and revenue per day, empty days included, smoothed over a week."""
-    return sales_reports.region_daily_trend(enrich_sales(spark, data_dir))
+    return sales_reports.region_daily_trend(load_weighted(spark, data_dir))
 
 
 REGION_DAILY_TREND_SQL = f"""
@@ -197,7 +201,7 @@ FROM calendar LEFT JOIN days USING (region, order_date)
 
 def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per category, region and month, empty months included, with a two-month mean."""
-    return sales_reports.category_monthly_trend(enrich_sales(spark, data_dir))
+    return sales_reports.category_monthly_trend(load_weighted(spark, data_dir))
 
 
 CATEGORY_MONTHLY_TREND_SQL = f"""

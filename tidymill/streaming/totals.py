@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tidymill.operators import concat, fill_nulls, with_running_totals
 from tidymill.plans.sales_cleaning import SALE_KEY, finish_sales, parse_sales
-from tidymill.plans.sales_enrichment import Lookups, enrich_sales
+from tidymill.plans.sales_enrichment import COPIES, Lookups, weighted_sales
 from tidymill.plans.sales_outputs import GRID
 from tidymill.plans.sales_reports import grid_cells, region_segment_grid
 from tidymill.sources.literals import schema_of
@@ -20,7 +20,7 @@ from tidymill.tables import FLOAT, INTEGER, TEXT
 
 
 class SalesTotalsJob(StreamJob):
-    """Keeps the `sums` by `keys`. Both are columns of enriched sales or the measures added by `measured`."""
+    """Keeps the `sums` by `keys`. Both are columns of weighted sales or the measures added by `measured`."""
 
     keys: StructType
     sums: StructType
@@ -40,13 +40,13 @@ class SalesTotalsJob(StreamJob):
         return self.totals.read()
 
     def measured(self, cleaned: DataFrame) -> DataFrame:
-        """What each enriched row of the `cleaned` sales adds to the totals."""
+        """What each of the `cleaned` sales adds to the totals."""
         measures = {
-            "added_rows": F.lit(1),
+            "added_rows": F.col(COPIES),
             "total_quantity": F.col("quantity"),
             "total_revenue": F.col("realized_revenue"),
         }
-        return enrich_sales(cleaned, self.lookups).withColumns(measures).select(*self.keys.names, *self.sums.names)
+        return weighted_sales(cleaned, self.lookups).withColumns(measures).select(*self.keys.names, *self.sums.names)
 
 
 class CategoryTotals(SalesTotalsJob):
