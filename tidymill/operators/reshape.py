@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tidymill.functions.columns import as_column, as_columns, sort_keys
+from tidymill.functions.columns import as_column, as_columns
 from tidymill.operators.cleaning import drop_nulls
 from tidymill.operators.grouping import group_sum
 from tidymill.storage import checkpointed
@@ -81,14 +81,11 @@ def pivot_table(
         rows = checkpointed(group_sum(rows, [*index, column], {value: value}))
         labels = _labels_in(rows, column)
     names = _column_names(labels)
-    places = list(range(1, len(names) + 1))
-    if names:
-        placed = rows.withColumn("_place", _place_of(df, column, list(names)))
-        wide = placed.groupBy(*as_columns(index)).pivot("_place", places).agg(F.sum(as_column(value)))
-    else:
-        wide = rows.select(*as_columns(index)).distinct()
-    wide = wide.select(*as_columns(index), *[F.coalesce(F.col(str(place)), F.lit(0)) for place in places])
-    return (wide.orderBy(*sort_keys(index)) if ordered else wide).toDF(*index, *names.values())
+    keys, places = [f"_key_{place}" for place in range(len(index))], list(range(1, len(names) + 1))
+    placed = rows.select(*as_columns(index), _place_of(df, column, list(names)), as_column(value))
+    wide = placed.toDF(*keys, "_place", "_value").groupBy(*keys).pivot("_place", places or [0]).sum("_value")
+    cells = [f"coalesce(`{place}`, 0)" for place in places]
+    return (wide.orderBy(*keys) if ordered else wide).selectExpr(*keys, *cells).toDF(*index, *names.values())
 
 
 def pivot_strict(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidymill.functions import descending, month_key, ratio, total
-from tidymill.operators import DAILY, MONTH_END, aggregate, group_sum, melt, merge, pivot_table, resample, sort_rows
+from tidymill.operators import DAILY, MONTH_END, aggregate, group_sum, merge, pivot_table, resample, sort_rows
 from tidymill.operators.timeseries import trailing_mean
 from tidymill.plans.sales_enrichment import copies_in
 from tidymill.storage import checkpointed
@@ -41,8 +41,16 @@ def region_segment_grid(revenue: DataFrame) -> DataFrame:
 
 
 def grid_cells(grid: DataFrame) -> DataFrame:
-    """The grid as one row per cell, for readers that need columns which do not depend on the data."""
-    return melt(grid, ["region"], "segment", "realized_revenue")
+    """The grid as one row per cell, for readers that need columns which do not depend on the data.
+
+    The cells are exploded as one array, since `melt` plans a step per column and the grid may have thousands.
+    """
+    _, *segments = grid.columns
+    places = [f"_{place}" for place in range(len(segments))]
+    revenues = F.array(*places).cast("array<double>")
+    cells = grid.toDF("region", *places).select("region", F.posexplode(revenues).alias("place", "realized_revenue"))
+    segment = F.get(F.lit(segments).cast("array<string>"), F.col("place"))
+    return cells.select("region", segment.alias("segment"), "realized_revenue")
 
 
 def monthly_revenue(revenue: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tidymill import storage
 from tidymill.functions.columns import as_columns
-from tidymill.operators.cleaning import nans_to_nulls, non_finite_to_nulls
+from tidymill.operators.cleaning import float_columns, non_finite_to_nulls
 
 SUCCESS_MARKER = "_SUCCESS"
 _WRITTEN_BY_SPARK = re.compile(r"part-\d{5}|_temporary$|__magic|\.spark-staging|\w+=")
@@ -53,9 +53,11 @@ def write_csv(df: DataFrame, path: str, keep_empty_text: bool = False, time_form
     So is empty text, unless `keep_empty_text` has it written as a pair of quotes. In a table of one column nulls are
     written that way too, since readers skip empty lines.
     """
-    by_place = df.toDF(*map(str, range(len(df.columns))))
+    by_place = df.toDF(*[f"_{place}" for place in range(len(df.columns))])
+    floats = set(float_columns(by_place))
+    cells = by_place.selectExpr(*[f"if(isnan({c}), NULL, {c})" if c in floats else c for c in by_place.columns])
     header = [f"'{name}'" if _MANGLED_NAME.fullmatch(name) else name for name in df.columns]
-    replacing(nans_to_nulls(by_place).toDF(*header), path).options(
+    replacing(cells.toDF(*header), path).options(
         **_CSV_DIALECT,
         emptyValue='""' if keep_empty_text or len(df.columns) == 1 else "",
         nullValue='""' if len(df.columns) == 1 else "",
