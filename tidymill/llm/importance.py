@@ -29,14 +29,20 @@ _CHUNK_BYTES = MIB // 4
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """Per hash bucket, the log of its probability in target text over that in raw text."""
+    """Per hash bucket, the log of its probability in target text over that in raw text.
+
+    Likelihood ratios only compare between texts of like length, so a text of more than `passage_tokens` tokens is
+    weighed as its average passage of that many.
+    """
 
     log_ratios: np.ndarray
+    passage_tokens: int = 128
 
     def log_weights(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of tokens and the log importance weight of each text."""
         buckets, offsets = _gram_buckets(texts, len(self.log_ratios))
-        return np.diff(offsets), row_sums(self.log_ratios[buckets].sum(axis=0), offsets)
+        passages = np.maximum(np.diff(offsets) / self.passage_tokens, 1)
+        return np.diff(offsets), row_sums(self.log_ratios[buckets].sum(axis=0), offsets) / passages
 
 
 def fit_importance_model(
@@ -80,7 +86,7 @@ def resample(
     docs: DataFrame,
     model: ImportanceModel,
     size: int | None = None,
-    min_log_weight: float = -5.0,
+    min_log_weight: float = -16.0,
     seed: int = 0,
     text: str = "text",
     doc_id: str = "doc_id",
