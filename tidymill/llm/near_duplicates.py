@@ -75,7 +75,7 @@ def _classify(docs: DataFrame, similarity: Similarity, text: str, doc_id: str, t
         .withColumn("node", F.monotonically_increasing_id())
     )
     clustered = stored(_candidate_clusters(nodes, similarity, tile_rows))
-    texts = rows.select("text_key", F.col("text").alias("payload")).distinct()
+    texts = rows.select("text_key", F.col("text").alias("payload")).dropDuplicates(["text_key"])
     payloads = stored(texts.join(clustered, "text_key").select("node", "payload"))
     links = spanning_links(clustered.drop("text_key"), payloads, similarity.exact_test, tile_rows)
 
