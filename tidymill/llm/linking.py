@@ -62,7 +62,7 @@ def _loose_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     )
     block, loose, settled = F.col("block"), F.col("loose"), F.col("settled")
     return (
-        members.join(sizes.where(loose > 0), "group")
+        members.join(stored(sizes.where(loose > 0)), "group")
         .withColumn("block", F.when(is_loose, _deal(loose)).otherwise(loose + _deal(settled)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_loose, loose + settled).otherwise(loose) - 1)))
         .withColumns({"row": F.least(block, "other"), "column": F.greatest(block, "other")})
