@@ -19,6 +19,7 @@ from tidymill.llm import count_tokens, decode_tokens, encode_texts, read_token_f
 from tidymill.llm.bpe import Encoded, concatenate, halve
 from tidymill.llm.corpus import BYTE_TOKENIZER
 from tidymill.llm.vocabularies import TOKEN_ID, Vocabulary
+from tidymill.storage import stored
 
 FRAGMENTS = [
     *"aels'.,!?1 \t\n\r\x0b\x1c\x85\xa0 　éİΣ語🙂̖́각",
@@ -48,11 +49,13 @@ def test_encoding_by_pieces_and_by_tree_equals_the_library(tokenizer_file):
 
 def test_encode_and_decode_odd_rows(spark, tokenizer_file):
     rows = [*odd_rows(), *garbled_rows(), (50, "a" * 5001), (51, prose(6, 3000).replace(" ", ""))]
-    encoded = encode_texts(documents(spark, rows), tokenizer_file, keep=["doc_id", "token_ids"], leaf_bytes=200)
+    options = {"keep": ["doc_id", "token_ids"], "leaf_bytes": 200, "round_trip": True}
+    encoded = stored(encode_texts(documents(spark, rows), tokenizer_file, **options))
     expected = Counter()
     for doc_id, text in rows:
         ids = token_ids(tokenizer_file, text)
         expected[doc_id, len(ids), ids, library(tokenizer_file).decode(ids, skip_special_tokens=False)] += 1
+    assert bag(encoded) == expected
     assert bag(decode_tokens(encoded, tokenizer_file, keep=encoded.columns)) == expected
 
 
@@ -61,6 +64,11 @@ def test_decoding_skips_unknown_ids(spark, tokenizer_file):
     assert bag(decode_tokens(ids, tokenizer_file)) == {(1, library(tokenizer_file).decode([64, 65])): 1, (2, ""): 1}
 
 
+def test_packed_ids_decode_like_arrays(spark, tokenizer_file):
+    packed = encode_texts(documents(spark, odd_rows()[:6]), tokenizer_file, packed=True, round_trip=True)
+    assert bag(decode_tokens(packed, tokenizer_file)) == bag(packed.select("doc_id", "decoded"))
+
+
 def test_counts_equal_the_library(spark, tokenizer_file):
     rows = [*odd_rows(), *garbled_rows(), (50, "a" * 5001), (51, prose(6, 3000).replace(" ", ""))]
     expected = Counter((i, len((text or "").encode()), len(token_ids(tokenizer_file, text))) for i, text in rows)

@@ -34,6 +34,22 @@ class Encoded(NamedTuple):
     ids: np.ndarray
 
 
+class Decoder:
+    """Turns ids back into text as the `tokenizers` library does, for many texts at once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        tokenizer = vocabulary.tokenizer
+        self._unknown = max(tokenizer.get_vocab().values()) + 1
+        self._tokens = pa.array(map(tokenizer.id_to_token, range(self._unknown + 1)), pa.string())
+        self._finish = tokenizer.decoder
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> Sequence[str]:
+        found = self._tokens.take(np.minimum(ids, self._unknown))
+        skipped = np.searchsorted(np.flatnonzero(found.is_null()), offsets)
+        lists = pa.ListArray.from_arrays(offsets - skipped, found.drop_null())
+        return pc.binary_join(lists, " ") if self._finish is None else list(map(self._finish.decode, lists.to_pylist()))
+
+
 def encode_texts(
     docs: DataFrame,
     tokenizer_file: str,
@@ -41,23 +57,31 @@ def encode_texts(
     keep: Sequence[str] = ("doc_id",),
     leaf_bytes: int = 32_768,
     packed: bool = False,
+    round_trip: bool = False,
 ) -> DataFrame:
     """The `keep` columns of each row, `n_tokens` and `token_ids`, as the `tokenizers` library gives them.
 
-    `token_ids` is an array, or with `packed` one binary value of little-endian unsigned 32-bit integers. A text of up
-    to `leaf_bytes` is a single leaf and is not shuffled. Null and empty texts have no tokens, ids may be null or
-    repeated, and repeated rows stay repeated.
+    `token_ids` is an array, or with `packed` one binary value of little-endian unsigned 32-bit integers. With
+    `round_trip`, the text `decoded` from the ids follows; that needs half the Python workers of a `decode_tokens`
+    afterwards. A text of up to `leaf_bytes` is a single leaf and is not shuffled.
+
+    Null and empty texts have no tokens, document ids may be null or repeated, and repeated rows stay repeated.
     """
     vocabulary = Vocabulary(tokenizer_file)
-    kept = unclashing(keep, ["n_tokens", "token_ids"])
+    decoder = Decoder(vocabulary) if round_trip else None
+    made = {"n_tokens": "long", "token_ids": id_column_type(packed)} | ({"decoded": "string"} if decoder else {})
+    kept = unclashing(keep, made)
     carried = [f"kept_{place}" for place in range(len(kept))]
     rows = docs.select(*map(as_column, kept), utf8(text)).toDF(*carried, "text")
-    outputs = f"n_tokens long, token_ids {id_column_type(packed)}"
+    outputs = ", ".join(f"{name} {data_type}" for name, data_type in made.items())
     is_long = F.length("text") > leaf_bytes
 
+    def results(ids: np.ndarray, offsets: np.ndarray) -> tuple:
+        encoded = np.diff(offsets), id_column(ids, offsets, packed)
+        return (*encoded, decoder.decode(ids, offsets)) if decoder else encoded
+
     def encode_short(texts: pa.Array) -> tuple:
-        ids, offsets = vocabulary.encode(texts)
-        return np.diff(offsets), id_column(ids, offsets, packed)
+        return results(*vocabulary.encode(texts))
 
     def split(texts: pa.Array) -> tuple:
         return ([halve(text.decode(errors="replace"), leaf_bytes) for text in texts.to_pylist()],)
@@ -70,8 +94,7 @@ def encode_texts(
             concatenate(vocabulary, [Encoded(leaf["leaf"], np.frombuffer(leaf["ids"], TOKEN_ID)) for leaf in tree]).ids
             for tree in trees.to_pylist()
         ]
-        counts = np.array([len(ids) for ids in joined])
-        return counts, id_column(np.concatenate(joined), offsets_of(counts), packed)
+        return results(np.concatenate(joined), offsets_of(np.array([len(ids) for ids in joined])))
 
     identity = [*carried, "text_key"]
     long = rows.where(is_long).withColumn("text_key", text_key("text"))
@@ -83,7 +106,7 @@ def encode_texts(
         .agg(F.count("*").alias("copies"))
     )
     trees = (
-        map_rows(leaves, ["leaf"], encode_leaves, "ids binary", leaves.columns, 4 * MIB)
+        map_rows(leaves, ["leaf"], encode_leaves, "ids binary", leaves.columns, 2 * MIB)
         .groupBy(*identity, "copies")
         .agg(F.sort_array(F.collect_list(F.struct("place", "leaf", "ids"))).alias("tree"))
     )
@@ -92,8 +115,8 @@ def encode_texts(
         .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
         .drop("copies")
     )
-    from_leaves = map_rows(rows.where(~is_long), ["text"], encode_short, outputs, carried, 4 * MIB)
-    return from_leaves.unionByName(from_trees).toDF(*kept, "n_tokens", "token_ids")
+    from_leaves = map_rows(rows.where(~is_long), ["text"], encode_short, outputs, carried, 2 * MIB)
+    return from_leaves.unionByName(from_trees).toDF(*kept, *made)
 
 
 def decode_tokens(
@@ -104,9 +127,7 @@ def decode_tokens(
     As in the `tokenizers` library, special tokens are written out, unknown ids are skipped, and a tokenizer without a
     decoder gives its tokens joined by blanks. Null and empty ids give an empty text.
     """
-    vocabulary = Vocabulary(tokenizer_file)
-    size = max(vocabulary.tokenizer.get_vocab().values()) + 1
-    tokens = pa.array(map(vocabulary.tokenizer.id_to_token, range(size + 1)), pa.string())
+    decoder = Decoder(Vocabulary(tokenizer_file))
 
     def decode(column: pa.Array) -> tuple:
         if pa.types.is_list(column.type):
@@ -114,11 +135,7 @@ def decode_tokens(
         else:
             data, byte_offsets = flat_bytes(column)
             ids, offsets = np.frombuffer(data, TOKEN_ID), byte_offsets // TOKEN_ID.itemsize
-        found = tokens.take(np.minimum(ids, size))
-        skipped = np.searchsorted(np.flatnonzero(found.is_null()), offsets)
-        lists = pa.ListArray.from_arrays(offsets - skipped, found.drop_null())
-        decoder = vocabulary.tokenizer.decoder
-        return (pc.binary_join(lists, " ") if decoder is None else list(map(decoder.decode, lists.to_pylist())),)
+        return (decoder.decode(ids, offsets),)
 
     return map_rows(encoded, [token_ids], decode, "decoded string", keep)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymill.llm.batches import utf8
-from tidymill.llm.bpe import decode_tokens, encode_texts
+from tidymill.llm.bpe import encode_texts
 from tidymill.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, load_benchmark, load_documents, load_labels
 from tidymill.llm.decontamination import find_contamination
 from tidymill.llm.importance import fit_importance_model, resample
@@ -72,11 +72,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and of the decoded text."""
-    tokenizer = tokenizer_path(WORD_TOKENIZER)
-    encoded = encode_texts(load_documents(spark, data_dir), tokenizer, packed=True)
-    summary = ["doc_id", "n_tokens", "ids_sha256"]
-    decoded = decode_tokens(encoded.withColumn("ids_sha256", F.sha2("token_ids", 256)), tokenizer, keep=summary)
-    return decoded.select(*summary, F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = load_documents(spark, data_dir)
+    return encode_texts(docs, tokenizer_path(WORD_TOKENIZER), packed=True, round_trip=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
