@@ -49,8 +49,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: `doc_id`, `lang`, `source`, `n_tokens`, `token_ids` and the text `decoded` from them; null is empty."""
     tokenizer = llm.tokenizer_path(WORD_TOKENIZER)
-    encoded = llm.encode_texts(docs, tokenizer, keep=["doc_id", "lang", "source"])
-    return llm.decode_tokens(encoded, tokenizer, keep=encoded.columns)
+    return llm.encode_texts(docs, tokenizer, keep=["doc_id", "lang", "source"], round_trip=True)
 
 
 STAGES = [
