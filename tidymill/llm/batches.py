@@ -19,6 +19,8 @@ from tidymill.llm.ragged import offsets_of, run_starts
 MIB = 2**20
 SPANS = "array<struct<start: long, end: long>>"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def utf8(text: ColumnOrName) -> Column:
     """A text as bytes, with null as empty."""
@@ -48,7 +50,7 @@ def map_batches(
             arrays = [_as_array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, fields.names)
 
-    return df.mapInArrow(run, schema)
+    return _map_in_arrow(df, run, schema)
 
 
 def map_rows(
@@ -78,7 +80,7 @@ def map_rows(
                 arrays = [*columns[: len(kept)], *(_as_array(*result) for result in results)]
                 yield pa.RecordBatch.from_arrays(arrays, schema.names)
 
-    return selected.toDF(*[f"c{place}" for place in range(len(selected.columns))]).mapInArrow(run, schema)
+    return _map_in_arrow(selected.toDF(*[f"c{place}" for place in range(len(selected.columns))]), run, schema)
 
 
 def map_groups(
@@ -122,6 +124,23 @@ def numpy_columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def _map_in_arrow(df: DataFrame, run: Callable, schema: StructType) -> DataFrame:
+    """`mapInArrow` with little memory outside the heap.
+
+    A batch is held several times over, by the JVM and by Python, so unless the session has chosen a size for batches,
+    it is given a small one. Workers are reused, so each task first hands back what the one before it freed.
+    """
+    if df.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(4 * MIB))
+
+    def run_frugally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return run(batches)
+
+    return df.mapInArrow(run_frugally, schema)
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     pending: list[pa.RecordBatch] = []
     for batch in batches:
