@@ -57,7 +57,7 @@ def drop_near_duplicates(
     classes = _classify(docs, similarity, text, doc_id, tile_rows)
     keepers = classes.select(_row_key(F.col("keeper.doc_id"), F.col("keeper.text_key"))).distinct()
     rows = docs.select(_row_key(as_column(doc_id), text_key(text)), F.struct(*as_columns(docs.columns)).alias("row"))
-    return rows.dropDuplicates(["row_key"]).join(keepers, "row_key", "left_semi").select("row.*")
+    return rows.dropDuplicates(["row_key"]).join(keepers, "row_key").select("row.*")
 
 
 def _classify(docs: DataFrame, similarity: Similarity, text: str, doc_id: str, tile_rows: int) -> DataFrame:
@@ -111,4 +111,4 @@ def _with_roots(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _row_key(doc_id: Column, key: Column) -> Column:
-    return F.struct(doc_id.alias("doc_id"), key.alias("text_key")).alias("row_key")
+    return F.concat(key, utf8(F.to_json(F.array(doc_id)))).alias("row_key")
