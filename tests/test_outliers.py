@@ -20,24 +20,24 @@ GROUPS = {
 }
 
 
-@pytest.mark.parametrize("row_capacity", [0, 10, 1000], ids=["all spread", "mixed", "all in rows"])
-def test_small_and_large_groups_get_the_same_bounds(spark, row_capacity):
+@pytest.mark.parametrize("tile_values", [1, 10, 1000], ids=["a tile per value", "mixed", "one tile"])
+def test_small_and_large_groups_get_the_same_bounds(spark, tile_values):
     rows = [(name, value) for name, values in GROUPS.items() for value in values]
     df = spark.createDataFrame([*rows, (None, 1.0), ("single", None)], ["group", "value"])
-    bounds = outlier_bounds(df, ["group"], "value", OutlierRule(3, 0.005), row_capacity)
+    bounds = outlier_bounds(df, ["group"], "value", OutlierRule(3, 0.005), tile_values)
     assert_rows(bounds, [(name, *by_hand.sigma_clip(values, 3, 0.005)) for name, values in GROUPS.items()])
 
 
 def test_many_removals_from_a_large_group_do_not_slow_down(spark):
     values = [1.0] * 50 + [10.0**power for power in range(1, 26)]
     df = spark.createDataFrame([("tail", value) for value in values], ["group", "value"])
-    assert_rows(outlier_bounds(df, ["group"], "value", row_capacity=0), [("tail", 75, 50, 25, 1, 1, 1)])
+    assert_rows(outlier_bounds(df, ["group"], "value", tile_values=4), [("tail", 75, 50, 25, 1, 1, 1)])
 
 
-def test_a_group_near_the_capacity_of_a_row_is_settled(spark):
-    df = spark.range(200_000).selectExpr("'wide' AS group", "if(id = 0, 1e9, id) AS value")
+def test_a_group_of_several_full_tiles_is_settled(spark):
+    df = spark.range(430_000).selectExpr("'wide' AS group", "if(id = 0, 1e9, id) AS value")
     bounds = outlier_bounds(df, ["group"], "value").drop("clipped_mean")
-    assert_rows(bounds, [("wide", 200_000, 199_999, 1, 1, 199_999)])
+    assert_rows(bounds, [("wide", 430_000, 429_999, 1, 1, 429_999)])
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])

@@ -49,3 +49,10 @@ def test_every_recent_order_gets_a_probability_however_little_there_is_to_learn(
     scores = prices.predict_order_returns(spark, data_dirs[tables]).collect()
     assert_rows([row[:2] for row in scores], [row[:2] for row in sql_rows(SCORED_ORDERS, data_dirs[tables])])
     assert all(0 < row.return_probability < 1 for row in scores)
+
+
+def test_a_few_orders_are_enough_to_fit_and_the_evaluation_is_exported(spark, data_dirs, tmp_path):
+    scores = prices.predict_order_returns(spark, data_dirs["tiny"], str(tmp_path), scored_from=date(2024, 3, 1))
+    (evaluation,) = spark.read.csv(str(tmp_path / "return_risk_evaluation"), header=True, inferSchema=True).collect()
+    assert evaluation.scored_orders == scores.count()
+    assert evaluation.model_log_loss != pytest.approx(evaluation.baseline_log_loss)

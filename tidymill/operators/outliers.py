@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from tidymill.functions.columns import as_column, as_columns
 from tidymill.functions.numbers import clip
 from tidymill.operators.combine import concat, merge
 from tidymill.operators.grouping import aggregate, group_count
+from tidymill.operators.ordering import with_group_index
 from tidymill.operators.summaries import OCCURRENCES, VALUE
 from tidymill.storage import checkpointed, scratch_folder, stored
 
@@ -32,34 +34,34 @@ class OutlierRule:
         if self.deviations <= 1 or self.slack < 0:
             raise ValueError("deviations must be above 1 and slack not negative, or every value could be removed")
 
-    def keeps(self, value: Column, mean: Column, variance: Column) -> Column:
-        return F.abs(value - mean) <= self.deviations * F.sqrt(variance) + self.slack
-
 
 def outlier_bounds(
-    df: DataFrame, keys: Sequence[str], value: str, rule: OutlierRule = OutlierRule(), row_capacity: int = 250_000
+    df: DataFrame, keys: Sequence[str], value: str, rule: OutlierRule = OutlierRule(), tile_values: int = 100_000
 ) -> DataFrame:
     """Per group, remove all outliers together, again and again, until none is left.
 
     Gives `n_values`, `n_kept`, the number of `rounds` that removed something, the smallest and largest kept value as
     `lower_bound` and `upper_bound`, and `clipped_mean`, the mean of all values after clamping them to those bounds.
 
-    The data is read once, into value counts. A group with at most `row_capacity` distinct values is then settled
-    inside one row. Larger groups stay spread over the cluster and take two aggregations per removal.
+    The data is read once, into sorted tiles of `tile_values` distinct values. The kept values always form one range, so
+    a pass needs only a group's two tiles at the ends of that range and the moments of those between. It goes on until
+    the group is settled or a removal reaches an inner tile, and only then is there another pass.
     """
     numbers = df.select(*as_columns(keys), as_column(value).cast("double").alias(VALUE))
     counts = checkpointed(group_count(numbers, [*keys, VALUE], OCCURRENCES))
-    groups = stored(aggregate(counts, keys, **_kept_figures()))
-    fits = F.col("_distinct") <= row_capacity
+    folder = scratch_folder(df.sparkSession, "outliers")
+    tiles = stored(_tiles(counts, keys, tile_values), folder)
 
-    bounds = _settle_in_rows(merge(counts, groups.where(fits), keys), keys, rule)
-    if not groups.where(~fits).isEmpty():
-        bounds = concat([bounds, _settle_by_aggregation(counts, groups.where(~fits), keys, rule)])
+    everything = dict(zip(_BOUNDS, map(F.lit, (0, -math.inf, math.inf))))
+    passes = [stored(_narrow(tiles.withColumns(everything), keys, rule), folder)]
+    while not (unsettled := passes[-1].where(~F.col("_settled"))).isEmpty():
+        passes.append(stored(_narrow(merge(tiles, unsettled, keys), keys, rule), folder))
+    bounds = concat(passes).where("_settled")
 
     number, weight = F.col(VALUE), F.col(OCCURRENCES)
     lower, upper = F.col("lower_bound"), F.col("upper_bound")
     return aggregate(
-        merge(counts, stored(bounds), keys),
+        merge(counts, bounds, keys),
         keys,
         n_values=F.sum(weight),
         n_kept=F.sum(F.when(number.between(lower, upper), weight)),
@@ -68,56 +70,62 @@ def outlier_bounds(
     )
 
 
-def _kept_figures() -> dict[str, Column]:
-    return {
-        "_distinct": F.count("*"),
-        "_mean": F.sum(F.col(VALUE) * F.col(OCCURRENCES)) / F.sum(OCCURRENCES),
-        "lower_bound": F.min(VALUE),
-        "upper_bound": F.max(VALUE),
-    }
+def _tiles(counts: DataFrame, keys: Sequence[str], tile_values: int) -> DataFrame:
+    """Per group and tile: its `_cells`, as arrays of values and of their counts, and their `_moments`."""
+    number, weight = F.col(VALUE), F.col(OCCURRENCES)
+    numbered = with_group_index(counts, keys, [VALUE], "_place")
+    tiles = aggregate(
+        numbered.withColumn("_tile", F.expr(f"_place div {tile_values:d}")),
+        [*keys, "_tile"],
+        _cells=F.struct(F.collect_list(number).alias("values"), F.collect_list(weight).alias("weights")),
+        _moments=F.struct(
+            F.min(number).alias("low"),
+            F.max(number).alias("high"),
+            F.sum(weight).alias("size"),
+            (F.sum(number * weight) / F.sum(weight)).alias("mean"),
+        ),
+    )
+    squares = F.zip_with("_cells.values", "_cells.weights", lambda v, w: w * (v - F.col("_moments.mean")) ** 2)
+    spread = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+    return tiles.withColumn("_moments", F.col("_moments").withField("spread", spread))
+
+
+def _narrow(tiles: DataFrame, keys: Sequence[str], rule: OutlierRule) -> DataFrame:
+    """One pass over tiles that carry their group's `_BOUNDS`. Gives the new bounds, and whether they are `_settled`."""
+    in_range = (F.col("_moments.high") >= F.col("lower_bound")) & (F.col("_moments.low") <= F.col("upper_bound"))
+    group = F.struct(
+        *[F.max(name).alias(name) for name in _BOUNDS],
+        F.min_by("_cells", "_tile").alias("first"),
+        F.max_by("_cells", "_tile").alias("last"),
+        F.sort_array(F.collect_list("_moments")).alias("moments"),
+    )
+    groups = aggregate(tiles.where(in_range), keys, _group=group)
+    return groups.withColumn("_next", _remove_outliers(rule)("_group")).select(*as_columns(keys), "_next.*")
 
 
-def _settle_in_rows(counts: DataFrame, keys: Sequence[str], rule: OutlierRule) -> DataFrame:
-    """Gather each group's value counts into one row, where NumPy can loop for as long as it takes."""
+def _remove_outliers(rule: OutlierRule) -> Callable[[str], Column]:
     deviations, slack = rule.deviations, rule.slack
 
-    def settle(values: np.ndarray, weights: np.ndarray) -> tuple[int, float, float]:
-        for rounds in itertools.count():
-            distances = np.abs(values - np.average(values, weights=weights))
-            outliers = distances > deviations * np.sqrt(np.average(distances**2, weights=weights)) + slack
-            if not outliers.any():
-                return rounds, values[0], values[-1]
-            values, weights = values[~outliers], weights[~outliers]
-
-    @F.pandas_udf("rounds bigint, lower_bound double, upper_bound double")
-    def settle_each(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(settle, values, weights), columns=_BOUNDS)
-
-    gathered = aggregate(counts, keys, _cells=F.sort_array(F.collect_list(F.struct(VALUE, OCCURRENCES))))
-    bounds = settle_each(F.col("_cells")[VALUE], F.col("_cells")[OCCURRENCES])
-    return gathered.withColumn("_bounds", bounds).select(*as_columns(keys), "_bounds.*")
-
-
-def _settle_by_aggregation(counts: DataFrame, groups: DataFrame, keys: Sequence[str], rule: OutlierRule) -> DataFrame:
-    """Narrow the bounds of large groups step by step. Kept values always form one range, so no row is rewritten.
-
-    Each step is stored as a table, whose real size Spark then knows. A checkpoint would inherit the estimated size
-    of its joins, which is squared by every step until merely computing it stalls the planner.
-    """
-    folder = scratch_folder(counts.sparkSession, "outliers")
-    counts = stored(merge(counts, groups.select(*as_columns(keys)), keys).repartition(VALUE), folder)
-    number, weight, mean = F.col(VALUE), F.col(OCCURRENCES), F.col("_mean")
-    in_bounds = number.between(F.col("lower_bound"), F.col("upper_bound"))
-    carried = {name: F.max(name) for name in (*_BOUNDS, "_distinct", "_mean")}
-    variance = F.sum(weight * (number - mean) * (number - mean)) / F.sum(weight)
-    survives = in_bounds & rule.keeps(number, mean, F.col("_variance"))
-    shrank = F.count("*") < F.max("_distinct")
-    narrowed = {**_kept_figures(), "rounds": F.max("rounds") + shrank.cast("bigint"), "_open": shrank}
-
-    groups = groups.withColumns({"rounds": F.lit(0).cast("bigint"), "_open": F.lit(True)})
-    while not (unsettled := groups.where("_open")).isEmpty():
-        kept = merge(counts, unsettled, keys).where(in_bounds)
-        measured = stored(aggregate(kept, keys, **carried, _variance=variance), folder)
-        step = aggregate(merge(counts, measured, keys).where(survives), keys, **narrowed)
-        groups = stored(concat([step, groups.where(~F.col("_open"))]), folder)
-    return groups.select(*as_columns(keys), *_BOUNDS)
+    def narrow(group: pa.StructScalar) -> tuple[int, float, float, bool]:
+        earlier_rounds, lower, upper = (group[name].as_py() for name in _BOUNDS)
+        edges = [group["first"], group["last"]][: len(group["moments"])]
+        values, weights = (np.concatenate([edge[part].values for edge in edges]) for part in ("values", "weights"))
+        lows, highs, sizes, means, spreads = (part.to_numpy()[1:-1] for part in group["moments"].values.flatten())
+        for rounds in itertools.count(earlier_rounds):
+            if (lows < lower).any() or (highs > upper).any():
+                return rounds, lower, upper, False
+            kept = (values >= lower) & (values <= upper)
+            values, weights = values[kept], weights[kept]
+            centres, masses = np.append(values, means), np.append(weights, sizes)
+            mean = np.average(centres, weights=masses)
+            reach = deviations * np.sqrt((masses @ (centres - mean) ** 2 + spreads.sum()) / masses.sum()) + slack
+            lower, upper = np.append(values, lows).min(), np.append(values, highs).max()
+            if not (lower < mean - reach or upper > mean + reach):
+                return rounds, lower, upper, True
+            lower, upper = max(lower, mean - reach), min(upper, mean + reach)
+
+    @F.arrow_udf("rounds bigint, lower_bound double, upper_bound double, _settled boolean")
+    def narrow_each(groups: pa.Array) -> pa.Array:
+        return pa.array([dict(zip((*_BOUNDS, "_settled"), narrow(group))) for group in groups])
+
+    return narrow_each

@@ -20,8 +20,6 @@ from tidymill.storage import checkpointed
 
 _FEATURES = ("log_lines", "log_units", "log_price", "discount", "mixed_categories")
 
-# With fewer training orders of either outcome, a regression would mostly fit noise.
-_FEWEST_EXAMPLES = 100
 # The most that the features may move the log odds, which keeps a mistyped price from giving near certainty.
 _LARGEST_SHIFT = 1.5
 
@@ -84,7 +82,7 @@ def _fit_shift(training: DataFrame) -> Column:
         *[F.stddev_pop(feature) > 1e-6 for feature in _FEATURES],
     ).first()
     features = [feature for feature, useful in zip(_FEATURES, varies) if useful]
-    if min(returned, kept) < _FEWEST_EXAMPLES or not features:
+    if not (returned and kept and features):
         return F.lit(0.0)
     # The penalty is a fixed prior on the coefficients, whose weight fades as the orders grow in number.
     regression = GeneralizedLinearRegression(
