@@ -12,8 +12,8 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from tidymill.arrow_types import arrow_schema
 from tidymill.functions.columns import as_column
 
 # Session setting that names the database of jobs that are not given one.
@@ -27,12 +27,15 @@ _STANDARD_TYPES = (
     (T.TimestampNTZType, "TIMESTAMP"),
 )
 _LONG_TEXT_TYPES = {"derby": "CLOB", "db2": "CLOB", "h2": "CLOB", "mysql": "LONGTEXT", "sqlserver": "NVARCHAR(MAX)"}
+_RENAMES = {"derby": "RENAME TABLE {} TO {}", "db2": "RENAME TABLE {} TO {}", "sqlserver": "EXEC sp_rename '{}', '{}'"}
 
 
 class Database(ABC):
     """Statements run on one connection; rows are always read and written by Spark's tasks."""
 
     text_type = "TEXT"
+    rename_template = "ALTER TABLE {} RENAME TO {}"
+    remainder_template = "{} % {}"
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
@@ -48,8 +51,16 @@ class Database(ABC):
         """Run the statements as one transaction."""
 
     @abstractmethod
+    def fetch_integer_rows(self, query: str) -> list[tuple[int, ...]]:
+        """The few rows of a query for whole numbers, with 0 for null."""
+
     def fetch_integers(self, query: str) -> tuple[int, ...]:
-        """The only row of a query for whole numbers, with 0 for null."""
+        """The only row of such a query."""
+        return self.fetch_integer_rows(query)[0]
+
+    @abstractmethod
+    def result_schema(self, query: str) -> T.StructType:
+        """The names and types of a query's columns, also if it has no rows."""
 
     @abstractmethod
     def has_table(self, table: str) -> bool:
@@ -71,7 +82,11 @@ class JdbcDatabase(Database):
         super().__init__(spark)
         self.url = url
         self.most_writers = most_writers
-        self.text_type = _LONG_TEXT_TYPES.get(url.split(":")[1], "TEXT")
+        product = url.split(":")[1]
+        self.text_type = _LONG_TEXT_TYPES.get(product, self.text_type)
+        self.rename_template = _RENAMES.get(product, self.rename_template)
+        if product not in ("sqlserver", "sqlite"):
+            self.remainder_template = "MOD({}, {})"
 
     def execute(self, *statements: str) -> None:
         with self._connect() as connection:
@@ -84,11 +99,20 @@ class JdbcDatabase(Database):
                 connection.rollback()
                 raise
 
-    def fetch_integers(self, query: str) -> tuple[int, ...]:
+    def fetch_integer_rows(self, query: str) -> list[tuple[int, ...]]:
+        with self._connect() as connection:
+            result, rows = connection.createStatement().executeQuery(query), []
+            places = range(1, result.getMetaData().getColumnCount() + 1)
+            while result.next():
+                rows.append(tuple(map(result.getLong, places)))
+            return rows
+
+    def result_schema(self, query: str) -> T.StructType:
         with self._connect() as connection:
-            row = connection.createStatement().executeQuery(query)
-            row.next()
-            return tuple(row.getLong(place + 1) for place in range(row.getMetaData().getColumnCount()))
+            folds_to_upper = connection.getMetaData().storesUpperCaseIdentifiers()
+        found = self.spark.read.jdbc(self.url, f"({query}) q").schema
+        names = [name.lower() if folds_to_upper and name.isupper() else name for name in found.names]
+        return T.StructType([T.StructField(name, field.dataType) for name, field in zip(names, found)])
 
     def has_table(self, table: str) -> bool:
         with self._connect() as connection:
@@ -125,12 +149,23 @@ class SqliteDatabase(Database):
     def execute(self, *statements: str) -> None:
         self.path.parent.mkdir(parents=True, exist_ok=True)
         with closing(self._connector("rwc")()) as connection, connection:
-            for statement in ("BEGIN IMMEDIATE", *statements):
+            # Without the pragma, a view on a dropped table keeps its replacement from being renamed into place.
+            for statement in ("PRAGMA legacy_alter_table = ON", "BEGIN IMMEDIATE", *statements):
                 connection.execute(statement)
 
-    def fetch_integers(self, query: str) -> tuple[int, ...]:
+    def fetch_integer_rows(self, query: str) -> list[tuple[int, ...]]:
+        with closing(self._connector("ro")()) as connection:
+            return [tuple(int(value or 0) for value in row) for row in connection.execute(query)]
+
+    def result_schema(self, query: str) -> T.StructType:
+        """In SQLite only values have types, so a column gets the widest of its values', or text if it has none."""
         with closing(self._connector("ro")()) as connection:
-            return tuple(int(value or 0) for value in connection.execute(query).fetchone())
+            names = [name for name, *_ in connection.execute(f"SELECT * FROM ({query}) q LIMIT 0").description]
+        types = {"null": T.StringType(), "integer": T.LongType(), "real": T.DoubleType(), "text": T.StringType()}
+        widths = " ".join(f"WHEN '{kind}' THEN {width}" for width, kind in enumerate(types))
+        widest = ", ".join(f"MAX(CASE typeof({_column_of_q(name)}) {widths} END)" for name in names)
+        found = self.fetch_integers(f"SELECT {widest} FROM ({query}) q")
+        return T.StructType([T.StructField(name, [*types.values()][width]) for name, width in zip(names, found)])
 
     def has_table(self, table: str) -> bool:
         if not self.path.exists():
@@ -140,8 +175,11 @@ class SqliteDatabase(Database):
 
     def read(self, query: str, conditions: Sequence[str], schema: T.StructType) -> DataFrame:
         stored_schema = self._stored_as(schema)
-        connect, arrow_schema = self._connector("ro"), to_arrow_schema(stored_schema)
-        columns = ", ".join('q."' + name.replace('"', '""') + '"' for name in schema.names)
+        connect, fields = self._connector("ro"), arrow_schema(stored_schema)
+        columns = ", ".join(
+            f"CAST({_column_of_q(field.name)} AS TEXT)" if field.type == pa.string() else _column_of_q(field.name)
+            for field in fields
+        )
         queries = [f"SELECT {columns} FROM ({query}) q WHERE {condition}" for condition in conditions]
 
         def fetch(batches):
@@ -149,7 +187,7 @@ class SqliteDatabase(Database):
                 for number in (number for batch in batches for number in batch.column(0).to_pylist()):
                     cursor = connection.execute(queries[number])
                     while rows := cursor.fetchmany(10_000):
-                        yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+                        yield pa.record_batch(list(zip(*rows)), schema=fields)
 
         tasks = self.spark.range(len(queries), numPartitions=len(queries))
         return _cast_to(tasks.mapInArrow(fetch, stored_schema), schema)
@@ -205,5 +243,9 @@ def default_database_url(spark: SparkSession, folder: str) -> str:
     return f"sqlite:{path}/warehouse.db"
 
 
+def _column_of_q(name: str) -> str:
+    return 'q."' + name.replace('"', '""') + '"'
+
+
 def _cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[as_column(field.name).cast(field.dataType).alias(field.name) for field in schema])
