@@ -12,8 +12,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from tidymill.arrow_types import arrow_schema
 from tidymill.tables import CUSTOMERS, SALE_FIELDS, SCHEMAS
 
 LARGEST, SMALLEST = 2**63 - 1, -(2**63)
@@ -69,6 +69,7 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
     amounts, stores, areas = [*range(-3, 9), None], [1, 1, 1, 2, 3, 4, None], ["SP", "sp", "SP ", "", "RJ", "MG", None]
     months = ["2018-11", "2018-10", "11/2018", "", "NA", None]
     return {
+        "till_sales": [(*row, FILE_NAMES[place % 6], place) for place, row in enumerate(sales[::3])],
         "sales_raw": [(*row, pick(FILE_NAMES), 3 * place - 50) for place, row in enumerate(sales)]
         + [(*sales[0], "", 9), (*sales[1], "", 2), (*[None] * 9, "only invalid rows", 1)],
         "customer_records": customers,
@@ -96,7 +97,7 @@ def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write all raw tables as Parquet; those that `tables` lacks have no rows."""
     for name, schema in SCHEMAS.items():
         rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, arrow_schema(schema)), folder / f"{name}.parquet")
     return str(folder)
 
 

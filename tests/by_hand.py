@@ -9,8 +9,14 @@ import math
 import re
 import statistics
 from collections.abc import Sequence
+from datetime import datetime
 
-from tidymill.functions import MISSING_WORDS
+# The cell texts that mean "no value".
+MISSING_WORDS = (
+    *("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN"),
+    *("<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"),
+)
+DATE_FORMS = ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y/%m/%d", "%d/%m/%Y", "%m/%d/%Y")
 
 
 def number(text: str | None) -> float | None:
@@ -55,21 +61,56 @@ def csv_column_types(files: Sequence[tuple[str, str]]) -> list[tuple]:
     return rows
 
 
-def json_rows(files: Sequence[tuple[str, str]], ending: str, columns: Sequence[str]) -> list[tuple]:
-    def parsed(text: str) -> object:
+def json_objects(name: str, text: str) -> list[dict]:
+    def parsed(part: str) -> object:
         try:
-            return json.loads(text)
+            return json.loads(part)
         except ValueError:
             return None
 
-    def objects(text: str) -> list[dict]:
-        if ending == ".jsonl":
-            return [value for value in map(parsed, text.split("\n")) if isinstance(value, dict)]
-        array = parsed(text)
-        return array if isinstance(array, list) and all(isinstance(value, dict) for value in array) else []
+    if name.endswith(".jsonl"):
+        return [value for value in map(parsed, text.split("\n")) if isinstance(value, dict)]
+    array = parsed(text) if name.endswith(".json") else None
+    return array if isinstance(array, list) and all(isinstance(value, dict) for value in array) else []
+
 
+def json_rows(files: Sequence[tuple[str, str]], ending: str, columns: Sequence[str]) -> list[tuple]:
     wanted = [(name, text) for name, text in files if name.endswith(ending)]
-    return [(name, *map(found.get, columns)) for name, text in wanted for found in objects(text)]
+    return [(name, *map(found.get, columns)) for name, text in wanted for found in json_objects(name, text)]
+
+
+def json_columns(files: Sequence[tuple[str, str]]) -> list[tuple]:
+    def kind(values: list, has_gaps: bool) -> str:
+        numbers = [number(v) if isinstance(v, str) else v if type(v) in (int, float) else None for v in values]
+        if None not in numbers:
+            return "float" if has_gaps or any(n % 1 or not -(2**63) <= n < 2**63 for n in numbers) else "integer"
+        if any(isinstance(value, list | dict) for value in values):
+            return "nested"
+        return "boolean" if all(isinstance(value, bool) for value in values) else "text"
+
+    rows = []
+    for name, text in files:
+        records = json_objects(name, text)
+        for place, key in enumerate(dict.fromkeys(key for record in records for key in record)):
+            values = [record[key] for record in records if record.get(key) is not None]
+            rows.append((name, key, place, kind(values, len(values) < len(records)), len(records), len(values)))
+    return rows
+
+
+def dates_by_first_form(dates: Sequence[tuple[str, str | None]]) -> list[datetime | None]:
+    """Read (file, text) pairs, given in order, under the form of each file's first readable text."""
+
+    def read(text: str | None, form: str | None) -> datetime | None:
+        try:
+            moment = datetime.strptime(text, form)
+        except (TypeError, ValueError):
+            return None
+        return moment if 1678 <= moment.year <= 2261 and text == text.strip() else None
+
+    forms = {}
+    for file, text in dates:
+        forms[file] = forms.get(file) or next((form for form in DATE_FORMS if read(text, form)), None)
+    return [read(text, forms[file]) for file, text in dates]
 
 
 def sigma_clip(values: Sequence[float], deviations: float, slack: float) -> tuple:

@@ -1,4 +1,4 @@
-"""A made-up shop with ten sales, small enough that its reports can be worked out by hand."""
+"""A made-up shop with seven sales of baking supplies, small enough that its reports can be worked out by hand."""
 
 from __future__ import annotations
 
@@ -11,44 +11,38 @@ from tests.awkward_tables import csv_text
 from tidymill import SalesInputs
 from tidymill.tables import SALE_FIELDS
 
-JANUARY = [
-    (1001, 1, "Laptop", "Eletronicos", "Sudeste", "2026-01-05", "1", "3500", "0.05"),
-    (1002, 2, "Mouse", "Eletronicos", "Sul", "2026-01-08", "2", "80", None),
-    (1003, 3, "Chair", "Moveis", "Nordeste", "2026-01-10", "1", "900", "0.10"),
-    (1004, 4, "Lamp", "Casa", "Norte", "2026-01-12", "3", "120", "0.00"),
-    (1005, 5, "Laptop", "Eletronicos", "Sudeste", "2026-01-12", "1", "3500", "0.05"),
+# Each comment gives the revenue that is kept.
+MARCH = [
+    (501, 21, "Rye flour", "Pantry", "Harbour", "2024-03-13", "4", "12.50", "0"),  # 50
+    (502, 22, "Proofing basket", "Tools", "Hills", "2024-03-19", "2", "30", "0.5"),  # 21: 30% off, one of two returned
+    (502, 22, "Sea salt", "Pantry", "Hills", "2024-03-19", "5", "4", None),  # 16: charged the order's return too
+    (503, 23, "Dutch oven", " Tools", "Harbour", "2024-03-21", "1", "200", "0.25"),  # 150
 ]
-FEBRUARY = [
-    JANUARY[-1],
-    (1006, 1, "Keyboard", "Eletronicos", "Sudeste", "2026-02-02", "1", "150", "0.00"),
-    (1007, 2, "Chair", "Moveis", "Sul", "2026-02-06", "2", "880", "0.15"),
-    (1008, 6, "Vacuum", "Casa", "Centro-Oeste", "2026-02-09", "1", "650", "0.07"),
-    (1009, 7, "Mouse", "Eletronicos", "Nordeste", "2026-02-11", "3", "75", "0.02"),
-    (1010, 8, "Laptop", "Eletronicos", None, "2026-02-15", "1", "3400", "0.04"),
+APRIL = [
+    MARCH[-1],
+    (504, 21, "Rye flour", "Pantry", None, "2024-04-02", "8.6", "12.50", "0.2"),  # 80: eight whole bags
+    (505, 99, "Apron", "Linen", "Hills", "2024-04-15", "3", "20", "0.1"),  # 54, from an unknown customer
+    (506, 23, "Dough scraper", "Tools", "Harbour", "2024-04-28", "6", "5", "0"),  # 20: two of six returned
 ]
-SEGMENTS = {"Corporativo": (1, 3, 7), "Varejo": (2, 4, 6), "Enterprise": (5, 8)}
-RETURNED_ORDERS = (1002, 1007, 1009)
+SEGMENTS = {21: "Bakery", 22: "Home", 23: "Cafe"}
+RETURNED_UNITS = {502: 1, 506: 2}
 
-ROW_COUNT, TOTAL_REVENUE = 10, 12_813.50
-MONTHLY = [("2026-01", 7900.0), ("2026-02", 4913.5)]
+ORDER_IDS = [501, 502, 502, 503, 504, 505, 506]
+ROW_COUNT, TOTAL_REVENUE = 7, 391.0
+MONTHLY = [("2024-03", 237.0), ("2024-04", 154.0)]
 BY_CATEGORY = [
-    ("Casa", "Centro-Oeste", 1, 1, 604.5),
-    ("Casa", "Norte", 1, 3, 360.0),
-    ("Eletronicos", "Sudeste", 3, 3, 6800.0),
-    ("Eletronicos", "Nao Informado", 1, 1, 3264.0),
-    ("Eletronicos", "Nordeste", 1, 3, 147.0),
-    ("Eletronicos", "Sul", 1, 2, 80.0),
-    ("Moveis", "Nordeste", 1, 1, 810.0),
-    ("Moveis", "Sul", 1, 2, 748.0),
+    ("Linen", "Hills", 1, 3, 54.0),
+    ("Pantry", "Nao Informado", 1, 8, 80.0),
+    ("Pantry", "Harbour", 1, 4, 50.0),
+    ("Pantry", "Hills", 1, 5, 16.0),
+    ("Tools", "Harbour", 2, 7, 170.0),
+    ("Tools", "Hills", 1, 2, 21.0),
 ]
 GRID = [
-    ("region", "Corporativo", "Enterprise", "Varejo"),
-    ("Centro-Oeste", 0, 0, 604.5),
-    ("Nao Informado", 0, 3264, 0),
-    ("Nordeste", 957, 0, 0),
-    ("Norte", 0, 0, 360),
-    ("Sudeste", 3475, 3325, 0),
-    ("Sul", 0, 0, 828),
+    ("region", "Bakery", "Cafe", "Home"),
+    ("Harbour", 50, 170, 0),
+    ("Hills", 0, 0, 37),
+    ("Nao Informado", 80, 0, 0),
 ]
 
 
@@ -59,16 +53,15 @@ def write_sales(folder: Path, name: str, sales: list[tuple]) -> None:
 def write_inputs(folder: Path, sales_files: dict[str, list[tuple]] | None = None) -> SalesInputs:
     """Lay out all sources in one folder, with both months of sales unless other files are given."""
     folder.mkdir()
-    for name, sales in ({"01.csv": JANUARY, "02.csv": FEBRUARY} if sales_files is None else sales_files).items():
+    for name, sales in ({"01.csv": MARCH, "02.csv": APRIL} if sales_files is None else sales_files).items():
         write_sales(folder, name, sales)
     customers = [
         {"customer_id": id_, "customer_name": f"Customer {id_}", "segment": segment, "city": "Town"}
-        for segment, ids in SEGMENTS.items()
-        for id_ in ids
+        for id_, segment in SEGMENTS.items()
     ]
     (folder / "customers.json").write_text(json.dumps(customers, indent=2))
     (folder / "customers.jsonl").write_text("\n".join(map(json.dumps, customers)))
     with closing(sqlite3.connect(folder / "returns.db")) as connection, connection:
         connection.execute("CREATE TABLE returns (order_id, returned_qty, return_reason)")
-        connection.executemany("INSERT INTO returns VALUES (?, 1, 'Faulty')", [(id_,) for id_ in RETURNED_ORDERS])
+        connection.executemany("INSERT INTO returns VALUES (?, ?, 'Faulty')", RETURNED_UNITS.items())
     return SalesInputs(str(folder), str(folder), f"sqlite:{folder}/returns.db")

@@ -56,7 +56,7 @@ def test_random_text_survives_csv_with_every_reader(spark, tmp_path):
     rows = [(id_, noise(), noise()) for id_ in range(80_000)]
     df = sources.from_columns(spark, dict(zip(("id", "a", "b"), zip(*rows)))).coalesce(1)
     sources.write_csv(df, str(tmp_path))
-    scans = [scan(spark, str(tmp_path), df.schema) for scan in (sources.scan_csv, sources.scan_uniform_csv)]
+    scans = [sources.scan_csv(spark, str(tmp_path), df.schema, small_file_bytes=size) for size in (1, 2**25)]
     for read in (sources.read_csv_export(spark, str(tmp_path), df.schema), *scans):
         assert sorted(map(tuple, read.select(*df.columns).collect())) == rows
 

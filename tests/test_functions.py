@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 import pytest
 from pyspark.sql.types import LongType
 
+from tests.by_hand import MISSING_WORDS
 from tests import by_hand
 from tests.awkward_tables import NUMBERS
 from tidymill import functions
@@ -32,7 +33,7 @@ def apply(spark, request):
 def test_missing_words_must_match_exactly(apply):
     kept = ["na", "NA ", " ", "none", "0"]
     assert apply(functions.normalize_missing, kept) == kept
-    assert set(apply(functions.normalize_missing, [*functions.MISSING_WORDS, None])) == {None}
+    assert set(apply(functions.normalize_missing, [*MISSING_WORDS, None])) == {None}
 
 
 def test_numbers_are_read_in_every_decimal_spelling_and_no_other(apply):

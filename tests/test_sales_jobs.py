@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -11,10 +13,10 @@ from tests import by_hand, shop
 from tests.awkward_tables import csv_text
 from tests.compare import assert_rows
 from tidymill import cli, reconcile_runs, run_sales_job, run_uploads
-from tidymill.plans.sales_outputs import ALL_OUTPUTS, CLEANED, ENRICHED, QUARANTINED_SALES
+from tidymill.plans.sales_outputs import ALL_OUTPUTS, CLEANED, DATE_FORMS, ENRICHED, QUARANTINED_SALES
 from tidymill.tables import SALE_FIELDS
 
-MODES = {"batch": {}, "same layout": {"same_layout": True}, "stream": {"stream": True, "files_per_batch": 1}}
+MODES = {"batch": {}, "stream": {"stream": True, "files_per_batch": 1}, "bounded": {"stream": True, "max_rows": 6}}
 every_mode = pytest.mark.parametrize("mode", MODES.values(), ids=list(MODES))
 
 
@@ -34,17 +36,17 @@ def assert_shop_reports(spark, summary):
     assert_rows(exported(output / "sales_pivot_region_segment"), shop.GRID, ordered=True)
     assert_rows(exported(output / "monthly_revenue")[1:], shop.MONTHLY, ordered=True)
     for table in (CLEANED, ENRICHED):
-        assert_rows(table.read(spark, summary.output).select("order_id"), [(id_,) for id_ in range(1001, 1011)])
-    assert "1001" in (output / "inspection_summary.txt").read_text()
+        assert_rows(table.read(spark, summary.output).select("order_id"), [(id_,) for id_ in shop.ORDER_IDS])
+    assert "Rye flour" in (output / "inspection_summary.txt").read_text()
 
 
 @every_mode
 def test_every_mode_writes_the_same_reports_and_quarantines_damage(spark, tmp_path, mode):
-    overlong = (2000, *shop.JANUARY[0][1:], "one cell too many")
-    inputs = shop.write_inputs(tmp_path / "in", {"01.csv": shop.JANUARY, "02.csv": [*shop.FEBRUARY, overlong]})
+    overlong = (2000, *shop.MARCH[0][1:], "one cell too many")
+    inputs = shop.write_inputs(tmp_path / "in", {"01.csv": shop.MARCH, "02 [x].csv": [*shop.APRIL, *[overlong] * 3]})
     summary = run_sales_job(spark, inputs, str(tmp_path / "out"), **mode)
     assert_shop_reports(spark, summary)
-    assert_rows(QUARANTINED_SALES.read(spark, summary.output), [("02.csv", csv_text([overlong]).strip())])
+    assert_rows(QUARANTINED_SALES.read(spark, summary.output), [("02 [x].csv", csv_text([overlong]).strip())] * 3)
 
 
 @every_mode
@@ -58,53 +60,53 @@ def test_without_sales_the_totals_are_zero_and_outputs_keep_their_columns(spark,
 
 
 def test_each_run_replaces_the_one_before_whatever_its_mode(spark, tmp_path):
-    inputs, output = shop.write_inputs(tmp_path / "in", {"01.csv": shop.JANUARY}), str(tmp_path / "out")
+    inputs, output = shop.write_inputs(tmp_path / "in", {"01.csv": shop.MARCH}), str(tmp_path / "out")
     run_sales_job(spark, inputs, output, stream=True)
-    shop.write_sales(tmp_path / "in", "02.csv", shop.FEBRUARY)
+    shop.write_sales(tmp_path / "in", "02.csv", shop.APRIL)
     for mode in ({}, {"stream": True, "resume": True, "files_per_batch": 1}, {"stream": True}):
         assert_shop_reports(spark, run_sales_job(spark, inputs, output, **mode))
 
 
 def test_a_resumed_stream_reads_only_new_files(spark, tmp_path):
-    inputs, output = shop.write_inputs(tmp_path / "in", {"01.csv": shop.JANUARY}), str(tmp_path / "out")
-    assert run_sales_job(spark, inputs, output, stream=True).row_count == 5
-    shop.write_sales(tmp_path / "in", "01.csv", [*shop.JANUARY, (3000, *shop.JANUARY[0][1:])])
-    shop.write_sales(tmp_path / "in", "02.csv", shop.FEBRUARY)
+    inputs, output = shop.write_inputs(tmp_path / "in", {"01.csv": shop.MARCH}), str(tmp_path / "out")
+    assert run_sales_job(spark, inputs, output, stream=True).row_count == 4
+    shop.write_sales(tmp_path / "in", "01.csv", [*shop.MARCH, (3000, *shop.MARCH[0][1:])])
+    shop.write_sales(tmp_path / "in", "02.csv", shop.APRIL)
     for _ in range(2):
         assert_shop_reports(spark, run_sales_job(spark, inputs, output, stream=True, resume=True))
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_batch_rows_are_in_date_order_whatever_the_files_look_like(spark, tmp_path):
-    inputs = shop.write_inputs(tmp_path / "in", {"a.csv": shop.FEBRUARY[::-1]})
-    (tmp_path / "in" / "b.csv").write_text(csv_text([row[::-1] for row in [SALE_FIELDS, *shop.JANUARY]]))
+    inputs = shop.write_inputs(tmp_path / "in", {"a.csv": shop.APRIL[::-1]})
+    (tmp_path / "in" / "b.csv").write_text(csv_text([row[::-1] for row in [SALE_FIELDS, *shop.MARCH]]))
     assert_shop_reports(spark, run_sales_job(spark, inputs, str(tmp_path / "out")))
     for table in (CLEANED, ENRICHED):
         records = exported(tmp_path / "out" / table.name)[1:]
-        assert [record[0] for record in records] == list(range(1001, 1011))
-        assert records[0][5] == "2026-01-05"
+        assert [record[0] for record in records] == shop.ORDER_IDS
+        assert records[0][5] == "2024-03-13"
 
 
 def test_a_stream_reads_each_file_by_its_own_header(spark, tmp_path):
-    inputs = shop.write_inputs(tmp_path / "in", {"b.csv": shop.FEBRUARY})
-    reversed_columns = csv_text([row[::-1] for row in [SALE_FIELDS, *shop.JANUARY]], line_end="\r\n")
+    inputs = shop.write_inputs(tmp_path / "in", {"b.csv": shop.APRIL})
+    reversed_columns = csv_text([row[::-1] for row in [SALE_FIELDS, *shop.MARCH]], line_end="\r\n")
     (tmp_path / "in" / "a.csv").write_text(reversed_columns, encoding="utf-8-sig", newline="")
     assert_shop_reports(spark, run_sales_job(spark, inputs, str(tmp_path / "out"), stream=True))
 
 
-@pytest.mark.parametrize(("chunk_rows", "totals"), [(2, (10, 12_813.50)), (5, (11, 16_138.50))])
+@pytest.mark.parametrize(("chunk_rows", "totals"), [(5, (7, 391)), (2, (8, 391 + 150))])
 def test_a_chunked_run_misses_a_repeat_only_across_a_chunk_boundary(spark, tmp_path, chunk_rows, totals):
-    repeat, *february = shop.FEBRUARY
-    inputs = shop.write_inputs(tmp_path / "in", {"01.csv": [*shop.JANUARY, repeat], "02.csv": february})
+    repeat, *april = shop.APRIL
+    inputs = shop.write_inputs(tmp_path / "in", {"01.csv": [*shop.MARCH, repeat], "b [2].csv": april})
     summary = run_sales_job(spark, inputs, str(tmp_path / "out"), stream=True, chunk_rows=chunk_rows)
     assert (summary.row_count, summary.total_revenue) == pytest.approx(totals)
 
 
 def test_uploaded_ids_compare_by_value_and_are_cut_afterwards(spark, tmp_path):
-    sales = [(order_id, "1.9", *shop.JANUARY[0][2:]) for order_id in ("7", "7.0", "7.5", "junk", "1e30", "")]
+    sales = [(order_id, "21.9", *shop.MARCH[0][2:]) for order_id in ("7", "7.0", "7.5", "junk", "1e30", "")]
     inputs = shop.write_inputs(tmp_path / "in", {"upload.csv": sales})
     summary = run_uploads(spark, inputs.sales, inputs.database_url, str(tmp_path / "out"))
-    assert_rows(ENRICHED.read(spark, summary.output).select("order_id", "customer_name"), [(7, "Customer 1")] * 2)
+    assert_rows(ENRICHED.read(spark, summary.output).select("order_id", "customer_name"), [(7, "Customer 21")] * 2)
 
 
 def test_both_modes_reconcile(spark, tmp_path):
@@ -116,7 +118,7 @@ def test_the_command_line_runs_the_job(spark, tmp_path, capsys):
     inputs = shop.write_inputs(tmp_path / "in")
     sources = ["--sales", inputs.sales, "--customers", inputs.customers, "--database", inputs.database_url]
     assert cli.main(["sales", *sources, "--output", str(tmp_path / "out")], spark) == 0
-    assert "10 enriched rows, revenue 12813.50" in capsys.readouterr().out
+    assert "7 enriched rows, revenue 391.00" in capsys.readouterr().out
 
 
 def test_the_command_line_exports_a_query_with_its_side_outputs(spark, data_dirs, tmp_path):
@@ -124,3 +126,34 @@ def test_the_command_line_exports_a_query_with_its_side_outputs(spark, data_dirs
     assert cli.main(["query", "sales_region_segment", *folders], spark) == 0
     header, *regions = exported(tmp_path / "sales_pivot_region_segment")
     assert len(exported(tmp_path / "result")[1:]) == len(regions) * len(header[1:]) > 0
+
+
+def rewritten(sales: list[tuple], form: str) -> list[tuple]:
+    return [(*sale[:5], date.fromisoformat(sale[5]).strftime(form), *sale[6:]) for sale in sales]
+
+
+@pytest.mark.parametrize(
+    ("options", "report"),
+    [
+        ([], "4 enriched rows, revenue 304.00"),
+        (["--date-form", "dd/MM/yyyy", "--date-form", "yyyy-MM-dd"], "7 enriched rows, revenue 391.00"),
+        (["--find-date-forms", "--stream"], "7 enriched rows, revenue 391.00"),
+    ],
+)
+def test_other_date_forms_are_read_only_on_request(spark, tmp_path, capsys, options, report):
+    inputs = shop.write_inputs(tmp_path / "in", {"01.csv": rewritten(shop.MARCH, "%d/%m/%Y"), "02.csv": shop.APRIL})
+    sources = ["--sales", inputs.sales, "--customers", inputs.customers, "--database", inputs.database_url]
+    assert cli.main(["sales", *sources, "--output", str(tmp_path / "out"), *options], spark) == 0
+    assert report in capsys.readouterr().out
+
+
+def test_found_forms_are_reported_and_times_of_day_are_kept(spark, tmp_path):
+    files = {
+        "a.csv": [*rewritten(shop.MARCH, "%m/%d/%Y"), shop.APRIL[1]],
+        "b.csv": rewritten(shop.MARCH[:1], "%Y-%m-%d 09:30:00"),
+    }
+    inputs, output = replace(shop.write_inputs(tmp_path / "in", files), date_forms=None), str(tmp_path / "out")
+    assert run_sales_job(spark, inputs, output).row_count == 5
+    assert_rows(DATE_FORMS.read(spark, output), [("a.csv", "M/d/yyyy", 1), ("b.csv", "yyyy-M-d HH:mm:ss", 0)])
+    moments = CLEANED.read(spark, output).where("order_id = 501").select("order_date")
+    assert_rows(moments, [(datetime(2024, 3, 13),), (datetime(2024, 3, 13, 9, 30),)])

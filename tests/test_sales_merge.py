@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows
+from tidymill.plans.late_returns import RestatedSales
 from tidymill.plans.sales_merge import EnrichedStore, TotalsStore
+from tidymill.plans.sales_outputs import BY_CATEGORY, MONTHLY
 from tidymill.queries import sales
 from tidymill.tables import load_table
 
@@ -72,3 +74,14 @@ def test_a_merge_touches_only_the_months_that_gain_rows(spark, raw, lookups, dat
     assert store.merge(raw, lookups) is None
     assert files_in(tmp_path) == after
     assert_matches_sql(store.read(), sales.ENRICH_SALES_SQL, data_dir)
+
+
+def test_late_returns_restate_the_stored_sales_once(spark, lookups, data_dir, tmp_path):
+    store = RestatedSales(spark, str(tmp_path))
+    store.load(sales.load_cleaned(spark, data_dir), lookups.customers)
+    deliveries = [lookups.returns.where("order_id > 10"), lookups.returns, lookups.returns]
+    assert list(map(store.apply, deliveries)) == [1, 2, None]
+    store.publish()
+    assert_matches_sql(store.read(), sales.ENRICH_SALES_SQL, data_dir)
+    assert_matches_sql(BY_CATEGORY.read(spark, str(tmp_path)), sales.SALES_BY_CATEGORY_SQL, data_dir)
+    assert_matches_sql(MONTHLY.read(spark, str(tmp_path)), sales.MONTHLY_REVENUE_SQL, data_dir)

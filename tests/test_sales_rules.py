@@ -67,7 +67,7 @@ def test_every_line_of_a_returned_order_is_charged_the_whole_return(raw, lookups
 def test_unknown_customers_count_in_the_total_but_not_in_the_grid(raw, lookups):
     enriched = enrich_sales(clean_sales(raw({"customer_id": 2}, {"customer_id": 9})), lookups)
     assert_rows(sales_reports.sales_totals(enriched), [(3, 54.0)])
-    assert_rows(sales_reports.region_segment_grid(enriched), [("North", 36.0)])
+    assert_rows(sales_reports.RevenueGrid(enriched).rows(), [("North", [36.0])])
 
 
 def test_offers_are_repaired_before_repeats_are_removed(spark):

@@ -103,7 +103,7 @@ def test_quartiles_are_exact_across_many_tiles(spark):
 )
 def test_plans_have_no_python_no_cross_join_and_no_single_task(spark, data_dirs, query):
     plan = final_plan(query(spark, data_dirs["tiny"]))
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
+    assert not re.search("Python|Arrow|MapIn|GroupsIn|Cartesian|NestedLoop|SinglePartition", plan)
 
 
 def test_cleaning_parses_each_value_once_and_shuffles_once(spark, data_dirs):

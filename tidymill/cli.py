@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from tidymill.functions.dates import ISO_DATE
 from tidymill.jobs import reconcile_runs, run_sales_job
 from tidymill.plans.basics_export import run_basics_export
 from tidymill.plans.sales_batch import run_uploads
@@ -25,8 +26,9 @@ RESULT_FOLDER = "result"
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command is _sales and not options.stream and (options.resume or options.chunk_rows is not None):
-        parser.error("--resume and --chunk-rows need --stream")
+    if options.command is _sales and not options.stream:
+        if options.resume or {options.chunk_rows, options.max_rows, options.state_partitions} != {None}:
+            parser.error("--resume, --chunk-rows, --max-rows and --state-partitions need --stream")
     return options.command(spark or build_session(master=options.master), options)
 
 
@@ -39,7 +41,8 @@ def _sales(spark: SparkSession, options: argparse.Namespace) -> int:
         files_per_batch=options.files_per_batch,
         resume=options.resume,
         chunk_rows=options.chunk_rows,
-        same_layout=options.same_layout,
+        max_rows=options.max_rows,
+        state_partitions=options.state_partitions,
     )
     return _report(summary)
 
@@ -68,7 +71,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _inputs(options: argparse.Namespace) -> SalesInputs:
-    return SalesInputs(options.sales, options.customers, options.database, options.returns_query)
+    date_forms = None if options.find_date_forms else options.date_form or [ISO_DATE]
+    return SalesInputs(options.sales, options.customers, options.database, options.returns_query, date_forms)
 
 
 def _report(summary: RunSummary) -> int:
@@ -89,6 +93,9 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--customers", required=True, help="folder of .json (batch) or .jsonl (stream) files")
     inputs.add_argument("--returns-query", default=RETURNS_QUERY, help="default: %(default)s")
     inputs.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="size of a streaming batch")
+    dates = inputs.add_mutually_exclusive_group()
+    dates.add_argument("--date-form", action="append", help=f"such as dd/MM/yyyy; may be repeated; default: {ISO_DATE}")
+    dates.add_argument("--find-date-forms", action="store_true", help="take each file's form from its first date")
 
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--tables", required=True, help="folder of the raw Parquet tables")
@@ -99,8 +106,10 @@ def _parser() -> argparse.ArgumentParser:
     sales = commands.add_parser("sales", parents=[inputs, database, common], help="clean, enrich and report sales")
     sales.add_argument("--stream", action="store_true", help="read the sales files as a stream")
     sales.add_argument("--resume", action="store_true", help="continue the last streaming run with the new files")
-    sales.add_argument("--chunk-rows", type=int, help="remove repeats from a stream only within chunks of this size")
-    sales.add_argument("--same-layout", action="store_true", help="all sales files share one header")
+    sizes = sales.add_mutually_exclusive_group()
+    sizes.add_argument("--chunk-rows", type=int, help="remove repeats from a stream only within chunks of this size")
+    sizes.add_argument("--max-rows", type=int, help="the most records in a streaming batch")
+    sales.add_argument("--state-partitions", type=int, help="tasks over which a stream spreads the sales it remembers")
     sales.set_defaults(command=_sales)
 
     reconcile = commands.add_parser("reconcile", parents=[inputs, database, common], help="compare batch and stream")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -20,6 +21,11 @@ def as_columns(columns: Iterable[ColumnOrName]) -> list[Column]:
     return [as_column(column) for column in columns]
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts. Unlike `lit`, it is one expression however many there are."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def descending(column: ColumnOrName) -> Column:
     """A sort key from largest to smallest, with nulls last."""
     return as_column(column).desc_nulls_last()

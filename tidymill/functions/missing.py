@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidymill.functions.columns import ColumnOrName, as_column
 
-# Cell texts that spreadsheets, databases and pandas write for a missing value.
+# Cell texts that spreadsheets, databases and analysis tools write for a missing value.
 MISSING_WORDS = (
     "",
     "#N/A",

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from tidymill import sources
-from tidymill.functions import normalize_missing
+from tidymill.functions import normalize_missing, total
+from tidymill.functions.columns import as_column
 from tidymill.operators import concat, map_columns
 from tidymill.operators.cleaning import non_finite_to_nulls, text_columns
 from tidymill.session import run_together
@@ -42,6 +46,32 @@ def publish_everywhere(df: DataFrame, name: str, output: str, database_url: str)
     return concat(dict(zip(("csv", "json", "sql"), copies)), "file_format")
 
 
+def describe_queries(database: sources.Database, queries: Mapping[str, str]) -> DataFrame:
+    """Read named SQL queries without a schema, and describe each column of the tables that come back.
+
+    A column has its `column_position`, an `inferred_type` of 'integer', 'float' or 'text', the result's `row_count`,
+    its `non_null` values, and their `total`, which for text is that of their lengths.
+    """
+
+    def describe(place: int, field: StructField) -> Column:
+        value, is_number = as_column(field.name), isinstance(field.dataType, NumericType)
+        kind = "integer" if isinstance(field.dataType, IntegralType) else "float" if is_number else "text"
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(place).cast("bigint").alias("column_position"),
+            F.lit(kind).alias("inferred_type"),
+            F.count("*").alias("row_count"),
+            F.count(value).alias("non_null"),
+            total((value if is_number else F.length(value)).cast("double")).alias("total"),
+        )
+
+    def columns_of(result: DataFrame) -> DataFrame:
+        columns = F.array(*[describe(place, field) for place, field in enumerate(result.schema)])
+        return result.agg(columns.alias("columns")).select(F.inline("columns"))
+
+    return concat({name: columns_of(sources.read_query(database, sql)) for name, sql in queries.items()}, "query_name")
+
+
 def through_json_arrays(df: DataFrame, path: str) -> DataFrame:
     """Export `df` as JSON arrays and read the export back."""
     sources.write_json_arrays(df, path)

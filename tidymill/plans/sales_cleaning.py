@@ -68,11 +68,13 @@ def clean_sales(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def parse_sales(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every raw row as its `ROW_KEY`, the `carry` columns, and `problem`: its first unusable required field, if any.
 
-    Text that cannot be read is kept under `unreadable_<field>`, so that it still tells rows apart. Integer ids are
-    taken as they are; every other field is read from its text, and ids then like quantities.
+    Text that cannot be read is kept under `unreadable_<field>`, so that it still tells rows apart. Integer ids and
+    typed dates are taken as they are; every other field is read from its text, and ids then like quantities.
     """
-    exact_ids = {field for field in _ID_FIELDS if isinstance(raw.schema[field].dataType, IntegralType)}
-    texts = tuple(field for field in SALE_FIELDS if field not in exact_ids)
+    typed = {field for field in _ID_FIELDS if isinstance(raw.schema[field].dataType, IntegralType)}
+    if raw.schema["order_date"].dataType == TIME:
+        typed.add("order_date")
+    texts = tuple(field for field in SALE_FIELDS if field not in typed)
     for columns in _parsing_steps(texts):
         raw = raw.select(*columns, *carry)
     return raw
@@ -105,9 +107,10 @@ def order_in_group() -> Column:
 def _parsing_steps(texts: tuple[str, ...]) -> tuple[list[Column], ...]:
     """Three projections, each over the one before, that read the fields `texts` from their text."""
     present = [normalize_missing(F.col(field).cast("string")).alias(field) for field in texts]
-    present += [F.col(field).cast("bigint") for field in SALE_FIELDS if field not in texts]
+    present += [F.col(field).cast(CLEANED_SALES[field].dataType) for field in SALE_FIELDS if field not in texts]
 
-    readers = {field: coerce_numeric for field in _PARSED_FIELDS if field in texts} | {"order_date": coerce_datetime}
+    readers = dict.fromkeys(_PARSED_FIELDS, coerce_numeric) | {"order_date": coerce_datetime}
+    readers = {field: reader for field, reader in readers.items() if field in texts}
     typed = [readers.get(field, F.col)(field).alias(field) for field in SALE_FIELDS]
     typed += [F.col(field).cast("string").alias(f"{field}_text") for field in _PARSED_FIELDS]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from tidymill.functions import discounted, ratio
 from tidymill.operators import derive_columns, fill_nulls, map_columns, merge
 from tidymill.plans.sales_cleaning import CLEANED_SALES
 from tidymill.sources.literals import schema_of
+from tidymill.storage import stored
 from tidymill.tables import CUSTOMERS, FLOAT, RETURNS
 
 # What a sale says when its order was not returned.
@@ -32,6 +33,17 @@ class Lookups:
 
     customers: DataFrame
     returns: DataFrame
+    stored_segments: DataFrame | None = None
+
+    def segments(self) -> DataFrame:
+        """Per customer and segment, the number of records as `COPIES`."""
+        if self.stored_segments is not None:
+            return self.stored_segments
+        return self.customers.groupBy("customer_id", "segment").agg(F.count("*").alias(COPIES))
+
+    def prepared(self) -> Lookups:
+        """The same lookups with `segments` computed once, for a job that joins them to many batches."""
+        return replace(self, stored_segments=stored(self.segments()))
 
 
 def enrich_sales(cleaned: DataFrame, lookups: Lookups) -> DataFrame:
@@ -43,7 +55,7 @@ def enrich_sales(cleaned: DataFrame, lookups: Lookups) -> DataFrame:
     joined last, so that their names never pass through a shuffle of the sales.
     """
     joined = _with_returns(cleaned, lookups).join(lookups.customers.select(*CUSTOMERS.names), "customer_id", "left")
-    return _with_realized_revenue(joined.select(*cleaned.columns, *_DETAILS.names))
+    return with_realized_revenue(joined.select(*cleaned.columns, *_DETAILS.names))
 
 
 def weighted_sales(cleaned: DataFrame, lookups: Lookups) -> DataFrame:
@@ -52,9 +64,9 @@ def weighted_sales(cleaned: DataFrame, lookups: Lookups) -> DataFrame:
     The records of a customer in one segment give a single row, which says how many `COPIES` it stands for and holds
     their summed quantity and revenues. So a large buyer whose record is repeated many times never gives all pairs.
     """
-    records = lookups.customers.groupBy("customer_id", "segment").agg(F.count("*").alias(COPIES))
-    joined = fill_nulls(merge(_with_returns(cleaned, lookups), records, ["customer_id"], "left"), {COPIES: 1})
-    return map_columns(_with_realized_revenue(joined), _AMOUNTS, lambda amount: amount * F.col(COPIES))
+    joined = merge(_with_returns(cleaned, lookups), lookups.segments(), ["customer_id"], "left")
+    joined = fill_nulls(joined, {COPIES: 1})
+    return map_columns(with_realized_revenue(joined), _AMOUNTS, lambda amount: amount * F.col(COPIES))
 
 
 def copies_in(sales: DataFrame) -> Column:
@@ -66,7 +78,8 @@ def _with_returns(cleaned: DataFrame, lookups: Lookups) -> DataFrame:
     return cleaned.join(lookups.returns.select(*RETURNS.names), "order_id", "left")
 
 
-def _with_realized_revenue(joined: DataFrame) -> DataFrame:
+def with_realized_revenue(joined: DataFrame) -> DataFrame:
+    """Work out, or work out anew, what the return of each sale cost and what revenue was kept."""
     return derive_columns(
         fill_nulls(joined, NO_RETURN),
         returned_value=discounted(F.col("returned_qty") * F.col("unit_price"), "discount"),

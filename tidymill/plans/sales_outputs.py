@@ -6,20 +6,22 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidymill.functions.dates import ISO_DATE
 from tidymill.plans.sales_cleaning import CLEANED_SALES
 from tidymill.plans.sales_enrichment import ENRICHED_SALES
+from tidymill.plans.sales_reports import RevenueGrid
 from tidymill.session import run_together
-from tidymill.sources.exports import SUCCESS_MARKER, read_csv_export, write_csv
+from tidymill.sources.exports import SUCCESS_MARKER, read_csv_export, write_csv, write_csv_matrix
 from tidymill.sources.literals import empty_table, schema_of
 from tidymill.storage import child, exists, list_names, make_folder
-from tidymill.tables import FLOAT, INTEGER, TEXT
+from tidymill.tables import FLOAT, INTEGER, TEXT, TIME
 
 RUNS_FOLDER = "_runs"
 
-_DIALECT = {"keep_empty_text": True, "time_format": ISO_DATE}
+_DIALECT = {"keep_empty_text": True, "time_format": f"{ISO_DATE}[ HH:mm:ss]"}
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,11 @@ class Output:
     schema: StructType
 
     def write(self, df: DataFrame, output: str) -> None:
-        write_csv(df, child(output, self.name), **_DIALECT)
+        write_csv(_without_midnight(df), child(output, self.name), **_DIALECT)
 
     def append(self, df: DataFrame, output: str, batch_id: int) -> None:
         """Add one batch in a folder of its own. A replayed batch replaces itself, so no row is appended twice."""
-        write_csv(df, child(output, self.name, f"batch={batch_id}"), **_DIALECT)
+        write_csv(_without_midnight(df), child(output, self.name, f"batch={batch_id}"), **_DIALECT)
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         return read_csv_export(spark, child(output, self.name), self.schema, **_DIALECT)
@@ -54,6 +56,7 @@ GRID = Output("sales_pivot_region_segment", schema_of(region=TEXT))
 MONTHLY = Output("monthly_revenue", schema_of(order_month=TEXT, realized_revenue=FLOAT))
 QUARANTINED_SALES = Output("quarantine/sales", schema_of(file_name=TEXT, rejected=TEXT))
 ALL_OUTPUTS = (CLEANED, ENRICHED, BY_CATEGORY, GRID, MONTHLY, QUARANTINED_SALES)
+DATE_FORMS = Output("date_forms", schema_of(file_name=TEXT, date_format=TEXT, unread_dates=INTEGER))
 
 
 @dataclass(frozen=True)
@@ -65,6 +68,13 @@ class RunSummary:
     output: str
 
 
+def write_grid(revenue: DataFrame, output: str) -> RevenueGrid:
+    """Export `GRID` from sales or subtotals, with regions and segments sorted."""
+    grid = RevenueGrid(revenue)
+    write_csv_matrix(grid.rows(), [*GRID.schema.names, *grid.segments], child(output, GRID.name))
+    return grid
+
+
 def start_empty(spark: SparkSession, outputs: tuple[Output, ...], output: str) -> None:
     """Write each of `outputs` as a header without rows, in place of what an earlier run left."""
     run_together(spark, *[partial(table.write, empty_table(spark, table.schema), output) for table in outputs])
@@ -85,3 +95,9 @@ def retire_stream_runs(spark: SparkSession, output: str) -> None:
 
 def quarantine_path(output: str, source: str) -> str:
     return child(output, "quarantine", source)
+
+
+def _without_midnight(df: DataFrame) -> DataFrame:
+    """Write dates as dates, and a time of day only where there is one."""
+    moments = [field.name for field in df.schema if field.dataType == TIME]
+    return df.withColumns({name: F.replace(F.col(name).cast("string"), F.lit(" 00:00:00")) for name in moments})

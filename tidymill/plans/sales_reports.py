@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidymill.functions import descending, month_key, ratio, total
-from tidymill.operators import DAILY, MONTH_END, aggregate, group_sum, merge, pivot_table, resample, sort_rows
+from tidymill.functions.columns import text_array
+from tidymill.operators import DAILY, MONTH_END, aggregate, concat, group_sum, merge, resample, sort_rows
 from tidymill.operators.timeseries import trailing_mean
 from tidymill.plans.sales_enrichment import copies_in
 from tidymill.storage import checkpointed
@@ -35,22 +36,25 @@ def best_regions_first(category_report: DataFrame) -> DataFrame:
     return sort_rows(category_report, ["category", descending("total_revenue"), "region"])
 
 
-def region_segment_grid(revenue: DataFrame) -> DataFrame:
-    """Realized revenue with a row per region and a column per segment, both sorted. Takes sales or subtotals."""
-    return pivot_table(revenue, ["region"], "segment", "realized_revenue", ordered=True)
+class RevenueGrid:
+    """Realized revenue by region and segment, with 0 where a pair has no sales. Takes sales or subtotals.
 
+    The grid stays in long form, so it may have any number of segments. Only their names, its header, are fetched.
+    """
 
-def grid_cells(grid: DataFrame) -> DataFrame:
-    """The grid as one row per cell, for readers that need columns which do not depend on the data.
+    def __init__(self, revenue: DataFrame) -> None:
+        self._sums = checkpointed(group_sum(revenue, ["region", "segment"], {"realized_revenue": "realized_revenue"}))
+        self.segments = sorted(segment for (segment,) in self._sums.select("segment").distinct().collect())
 
-    The cells are exploded as one array, since `melt` plans a step per column and the grid may have thousands.
-    """
-    _, *segments = grid.columns
-    places = [f"_{place}" for place in range(len(segments))]
-    revenues = F.array(*places).cast("array<double>")
-    cells = grid.toDF("region", *places).select("region", F.posexplode(revenues).alias("place", "realized_revenue"))
-    segment = F.get(F.lit(segments).cast("array<string>"), F.col("place"))
-    return cells.select("region", segment.alias("segment"), "realized_revenue")
+    def cells(self) -> DataFrame:
+        """One row per pair of a region and a segment."""
+        pairs = self._sums.select("region").distinct().withColumn("segment", F.explode(text_array(self.segments)))
+        return group_sum(concat([self._sums, pairs]), ["region", "segment"], {"realized_revenue": "realized_revenue"})
+
+    def rows(self) -> DataFrame:
+        """The regions in order, each with an array of its `revenues` in the order of `segments`."""
+        in_order = F.sort_array(F.collect_list(F.struct("segment", "realized_revenue")))["realized_revenue"]
+        return sort_rows(aggregate(self.cells(), ["region"], revenues=in_order), ["region"])
 
 
 def monthly_revenue(revenue: DataFrame) -> DataFrame:
@@ -58,6 +62,17 @@ def monthly_revenue(revenue: DataFrame) -> DataFrame:
     return sort_rows(group_sum(revenue, ["order_month"], {"realized_revenue": "realized_revenue"}), ["order_month"])
 
 
+def monthly_orders(enriched: DataFrame) -> DataFrame:
+    """Rows, distinct orders and realized revenue of each month with sales."""
+    return aggregate(
+        enriched,
+        ["order_month"],
+        row_count=total(copies_in(enriched)),
+        total_orders=F.count_distinct("order_id"),
+        realized_revenue=total("realized_revenue"),
+    )
+
+
 def customer_revenue(enriched: DataFrame) -> DataFrame:
     """Per customer: orders, returned orders, units, revenue, and the first and last purchase.
 

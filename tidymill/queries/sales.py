@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidymill.operators import describe_groups, sort_rows
 from tidymill.plans import sales_cleaning, sales_enrichment, sales_merge, sales_reports
+from tidymill.plans.late_returns import RestatedSales
 from tidymill.plans.sales_enrichment import COPIES, Lookups
-from tidymill.plans.sales_outputs import GRID
+from tidymill.plans.sales_outputs import write_grid
 from tidymill.queries import sql_parts as sql
 from tidymill.storage import child, scratch_folder
 from tidymill.tables import SALE_FIELDS, load_table
@@ -116,9 +117,7 @@ SALES_BY_CATEGORY_SQL = category_report_sql(ENRICH_SALES_SQL)
 
 def sales_region_segment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the zero-filled grid of realized revenue by region and segment, and return its cells."""
-    grid = sales_reports.region_segment_grid(load_weighted(spark, data_dir))
-    GRID.write(grid, output or scratch_folder(spark, "grid"))
-    return sales_reports.grid_cells(grid)
+    return write_grid(load_weighted(spark, data_dir), output or scratch_folder(spark, "grid")).cells()
 
 
 SALES_REGION_SEGMENT_SQL = f"""
@@ -267,3 +266,22 @@ WITH earlier_files AS (
 SELECT order_month, row_count, row_count - coalesce(earlier_rows, 0) AS added_rows, realized_revenue
 FROM merged LEFT JOIN earlier USING (order_month)
 """
+
+
+def apply_late_returns(spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2) -> DataFrame:
+    """Store the sales without returns, restate them as the returns come in, and show what that did to each month."""
+    lookups = load_lookups(spark, data_dir)
+    store = RestatedSales(spark, output or scratch_folder(spark, "restated"))
+    store.load(load_cleaned(spark, data_dir), lookups.customers)
+    for delivery in range(deliveries):
+        store.apply(lookups.returns.where(F.pmod(F.hash("order_id"), F.lit(deliveries)) == delivery))
+    store.publish()
+    return store.months()
+
+
+APPLY_LATE_RETURNS_SQL = f"""
+SELECT order_month, count(*) AS row_count,
+       count(*) FILTER (order_id IN (SELECT order_id FROM order_returns)) AS restated_rows,
+       sum(net_revenue) AS revenue_before, sum(realized_revenue) AS revenue_after
+FROM ({ENRICH_SALES_SQL}) GROUP BY order_month
+"""

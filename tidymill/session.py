@@ -33,6 +33,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def private_session(spark: SparkSession) -> SparkSession:
+    """A session with the current settings of `spark`, after which neither sees the other's changes."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` to the session inside a `with` block."""

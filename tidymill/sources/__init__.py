@@ -1,10 +1,11 @@
 """Reading and writing CSV, JSON and SQL."""
 
-from tidymill.sources.csv_files import infer_column_types, infer_schema, scan_csv, scan_uniform_csv
+from tidymill.sources.csv_files import infer_column_types, infer_schema, scan_csv
 from tidymill.sources.databases import Database, open_database
 from tidymill.sources.exports import read_csv_export, write_csv, write_json_arrays, write_json_lines
 from tidymill.sources.files import accepted, quarantine, rejected
-from tidymill.sources.json_files import scan_json_arrays, scan_json_lines
+from tidymill.sources.json_files import scan_json_arrays, scan_json_lines, scan_json_objects
+from tidymill.sources.json_inference import infer_json_columns, json_table
 from tidymill.sources.literals import from_columns, from_records
 from tidymill.sources.sql import LoadRefusedError, read_query, replace_table
 
@@ -15,7 +16,9 @@ __all__ = [
     "from_columns",
     "from_records",
     "infer_column_types",
+    "infer_json_columns",
     "infer_schema",
+    "json_table",
     "open_database",
     "quarantine",
     "read_csv_export",
@@ -25,7 +28,7 @@ __all__ = [
     "scan_csv",
     "scan_json_arrays",
     "scan_json_lines",
-    "scan_uniform_csv",
+    "scan_json_objects",
     "write_csv",
     "write_json_arrays",
     "write_json_lines",

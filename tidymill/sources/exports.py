@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidymill import storage
-from tidymill.functions.columns import as_columns
+from tidymill.functions.columns import as_columns, text_array
 from tidymill.operators.cleaning import float_columns, non_finite_to_nulls
 
 SUCCESS_MARKER = "_SUCCESS"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _WRITTEN_BY_SPARK = re.compile(r"part-\d{5}|_temporary$|__magic|\.spark-staging|\w+=")
 
 # Spark's defaults would escape quotes with backslashes, swallow a NUL next to a quote, and trim every cell.
@@ -34,6 +36,7 @@ _CSV_DIALECT = {
 _MANGLED_NAME = re.compile(r"'.+'|[\x00- ]+", re.DOTALL)
 FULL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _JSON_DIALECT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_VERBATIM = {"sep": "\x01", "quote": "\x02", "escape": "\x02"}
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
@@ -42,9 +45,7 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     if not storage.exists(spark, storage.child(path, SUCCESS_MARKER)):
         if foreign := [name for name in storage.list_names(spark, path) if not _WRITTEN_BY_SPARK.match(name)]:
             raise FileExistsError(f"{path} is not an earlier export, as it holds {foreign[0]}; it was left as it is")
-    return df.write.mode("overwrite").options(
-        path=path, partitionOverwriteMode="static", **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-    )
+    return df.write.mode("overwrite").options(path=path, partitionOverwriteMode="static", **{_MARK_SUCCESS: True})
 
 
 def write_csv(df: DataFrame, path: str, keep_empty_text: bool = False, time_format: str = FULL_TIME_FORMAT) -> None:
@@ -65,6 +66,25 @@ def write_csv(df: DataFrame, path: str, keep_empty_text: bool = False, time_form
     ).save(format="csv")
 
 
+def write_csv_matrix(rows: DataFrame, header: Sequence[str], path: str) -> None:
+    """Export rows of a text and an array of numbers as CSV, with a cell per number and `header` in every file.
+
+    The cells are never Spark columns, so there may be any number of them.
+    """
+    spark, (name, numbers) = rows.sparkSession, as_columns(rows.columns)
+    first_line = F.array_join(F.transform(text_array(header), _quoted), ",")
+    line = F.concat_ws(",", _quoted(name), numbers.cast("array<string>"))
+    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    lines = rows.select(F.concat_ws("\n", F.when(opens_file, first_line), line))
+    if rows.isEmpty():
+        lines = spark.range(1, numPartitions=1).select(first_line)
+    # The export is marked as finished only when its few files have their extension.
+    replacing(lines, path).option(_MARK_SUCCESS, False).save(format="text")
+    for part in storage.list_names(spark, path):
+        storage.rename(spark, storage.child(path, part), storage.child(path, part.replace(".txt", ".csv")))
+    storage.write_text(spark, storage.child(path, SUCCESS_MARKER), "")
+
+
 def read_csv_export(
     spark: SparkSession,
     path: str,
@@ -82,8 +102,7 @@ def read_csv_export(
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Export as one JSON object per line, each with all keys. NaN and infinities are null."""
-    replacing(non_finite_to_nulls(df), path).options(**_JSON_DIALECT).save(format="json")
-    _set_extension(df.sparkSession, path, "jsonl")
+    _json_writer(_json_objects(df), path, "jsonl").save()
 
 
 def write_json_arrays(df: DataFrame, path: str, file_bytes: int = 16 * 2**20) -> None:
@@ -95,7 +114,7 @@ def write_json_arrays(df: DataFrame, path: str, file_bytes: int = 16 * 2**20) ->
 
     def join_into_arrays(batches):
         def array_of(objects):
-            return pa.record_batch([["[\n" + ",\n".join(objects) + "\n]"]], names=["value"])
+            return pa.record_batch([["[" + ",".join(objects) + "]"]], names=["value"])
 
         objects, size = [], 0
         for batch in batches:
@@ -110,15 +129,22 @@ def write_json_arrays(df: DataFrame, path: str, file_bytes: int = 16 * 2**20) ->
     if df.isEmpty():
         arrays = spark.range(1, numPartitions=1).select(F.lit("[]"))
     else:
-        objects = non_finite_to_nulls(df).select(F.to_json(F.struct(*as_columns(df.columns)), _JSON_DIALECT).alias("o"))
-        arrays = objects.mapInArrow(join_into_arrays, "value string")
-    replacing(arrays, path).option("maxRecordsPerFile", 1).save(format="text")
-    _set_extension(spark, path, "json")
-
-
-def _set_extension(spark: SparkSession, path: str, extension: str) -> None:
-    """Give the part files of an export another extension than the one Spark's writer chose."""
-    for name in storage.list_names(spark, path):
-        if name.startswith("part-"):
-            new_name = f"{name.rpartition('.')[0]}.{extension}"
-            storage.rename(spark, storage.child(path, name), storage.child(path, new_name))
+        arrays = _json_objects(df).mapInArrow(join_into_arrays, "value string")
+    _json_writer(arrays, path, "json").option("maxRecordsPerFile", 1).save()
+
+
+def _json_objects(df: DataFrame) -> DataFrame:
+    return non_finite_to_nulls(df).select(F.to_json(F.struct(*as_columns(df.columns)), _JSON_DIALECT).alias("value"))
+
+
+def _json_writer(lines: DataFrame, path: str, extension: str) -> DataFrameWriter:
+    """Of Spark's writers only that for CSV lets tasks choose an extension, which spares a rename of every file.
+
+    With control characters for its syntax, which JSON text never holds, it writes lines as they are.
+    """
+    return replacing(lines, path).format("csv").options(extension=extension, lineSep="\n", **_VERBATIM)
+
+
+def _quoted(text: Column) -> Column:
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'\A[^",\r\n]+\z'), text).otherwise(in_quotes)

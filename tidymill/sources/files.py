@@ -6,28 +6,30 @@ dropped: its row holds the offending text in `REJECTED`, which is null in all ot
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tidymill.sources.exports import write_csv
 from tidymill.storage import stored
 
 FILE_NAME = "file_name"
 REJECTED = "rejected"
+MOST_COLUMNS = 20_480
 
 Paths = str | list[str]
-Reader = DataFrameReader | DataStreamReader
 
 
-def file_paths(spark: SparkSession, paths: Paths, pattern: str) -> DataFrame:
-    """The `path` of each file that matches `pattern` and is not empty."""
-    return spark.read.load(paths, "binaryFile", pathGlobFilter=pattern).select("path")
+def read_text(spark: SparkSession, paths: Paths, pattern: str, whole_files: bool) -> DataFrame:
+    """The files that match `pattern`, as one `value` each or as one per line. Only LF ends a line."""
+    return spark.read.text(paths, wholetext=whole_files, lineSep="\n", pathGlobFilter=pattern)
 
 
-def read_text(reader: Reader, paths: Paths, pattern: str, whole_files: bool) -> DataFrame:
-    """The files that match `pattern`, as one `value` each or as one per line. Only LF ends a line."""
-    return reader.text(paths, wholetext=whole_files, lineSep="\n", pathGlobFilter=pattern)
+def take_columns(columns: DataFrame, most_columns: int) -> list[Row]:
+    """Fetch one row per column of a schema in the making. So many that they are probably data raise an error."""
+    rows = columns.take(most_columns + 1)
+    if len(rows) > most_columns:
+        raise ValueError(f"the files have more than {most_columns} column names; if that is so, raise most_columns")
+    return rows
 
 
 def name_of_file() -> Column:

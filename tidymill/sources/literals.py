@@ -18,7 +18,7 @@ def from_columns(
     spark: SparkSession, columns: Mapping[str, Sequence[object]], schema: StructType | str | None = None
 ) -> DataFrame:
     """A table from equally long lists or NumPy arrays. NaN becomes null; types are inferred unless given."""
-    arrays = {name: pa.array(values, from_pandas=True) for name, values in columns.items()}
+    arrays = {name: pa.array([None if v != v else v for v in values]) for name, values in columns.items()}
     return spark.createDataFrame(pa.table(arrays), schema)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from tidymill.sources.literals import empty_table
 
 VERSION = "version"
 
+# Session setting: how many of the versions that it has written a job keeps of its running totals.
+KEPT_VERSIONS_SETTING = "spark.tidymill.keptVersions"
+
 
 class Versions:
     """A folder with a subfolder per version. A version counts once its write has finished."""
@@ -31,7 +35,7 @@ class Versions:
         rows = df.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        replacing(rows, self._path(version)).partitionBy(*self.partition_by).save(format="parquet")
+        replacing(rows, self.path(version)).partitionBy(*self.partition_by).save(format="parquet")
         return self.read(version)
 
     def latest(self, before: int | None = None) -> int | None:
@@ -39,7 +43,7 @@ class Versions:
         names = [name.partition("=") for name in storage.list_names(self.spark, self.folder)]
         for version in sorted((int(number) for word, _, number in names if word == VERSION), reverse=True):
             wanted = before is None or version < before
-            if wanted and storage.exists(self.spark, storage.child(self._path(version), SUCCESS_MARKER)):
+            if wanted and storage.exists(self.spark, storage.child(self.path(version), SUCCESS_MARKER)):
                 return version
         return None
 
@@ -51,7 +55,7 @@ class Versions:
         """The rows of one version; none for `None`."""
         if version is None:
             return empty_table(self.spark, self.schema)
-        return self._load(self._path(version), self.schema)
+        return self._load(self.path(version), self.schema)
 
     def read_all(self, before: int | None = None) -> DataFrame:
         """The rows of all versions below `before`, by default all finished ones, each with its `version`."""
@@ -61,7 +65,7 @@ class Versions:
             return empty_table(self.spark, schema)
         return self._load(self.folder, schema).where(F.col(VERSION) < before)
 
-    def _path(self, version: int) -> str:
+    def path(self, version: int) -> str:
         return storage.child(self.folder, f"{VERSION}={version}")
 
     def _load(self, path: str, schema: StructType) -> DataFrame:
@@ -69,7 +73,11 @@ class Versions:
 
 
 class RunningTotals:
-    """Sums by key. Each version holds all totals so far, and is built from the one before it alone."""
+    """Sums by key. Each version holds all totals so far, and is built from the one before it alone.
+
+    Of the versions that this object writes, it keeps the last `KEPT_VERSIONS_SETTING`, by default 10 and at least the
+    two that a replay needs. Versions that it found are left alone.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, keys: StructType, sums: StructType, partition_by: Sequence[str] = ()
@@ -77,6 +85,8 @@ class RunningTotals:
         self.keys = keys.names
         self.sums = sums.names
         self.versions = Versions(spark, folder, StructType([*keys, *sums]), partition_by)
+        self._kept_versions = max(int(spark.conf.get(KEPT_VERSIONS_SETTING, "10")), 2)
+        self._written: deque[int] = deque()
 
     def add(self, rows: DataFrame, version: int) -> None:
         """Insert new keys and add to known ones. Adding the same version again replaces it and doubles nothing.
@@ -85,6 +95,10 @@ class RunningTotals:
         """
         both = concat([self.read(before=version), rows])
         self.versions.write(aggregate(both, self.keys, **{name: F.sum(name) for name in self.sums}), version)
+        if version not in self._written:
+            self._written.append(version)
+        if len(self._written) > self._kept_versions:
+            storage.remove_own_folder(self.versions.spark, self.versions.path(self._written.popleft()))
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.versions.read(self.versions.latest(before))

@@ -93,8 +93,13 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, location = hadoop_path(spark, folder)
-        file_system.delete(location, True)
+        remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made."""
+    file_system, location = hadoop_path(spark, folder)
+    file_system.delete(location, True)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

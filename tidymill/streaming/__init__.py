@@ -1,13 +1,14 @@
 """Structured Streaming jobs over arriving sales. See `StreamJob` for how they are started, resumed and read."""
 
 from tidymill.streaming.distinct import DistinctEstimates, DistinctOrders
-from tidymill.streaming.intake import UploadIntake
+from tidymill.streaming.feeds import Feed, feed_csv, feed_parquet
+from tidymill.streaming.intake import RecordIntake, UploadIntake
 from tidymill.streaming.job import StreamJob
 from tidymill.streaming.late_cutoff import TimelySalesCounts
 from tidymill.streaming.profile import FirstSalesProfile
 from tidymill.streaming.rows import CleanedSalesAppender, CsvAppender, EnrichedSalesAppender
 from tidymill.streaming.sales_stream import ChunkedSalesStream, SalesStream, run_stream
-from tidymill.streaming.sources import stream_csv, stream_file_paths, stream_parquet
+from tidymill.streaming.sources import stream_file_paths, stream_parquet
 from tidymill.streaming.totals import CategoryTotals, FileLog, MonthlyTotals, RegionSegmentTotals
 
 __all__ = [
@@ -18,16 +19,19 @@ __all__ = [
     "DistinctEstimates",
     "DistinctOrders",
     "EnrichedSalesAppender",
+    "Feed",
     "FileLog",
     "FirstSalesProfile",
     "MonthlyTotals",
+    "RecordIntake",
     "RegionSegmentTotals",
     "SalesStream",
     "StreamJob",
     "TimelySalesCounts",
     "UploadIntake",
+    "feed_csv",
+    "feed_parquet",
     "run_stream",
-    "stream_csv",
     "stream_file_paths",
     "stream_parquet",
 ]

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidymill.functions.columns import as_columns
 from tidymill.plans.sales_outputs import QUARANTINED_SALES
 from tidymill.sources import accepted, rejected, scan_csv
+from tidymill.sources.csv_files import RECORD_NO, scan_schema
+from tidymill.sources.files import FILE_NAME
 from tidymill.sources.versions import VERSION, Versions
-from tidymill.storage import escape_glob
 from tidymill.streaming.job import StreamJob
+from tidymill.streaming.sources import paths_in
 
 
 class UploadIntake(StreamJob):
@@ -30,8 +34,7 @@ class UploadIntake(StreamJob):
         return stream.select("path")
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark hands over a batch's files several times if one of their names looks like a pattern.
-        paths = sorted({escape_glob(path) for (path,) in batch.collect()})
+        paths = paths_in(batch)
         if not paths:
             return
         scan = self.records.write(scan_csv(batch.sparkSession, paths, self.schema), batch_id)
@@ -39,3 +42,28 @@ class UploadIntake(StreamJob):
 
     def result(self) -> DataFrame:
         return accepted(self.records.read_all()).drop(VERSION)
+
+
+class RecordIntake(StreamJob):
+    """Appends the batches of a `feed_csv` to a stored table, with each record's place in its file and its `batch_no`.
+
+    With the feed's `max_rows`, no batch is larger than that, and a job that stops inside a file resumes inside it.
+    """
+
+    outputs = (QUARANTINED_SALES,)
+
+    def __init__(self, spark: SparkSession, output: str, schema: StructType, *, resume: bool = False) -> None:
+        super().__init__(spark, output, resume=resume)
+        self.schema = schema
+        self.records = Versions(spark, self.state_path("records"), scan_schema(schema))
+
+    def plan(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def commit(self, batch: DataFrame, batch_id: int) -> None:
+        if not (overlong := rejected(self.records.write(batch, batch_id))).isEmpty():
+            QUARANTINED_SALES.append(overlong, self.output, batch_id)
+
+    def result(self) -> DataFrame:
+        origin = FILE_NAME, RECORD_NO, F.col(VERSION).alias("batch_no")
+        return accepted(self.records.read_all()).select(*origin, *as_columns(self.schema.names))

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidymill import storage
 from tidymill.plans.sales_outputs import Output, start_empty, stream_run_folder
 from tidymill.session import overridden
+from tidymill.streaming.feeds import Feed, Landing
 
 # State grows with the number of distinct keys, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -19,8 +23,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Every batch pays for each state partition and each listing task, so by default there is one of them per core.
-_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class StreamJob(ABC):
@@ -56,27 +60,45 @@ class StreamJob(ABC):
     def publish(self) -> None:
         """Export whatever is derived from the stored result. `run` does this at its end."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process the input available now, or with an `interval` such as "1 minute", keep looking for more."""
+    def start(
+        self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process the input available now, or with an `interval` such as "1 minute", keep looking for more.
+
+        A run keeps the number of `state_partitions` that it began with, by default that of the session's shuffles.
+        """
         checkpoint = self.state_path("checkpoint")
         if not storage.exists(self.spark, checkpoint):
             storage.make_folder(self.spark, self.run_folder)
             start_empty(self.spark, self.outputs, self.output)
 
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.plan(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._commit_adaptively)
-        defaults = _STATE_SETTINGS | dict.fromkeys(_TASK_COUNTS, str(self.spark.sparkContext.defaultParallelism))
-        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        with overridden(self.spark, unset):
-            return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-
-    def run(self, stream: DataFrame) -> DataFrame:
+        chosen = {} if state_partitions is None else {_STATE_PARTITIONS: str(state_partitions)}
+        return _start(stream.sparkSession, writer, checkpoint, interval, chosen)
+
+    def process(
+        self, source: DataFrame | Feed, interval: str | None = None, state_partitions: int | None = None
+    ) -> None:
+        """`start` on a stream or a feed, and wait until the available input is done or, with an `interval`, for ever."""
+        with ExitStack() as running:
+
+            def stopped_at_exit(query: StreamingQuery) -> StreamingQuery:
+                running.callback(query.stop)
+                return query
+
+            if isinstance(source, Feed):
+                landing = Landing(self.spark, source, self.run_folder)
+                job = stopped_at_exit(self.start(landing.stream(), interval or "100 milliseconds", state_partitions))
+                writer = source.paths.writeStream.foreachBatch(partial(landing.deliver, job))
+                feed = stopped_at_exit(_start(source.paths.sparkSession, writer, landing.progress, interval, {}))
+                feed.awaitTermination()
+                job.processAllAvailable()
+            else:
+                stopped_at_exit(self.start(source, interval, state_partitions)).awaitTermination()
+
+    def run(self, source: DataFrame | Feed, state_partitions: int | None = None) -> DataFrame:
         """Process all available input, publish, and return the result."""
-        query = self.start(stream)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        self.process(source, state_partitions=state_partitions)
         self.publish()
         return self.result()
 
@@ -87,3 +109,20 @@ class StreamJob(ABC):
         """Spark turns adaptive execution off for a stateful stream, but `commit` needs it to split hot join keys."""
         with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             self.commit(batch, batch_id)
+
+
+def _start(
+    session: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None, chosen: Mapping[str, str]
+) -> StreamingQuery:
+    """Every batch pays for each listing task and state partition, so on one machine there is one of them per core.
+
+    A cluster may grow after the start, so there the number of state partitions is not taken from its cores.
+    """
+    cores = str(session.sparkContext.defaultParallelism)
+    defaults = {**_STATE_SETTINGS, _LISTING_TASKS: cores}
+    if session.sparkContext.master.startswith("local"):
+        defaults[_STATE_PARTITIONS] = cores
+    unset = {key: value for key, value in defaults.items() if session.conf.get(key, None) is None}
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with overridden(session, {**unset, **chosen}):
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()

@@ -1,35 +1,32 @@
-"""Folders read as streams. Files are taken in order of arrival, at most `files_per_batch` at a time.
-
-Spark's file source repeats the rows of a batch in which a path holds one of `*?[]{}`. Use `UploadIntake` for folders
-whose file names are chosen by others.
-"""
+"""Folders read as streams. Files are taken in order of arrival, at most `files_per_batch` at a time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tidymill.sources.csv_files import scan_csv_unsplit
-from tidymill.sources.csv_records import SMALL_FILE_BYTES
+from tidymill.session import private_session
+from tidymill.storage import escape_glob
 
 _FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
+# The characters *?[\]{} as they stand in a percent-encoded path.
+_LOOKS_LIKE_PATTERN = r"\*|%(3F|5[BCD]|7[BD])"
 
 
-def stream_parquet(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    return _reader(spark, files_per_batch).schema(schema).parquet(folder, recursiveFileLookup=True)
-
-
-def stream_csv(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    files_per_batch: int,
-    pattern: str = "*",
-    small_file_bytes: int = SMALL_FILE_BYTES,
+def stream_parquet(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """`scan_csv_unsplit` as a stream. A large file with another header stops it; `UploadIntake` has no such limit."""
-    return scan_csv_unsplit(spark, folder, schema, pattern, small_file_bytes, lambda: _reader(spark, files_per_batch))
+    """The rows of Parquet files with plain names, read in place.
+
+    Spark would repeat the rows of a batch in which a path looks like a pattern, so such a path stops the stream.
+    `feed_parquet` takes files of any name.
+    """
+    path = F.col("_metadata.file_path")
+    refusal = F.raise_error(F.concat(path, F.lit(" looks like a pattern; read this folder with feed_parquet")))
+    rows = _reader(spark, files_per_batch).schema(schema).parquet(folder, recursiveFileLookup=True)
+    return rows.where(F.when(path.rlike(_LOOKS_LIKE_PATTERN), refusal).otherwise(True))
 
 
 def stream_file_paths(spark: SparkSession, folder: str, files_per_batch: int, pattern: str = "*") -> DataFrame:
@@ -38,5 +35,12 @@ def stream_file_paths(spark: SparkSession, folder: str, files_per_batch: int, pa
     return files.select("path")
 
 
-def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+def paths_in(batch: DataFrame) -> list[str]:
+    """The files of one batch of `stream_file_paths`, each once and escaped for Spark's readers."""
+    return sorted({escape_glob(path) for (path,) in batch.collect()})
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream has a session of its own, so that the settings it starts with do not reach other work."""
+    reader = private_session(spark).readStream
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)

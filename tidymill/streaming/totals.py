@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,8 +11,8 @@ from pyspark.sql.types import StructType
 from tidymill.operators import concat, fill_nulls, with_running_totals
 from tidymill.plans.sales_cleaning import SALE_KEY, finish_sales, parse_sales
 from tidymill.plans.sales_enrichment import COPIES, Lookups, weighted_sales
-from tidymill.plans.sales_outputs import GRID
-from tidymill.plans.sales_reports import grid_cells, region_segment_grid
+from tidymill.plans.sales_outputs import GRID, write_grid
+from tidymill.plans.sales_reports import RevenueGrid
 from tidymill.sources.literals import schema_of
 from tidymill.sources.versions import RunningTotals
 from tidymill.storage import stored, workspace
@@ -34,7 +36,13 @@ class SalesTotalsJob(StreamJob):
         return clean_sales_stream(stream)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.add(self.measured(batch), batch_id)
+        # Given a lookup that cannot match, Spark would skip an unstored batch, and its state would not be saved.
+        with workspace(self.spark, "batch") as work:
+            self.totals.add(self.additions(stored(batch, work)), batch_id)
+
+    def additions(self, batch: DataFrame) -> DataFrame:
+        """The rows that a stored batch adds to the totals."""
+        return self.measured(batch)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -46,7 +54,12 @@ class SalesTotalsJob(StreamJob):
             "total_quantity": F.col("quantity"),
             "total_revenue": F.col("realized_revenue"),
         }
-        return weighted_sales(cleaned, self.lookups).withColumns(measures).select(*self.keys.names, *self.sums.names)
+        weighted = weighted_sales(cleaned, self._prepared_lookups)
+        return weighted.withColumns(measures).select(*self.keys.names, *self.sums.names)
+
+    @cached_property
+    def _prepared_lookups(self) -> Lookups:
+        return self.lookups.prepared()
 
 
 class CategoryTotals(SalesTotalsJob):
@@ -71,10 +84,10 @@ class RegionSegmentTotals(SalesTotalsJob):
     outputs = (GRID,)
 
     def publish(self) -> None:
-        GRID.write(region_segment_grid(self.totals.read()), self.output)
+        write_grid(self.totals.read(), self.output)
 
     def result(self) -> DataFrame:
-        return grid_cells(region_segment_grid(self.totals.read()))
+        return RevenueGrid(self.totals.read()).cells()
 
 
 class FileLog(SalesTotalsJob):
@@ -94,11 +107,9 @@ class FileLog(SalesTotalsJob):
         )
         return first_sightings_of_each(rows, ["sale", "file"], source_file=F.min("source_file"))
 
-    def commit(self, batch: DataFrame, batch_id: int) -> None:
-        with workspace(self.spark, "batch") as work:
-            batch = stored(batch, work)
-            cleaned = finish_sales(sighted(batch, "sale", "source_file"), carry=["source_file"])
-            self.totals.add(concat([self.measured(cleaned), sighted(batch, "file")]), batch_id)
+    def additions(self, batch: DataFrame) -> DataFrame:
+        cleaned = finish_sales(sighted(batch, "sale", "source_file"), carry=["source_file"])
+        return concat([self.measured(cleaned), sighted(batch, "file")])
 
     def result(self) -> DataFrame:
         files = fill_nulls(self.totals.read(), {"added_rows": 0})

@@ -38,6 +38,7 @@ SHEET_REGIONS = ("altavera", "brumalia", "costa_rubrena", "dunaria")
 
 SCHEMAS = {
     "sales_raw": ARCHIVED_SALES,
+    "till_sales": ARCHIVED_SALES,
     "customer_records": CUSTOMERS,
     "order_returns": RETURNS,
     "sales_files": UNPARSED_FILES,
