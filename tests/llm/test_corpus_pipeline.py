@@ -45,7 +45,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
 
 
 @pytest.mark.parametrize(
-    ("name", "rows_left"), [("quality", 10), ("near_duplicates", 13), ("repeated_passages", 11), ("decontamination", 14)]
+    ("name", "rows_left"),
+    [("quality", 10), ("near_duplicates", 13), ("repeated_passages", 11), ("decontamination", 14)],
 )
 def test_filters_keep_the_columns_of_odd_rows(spark, folder, name, rows_left):
     # With these ids no row is labelled, so only the texts without tokens fail the quality stage.

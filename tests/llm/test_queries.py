@@ -69,7 +69,8 @@ def test_repeated_passages(spark, folder, rows):
 def test_benchmark_overlap(spark, folder, rows):
     expected = brute_force.contamination(rows, pairs(folder, "benchmark", "item_id", "text"))
     assert bag(queries.benchmark_overlap(spark, folder)) == Counter(
-        (*counts, len(items), sha256(",".join(items).encode()).hexdigest(), flag) for *counts, _, items, flag in expected
+        (*counts, len(items), sha256(",".join(items).encode()).hexdigest(), flag)
+        for *counts, _, items, flag in expected
     )
 
 

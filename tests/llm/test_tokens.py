@@ -41,7 +41,8 @@ def test_encoding_by_pieces_and_by_tree_equals_the_library(tokenizer_file):
     def check(text, leaf_bytes):
         expected = token_ids(tokenizer_file, text)
         assert tuple(vocabulary.encode(pa.array([text]))[0]) == expected
-        leaves = [Encoded(leaf, np.array(token_ids(tokenizer_file, leaf), TOKEN_ID)) for leaf in halve(text, leaf_bytes)]
+        parts = halve(text, leaf_bytes)
+        leaves = [Encoded(part, np.array(token_ids(tokenizer_file, part), TOKEN_ID)) for part in parts]
         assert tuple(concatenate(vocabulary, leaves).ids) == expected
 
     check()

@@ -22,7 +22,8 @@ def remarks(rule) -> tuple[list, list]:
 
 
 def fit(spark, rows, labels, **options):
-    return fit_toxicity_model(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"), **options)
+    judgements = spark.createDataFrame(labels, "doc_id long, toxic int")
+    return fit_toxicity_model(documents(spark, rows), judgements, **options)
 
 
 def test_the_score_adds_the_dot_product_of_every_pair():

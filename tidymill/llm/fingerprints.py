@@ -130,7 +130,9 @@ def merge_by_group(sketched: DataFrame, keys: Sequence[str], sketch: str = "sket
     return level.drop("branch").toDF(*keys, "sketch")
 
 
-def _with_sketches(rows: DataFrame, texts: dict[str, str], keep: Sequence[str], k: int, shingle_words: int) -> DataFrame:
+def _with_sketches(
+    rows: DataFrame, texts: dict[str, str], keep: Sequence[str], k: int, shingle_words: int
+) -> DataFrame:
     kept = [name for name in keep if name.lower() not in map(str.lower, texts)]
     sketches = [bottom_k_sketch(text, k, shingle_words).alias(name) for name, text in texts.items()]
     return rows.select(*as_columns(kept), *sketches)

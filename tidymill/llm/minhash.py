@@ -44,8 +44,8 @@ class Similarity:
     @property
     def band_rows(self) -> int:
         """The most samples per band with which pairs at the threshold are still all but sure to share a band."""
-        options = range(1, self.samples // self.bands + 1)
-        return max((rows for rows in options if (1 - (self.percent / 100) ** rows) ** self.bands < _BAND_MISS), default=1)
+        options, threshold = range(1, self.samples // self.bands + 1), self.percent / 100
+        return max((rows for rows in options if (1 - threshold**rows) ** self.bands < _BAND_MISS), default=1)
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct 64-bit shingle hashes of each text, and their offsets."""
@@ -75,7 +75,8 @@ class Similarity:
         keys = samples[:, : self.bands * self.band_rows].reshape(-1, self.band_rows).sum(axis=1).view(np.int64)
         places = rows[:-1, None] * bits + ((samples >> 32) * bits >> 32).astype(np.int64)
         sketches = np.packbits(np.bincount(places.ravel(), minlength=len(texts) * bits) & 1)
-        return np.diff(offsets), pa.ListArray.from_arrays(rows * self.bands, keys), binary_array(sketches, rows * bits // 8)
+        bands = pa.ListArray.from_arrays(rows * self.bands, keys)
+        return np.diff(offsets), bands, binary_array(sketches, rows * bits // 8)
 
     def estimate(self, differing_bits: np.ndarray) -> np.ndarray:
         """The Jaccard similarity that the population count of the XOR of two sketches stands for."""

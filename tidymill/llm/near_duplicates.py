@@ -4,8 +4,8 @@
 2. Nodes that share a band are compared by odd sketch. Those that pass are joined into candidate clusters.
 3. The texts of each cluster are fetched once and compared by their full sets. The confirmed links give the classes.
 
-Neither step lists pairs, caps a bucket or gathers a large one; see `tidymill.llm.linking`. No link is false, and one at
-the very threshold is missed about once in 100,000 times or less.
+Neither step lists pairs, caps a bucket or gathers a large one; see `tidymill.llm.linking`. Links are confirmed on all
+64-bit shingle hashes, and one at the very threshold is missed about once in 100,000 times or less.
 """
 
 from __future__ import annotations

@@ -23,7 +23,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.functions.columns import as_column, as_columns
@@ -160,15 +160,16 @@ def _candidate_segments(texts: DataFrame, window: int, shard_bytes: int) -> Data
 
 
 def _cut_segments(texts: DataFrame, window: int) -> DataFrame:
-    with_bytes = F.transform(
-        "segments",
-        lambda segment: segment.withField("bytes", F.substring("text", segment.start + 1, segment.windows + window - 1)),
-    )
-    segments = texts.select("text_no", "copies", with_bytes.alias("cut")).select("*", F.inline("cut"))
+    def with_bytes(segment: Column) -> Column:
+        return segment.withField("bytes", F.substring("text", segment.start + 1, segment.windows + window - 1))
+
+    cut = texts.select("text_no", "copies", F.transform("segments", with_bytes).alias("segments"))
     shard = F.xxhash64("anchor", F.pmod(F.xxhash64("text_no", "start"), F.col("spread")))
     # Only a spread anchor is needed again, to bring its shards together.
     anchor = F.when(F.col("spread") > 1, F.col("anchor")).otherwise(0)
-    return segments.select(shard.alias("shard"), anchor.alias("anchor"), "spread", "text_no", "copies", "start", "bytes")
+    return cut.select("*", F.inline("segments")).select(
+        shard.alias("shard"), anchor.alias("anchor"), "spread", "text_no", "copies", "start", "bytes"
+    )
 
 
 def _repeats(segments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
