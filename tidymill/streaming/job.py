@@ -79,7 +79,7 @@ class StreamJob(ABC):
     def process(
         self, source: DataFrame | Feed, interval: str | None = None, state_partitions: int | None = None
     ) -> None:
-        """`start` on a stream or a feed, and wait until the available input is done or, with an `interval`, for ever."""
+        """`start` on a stream or a feed, and wait until the input is done or, with an `interval`, for ever."""
         with ExitStack() as running:
 
             def stopped_at_exit(query: StreamingQuery) -> StreamingQuery:
