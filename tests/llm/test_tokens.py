@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 import random
+import string
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
@@ -18,6 +19,7 @@ from tests.llm.corpora import bag, documents, odd_rows, prose
 from tidymill.llm import count_tokens, decode_tokens, encode_texts, read_token_files, tokenizer_path, write_token_files
 from tidymill.llm.bpe import Encoded, concatenate, halve
 from tidymill.llm.corpus import BYTE_TOKENIZER
+from tidymill.llm.token_counts import MergeTable
 from tidymill.llm.vocabularies import TOKEN_ID, Vocabulary
 from tidymill.storage import stored
 
@@ -76,6 +78,14 @@ def test_counts_equal_the_library(spark, tokenizer_file):
     assert bag(count_tokens(documents(spark, rows), tokenizer_file)) == expected
 
 
+def test_very_long_words_are_counted_exactly_beside_short_ones(tokenizer_file):
+    chance = random.Random(0)
+    alphabets = [string.ascii_lowercase, "acgt", "a", "the ing inter nation al ly un able s".split()]
+    words = ["".join(chance.choices(alphabet, k=size)) for size in (1, 40, 60_000, 3, 300) for alphabet in alphabets]
+    table = MergeTable(json.loads(Path(tokenizer_file).read_text())["model"])
+    assert table.count(words).tolist() == [len(token_ids(tokenizer_file, word)) for word in words]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, " ")]])
 def test_tables_without_tokens(spark, tokenizer_file, rows):
     expected = [len(token_ids(tokenizer_file, text)) for _, text in rows]

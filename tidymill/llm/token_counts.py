@@ -2,13 +2,18 @@
 
 Thousands of pre-tokens lie end to end in one array of symbols. In each step every one of them merges its own
 lowest-ranked pair; one with no mergeable pair leaves the array, and its surviving symbols are its tokens.
+
+A very long pre-token would need a step for each of thousands of ranks. So what is left of it is cut, now and then,
+between symbols that no later merge can join, and its parts go on as sequences of their own.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +25,7 @@ from tidymill.llm.ragged import offsets_of, row_sums, run_starts
 from tidymill.llm.vocabularies import PieceMemo, Vocabulary
 
 _NO_MERGE = np.iinfo(np.int32).max
+_STEPS_BETWEEN_CUTS = 32
 
 
 class MergeTable:
@@ -52,18 +58,24 @@ class MergeTable:
         symbols = np.where(is_last, self._final[characters], self._inner[characters])
         ranks = self._rank_after(symbols, is_last, np.arange(len(symbols)))
 
-        counts, active = sizes.copy(), np.arange(len(sizes))
-        while len(active):
-            offsets = offsets_of(counts[active])
+        counts, owners, steps = np.zeros_like(sizes), np.arange(len(sizes)), 0
+        while len(owners):
+            steps += 1
+            if steps % _STEPS_BETWEEN_CUTS == 0:
+                is_last[:-1] |= ~self._may_join(symbols[:-1], symbols[1:])
+                ends = np.flatnonzero(is_last)
+                owners, sizes = np.repeat(owners, sizes)[ends], np.diff(ends, prepend=-1)
+            offsets = offsets_of(sizes)
             best = np.minimum.reduceat(ranks, offsets[:-1])
-            wanted = np.repeat(best, counts[active])
+            wanted = np.repeat(best, sizes)
             stays = wanted != _NO_MERGE
             places = _without_overlaps(np.flatnonzero((ranks == wanted) & stays))
             symbols[places] = self._merged[ranks[places]]
             is_last[places] = is_last[places + 1]
             stays[places + 1] = False
-            counts[active] -= np.diff(np.searchsorted(places, offsets))
-            active = active[best != _NO_MERGE]
+            done = best == _NO_MERGE
+            np.add.at(counts, owners[done], sizes[done])
+            owners, sizes = owners[~done], (sizes - np.diff(np.searchsorted(places, offsets)))[~done]
 
             # Only the pairs on either side of a new symbol have changed.
             ranks[places] = -1
@@ -78,6 +90,19 @@ class MergeTable:
         found = np.searchsorted(self._pairs, pairs)
         return np.where((self._pairs[found] == pairs) & ~is_last[places], self._ranks[found], _NO_MERGE)
 
+    def _may_join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        return self._joinable.take(np.searchsorted(self._joinable, pairs), mode="clip") == pairs
+
+    @cached_property
+    def _joinable(self) -> np.ndarray:
+        """The sorted pairs of symbols that meet at the join of some merge, by themselves or inside larger ones."""
+        lefts, rights = (side.tolist() for side in np.divmod(self._pairs[:-1], 2**32))
+        merged = self._merged[self._ranks[:-1]].tolist()
+        endings, beginnings = _edge_symbols(merged, rights), _edge_symbols(merged, lefts)
+        sides = zip(map(endings, lefts), map(beginnings, rights), strict=True)
+        return np.unique([before << 32 | after for left, right in sides for before in left for after in right])
+
 
 def count_tokens(
     docs: DataFrame, tokenizer_file: str, text: str = "text", keep: Sequence[str] = ("doc_id",)
@@ -111,6 +136,19 @@ def count_tokens(
     return map_rows(docs, [utf8(text)], count, "n_bytes long, n_tokens long", keep, chunk_size=4 * MIB)
 
 
+def _edge_symbols(merged: list[int], halves: list[int]) -> Callable[[int], set[int]]:
+    """Given the same half of every merge, a function from a symbol to all that can have stood at that edge of it."""
+    halves_of = defaultdict(list)
+    for symbol, half in zip(merged, halves, strict=True):
+        halves_of[symbol].append(half)
+
+    @cache
+    def at_edge(symbol: int) -> set[int]:
+        return {symbol}.union(*map(at_edge, halves_of[symbol]))
+
+    return at_edge
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of consecutive places, as in `aaaa`, keep the first, the third and so on."""
     numbers = np.arange(len(places))
