@@ -11,6 +11,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose
 from tidymill.llm import Similarity, drop_near_duplicates, near_duplicate_classes
 from tidymill.llm.components import connected_components
+from tidymill.llm.loners import find_loners
 
 
 def families() -> list[tuple[int, str]]:
@@ -38,6 +39,17 @@ def test_classes_equal_those_of_all_pairs(spark, tile_rows):
     assert bag(classes) == brute_force.near_duplicate_classes(rows, size=4)
 
 
+def test_template_pages_are_ruled_out_but_none_that_has_a_link(spark):
+    template = prose(20, 200)
+    texts = [f"{template} {prose(seed, 45)}" for seed in range(100, 130)]
+    numbered = [f"w{number}" for number in range(104)]
+    texts += [edited(texts[0], 1, 1), " ".join(numbered), " ".join(numbered[:84])]
+    rows = [(node // 31, node, node, len(brute_force.shingles(text, 5)), text) for node, text in enumerate(texts)]
+    nodes = spark.createDataFrame(rows, "group long, node long, text_key long, n_shingles long, payload string")
+    loners = find_loners(nodes.select("group", "node"), nodes, nodes.union(nodes), Similarity())
+    assert sorted(loners.collect()) == [(0, node) for node in range(1, 30)]
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(5, text), (5, text), (5, edited(text, 1, 1)), (9, text), (None, text), (None, other), (1, ""), (2, None)]

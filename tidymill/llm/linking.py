@@ -5,7 +5,8 @@ only a spanning forest comes out. A large group is handled in two steps:
 
 1. It is cut into blocks, and its most central member, the *hub*, joins every block. In a group of near copies nearly
    all members reach the hub, so they are connected to each other at linear cost.
-2. The *loose* members, which did not reach the hub, are compared with every block of their group.
+2. The *loose* members, which did not reach the hub, are compared with every block of their group. Where they are many,
+   the *loners* leave first: members that can be shown to have no partner in the group without any comparison.
 
 So the components are exactly those that testing all pairs would give.
 """
@@ -26,9 +27,16 @@ from tidymill.storage import stored
 
 # Given the payloads of some rows, a function that tells which of the `others` among them are linked with one `row`.
 PairTest = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
+# Given the `group` and `node` of all members of some groups, those that need not be compared.
+LonerSearch = Callable[[DataFrame], DataFrame]
 
+# Every block of loose members costs a pass over its group. So few passes are cheaper than a search for loners.
+_FEW_BLOCKS = 4
 
-def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest, tile_weight: int) -> DataFrame:
+
+def spanning_links(
+    members: DataFrame, payloads: DataFrame, test: PairTest, loners: LonerSearch, tile_weight: int
+) -> DataFrame:
     """Distinct links (`node`, `root`) that connect two members of a group exactly if a chain of passing pairs does.
 
     `members` has the longs `group`, `node`, `centrality` and `weight`; `payloads` has one binary `payload` per `node`.
@@ -47,7 +55,13 @@ def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest, tile
 
     links = first.where(F.col("node") != F.col("root")).select("node", "root")
     large = first.where(F.col("blocks") > 1)
-    if not large.where(F.col("root") != F.col("hub")).isEmpty():
+    loose = large.where(F.col("root") != F.col("hub"))
+    loose_blocks = loose.groupBy("group").agg(_blocks(F.col("weight"), tile_weight).alias("loose"))
+    most_loose = loose_blocks.agg(F.max("loose")).first()[0] or 0
+    if most_loose > _FEW_BLOCKS:
+        crowded = large.join(stored(loose_blocks.where(F.col("loose") > _FEW_BLOCKS)), "group").select("group", "node")
+        large = stored(large.join(loners(crowded), ["group", "node"], "anti"))
+    if most_loose:
         second = _connect(_loose_tiles(large, tile_weight), payloads, test)
         links = links.union(second.where(F.col("old_root") != F.col("root")).select("old_root", "root"))
     return stored(links.distinct())

@@ -10,13 +10,16 @@ Neither step lists pairs, caps a bucket or gathers a large one; see `tidymill.ll
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.functions.columns import as_column, as_columns
 from tidymill.llm.batches import MIB, map_rows, text_key, utf8
 from tidymill.llm.components import connected_components
-from tidymill.llm.linking import spanning_links
+from tidymill.llm.linking import LonerSearch, spanning_links
+from tidymill.llm.loners import find_loners
 from tidymill.llm.minhash import Similarity
 from tidymill.storage import stored
 
@@ -70,14 +73,16 @@ def _classify(docs: DataFrame, similarity: Similarity, text: str, doc_id: str, t
     itself = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_key")
     nodes = stored(
         signed.where(F.col("n_shingles") > 0)
-        .groupBy("text_key", "size", "bands", "sketch")
+        .groupBy("text_key", "size", "n_shingles", "bands", "sketch")
         .agg(F.min(itself).alias("first_row"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    clustered = stored(_candidate_clusters(nodes, similarity, tile_rows))
-    texts = rows.select("text_key", F.col("text").alias("payload")).dropDuplicates(["text_key"])
-    payloads = stored(texts.join(clustered, "text_key").select("node", "payload"))
-    links = spanning_links(clustered.drop("text_key"), payloads, similarity.exact_test, tile_rows)
+    texts = rows.select("text_key", F.col("text").alias("payload"))
+    loners = partial(find_loners, nodes=nodes, similarity=similarity)
+    clustered = stored(_candidate_clusters(nodes, similarity, partial(loners, texts=texts), tile_rows))
+    fetched = stored(texts.dropDuplicates(["text_key"]).join(clustered.select("text_key", "node"), "text_key"))
+    members, payloads = clustered.drop("text_key"), fetched.drop("text_key")
+    links = spanning_links(members, payloads, similarity.exact_test, partial(loners, texts=fetched), tile_rows)
 
     rooted = _with_roots(nodes.select("node", "text_key", "first_row"), connected_components(links))
     keepers = rooted.groupBy("root").agg(F.min("first_row").alias("keeper"))
@@ -87,7 +92,7 @@ def _classify(docs: DataFrame, similarity: Similarity, text: str, doc_id: str, t
     )
 
 
-def _candidate_clusters(nodes: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
+def _candidate_clusters(nodes: DataFrame, similarity: Similarity, loners: LonerSearch, tile_rows: int) -> DataFrame:
     """The nodes that the sketches link with another, with their cluster as `group`."""
     banded = nodes.select("node", F.explode("bands").alias("group"))
     buckets = banded.groupBy("group").count().where(F.col("count") > 1)
@@ -98,7 +103,7 @@ def _candidate_clusters(nodes: DataFrame, similarity: Similarity, tile_rows: int
 
     members = shared.join(involved, "node").select("group", "node", "centrality", F.lit(1).alias("weight"))
     sketches = involved.select("node", F.col("sketch").alias("payload"))
-    clusters = connected_components(spanning_links(members, sketches, similarity.sketch_test, tile_rows))
+    clusters = connected_components(spanning_links(members, sketches, similarity.sketch_test, loners, tile_rows))
     clusters = clusters.union(clusters.select("root", "root").distinct())
     weight = F.ceil(F.col("size") / _TEXT_BYTES_PER_ROW)
     return involved.join(clusters, "node").select(
