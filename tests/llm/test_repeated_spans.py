@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose
@@ -46,3 +47,12 @@ def test_characters_can_be_kept_whole(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
+
+
+def test_thousands_of_repeated_rows_are_searched_as_one_text(spark):
+    repeated, times = (None, prose(1, 300)), 20_000
+    others = [(1, f"<{repeated[1][500:900]}>"), (2, prose(2, 60)), (2, prose(2, 60)), (3, prose(2, 60))]
+    many = documents(spark, [repeated]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(times)))).drop("copy")
+    expected = brute_force.repeated_spans([repeated, repeated, *others], 200)
+    result = remove_repeated_spans(many.union(documents(spark, others)))
+    assert bag(result) == {row: times if row[0] is None else count for row, count in expected.items()}

@@ -17,7 +17,7 @@ Hashes only decide where bytes go. Every repeat is established on the bytes them
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -109,19 +109,7 @@ def remove_repeated_spans(
     rows = docs.select(*as_columns(kept), as_column(text).cast("binary")).toDF(*carried, "text")
     rows = rows.withColumn("text_key", text_key("text"))
 
-    # One row stands for all copies of a text. Every join with `rows` is on `text_key` and uses all of its columns, so
-    # Spark shuffles the corpus once and reads that shuffle again for the others.
-    row_hash = F.xxhash64(F.to_json(F.struct("text_key", *carried)))
-    texts = stored(
-        rows.where(F.length("text") >= min_bytes)
-        .groupBy("text_key")
-        .agg(F.count("*").alias("copies"), F.min(row_hash).alias("chosen"))
-        .withColumn("text_no", F.monotonically_increasing_id())
-    )
-
-    def with_text(per_text: DataFrame) -> DataFrame:
-        return rows.join(per_text, "text_key").where(row_hash <= F.col("chosen"))
-
+    texts, with_text = _distinct_texts(rows, carried, min_bytes)
     candidates = _candidate_segments(with_text(texts).select("text_no", "copies", "text"), min_bytes, shard_bytes)
     segments = _cut_segments(with_text(texts.join(candidates, "text_no")), min_bytes)
     found = texts.join(_repeats(segments, min_bytes, shard_bytes), "text_no").select("text_key", "found")
@@ -134,6 +122,36 @@ def remove_repeated_spans(
     return result.toDF(*kept, *_OUTPUTS)
 
 
+def _distinct_texts(
+    rows: DataFrame, carried: Sequence[str], min_bytes: int
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Each text that has a window, with its `text_no` and `copies`, and a function that adds the `text` to such rows.
+
+    One row stands for all copies of a text. Every join with `rows` is on `text_key` alone and uses all of its columns,
+    so Spark shuffles the corpus once and reads that shuffle again for the others. Where all rows of a text are repeated
+    in every column, no condition can single one out; those texts are set aside, once each.
+    """
+    row_hash = F.xxhash64(F.to_json(F.struct("text_key", *carried)))
+    texts = stored(
+        rows.where(F.length("text") >= min_bytes)
+        .groupBy("text_key", row_hash.alias("row_hash"))
+        .count()
+        .groupBy("text_key")
+        .agg(F.sum("count").alias("copies"), F.min(F.when(F.col("count") == 1, F.col("row_hash"))).alias("chosen"))
+        .withColumn("text_no", F.monotonically_increasing_id())
+    )
+
+    def from_chosen(per_text: DataFrame) -> DataFrame:
+        # A plain equality would become part of the join's key.
+        return rows.join(per_text, "text_key").where(row_hash.bitwiseXOR(F.col("chosen")) == 0).drop(*carried)
+
+    unchosen = texts.where(F.col("chosen").isNull()).select("text_key")
+    if unchosen.isEmpty():
+        return texts, from_chosen
+    set_aside = stored(rows.join(stored(unchosen), "text_key").select("text_key", "text").distinct())
+    return texts, lambda per_text: from_chosen(per_text).unionByName(set_aside.join(per_text, "text_key"))
+
+
 def _candidate_segments(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Per text, its `segments` whose anchor occurs more than once, with the number of shards of that anchor."""
 
