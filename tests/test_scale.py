@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tests.plans import AS_IF_HUGE, final_plan
 from tidymill import operators, storage
 from tidymill.plans.sales_cleaning import SALES_ORDER, clean_sales
 from tidymill.plans.sales_enrichment import Lookups, enrich_sales, weighted_sales
@@ -18,22 +19,6 @@ from tidymill.session import overridden
 
 ROWS = 60_000
 
-# Nothing is small enough to broadcast, and a few hundred kilobytes count as a huge partition.
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "24",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-}
-
-
-def final_plan(df: DataFrame) -> str:
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
 
 def largest_share(df: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
