@@ -64,16 +64,21 @@ def fit_toxicity_model(
     paired_terms: int = 512,
     rank: int = 8,
     steps: int = 600,
+    dropout: float = 0.3,
 ) -> FactorizationMachine:
     """Fit a machine with vectors of length `rank` on a sample of at most `max_examples` labelled ids.
 
     Spark hashes the sample's terms and tests them against the labels. The model takes up to `max_terms` terms that are
     significant alone, and those of the `paired_terms` most frequent that are significant in a pair; all others would
     only let it memorise texts. Just these terms of the sample are gathered for `steps` steps of gradient descent.
+    Each step hides the share `dropout` of them: an example tends to have several telling terms, while a new text may
+    have just one that the model knows. The terms of pairs are never hidden, as one of them means something else alone.
 
     Labels are 0 or 1. Null ids and labels are skipped, an id with both labels is toxic, a repeated id gives one
     example, and copies of a text count once. Without examples, every score is 0.5.
     """
+    if not 0 <= dropout < 1:
+        raise ValueError("dropout must be at least 0 and less than 1")
     sample = F.broadcast(sample_labels(labels, doc_id, as_column(label).cast("int"), max_examples))
     labelled = docs.select(as_column(doc_id).alias("doc_id"), _valid(text).alias("text")).join(sample, "doc_id")
     hashed = map_rows(
@@ -96,7 +101,8 @@ def fit_toxicity_model(
 
     paired = frequent[_in_telling_pair(_places(features, np.searchsorted(candidates, frequent)), toxic, len(frequent))]
     terms = np.union1d(telling, paired)
-    return _descend(terms, _places(features, np.searchsorted(candidates, terms)), toxic, rank, steps)
+    hidden = np.where(np.isin(terms, paired), 0, dropout)
+    return _descend(terms, _places(features, np.searchsorted(candidates, terms)), toxic, rank, steps, hidden)
 
 
 def score_toxicity(
@@ -134,8 +140,13 @@ def _from_arrow(lists: pa.ListArray) -> TermSets:
 def _places(sets: TermSets, wanted: np.ndarray) -> TermSets:
     """Replace values by their places in the sorted array `wanted`, and drop those that it lacks."""
     places = np.searchsorted(wanted, sets.values)
-    found = np.flatnonzero((places < len(wanted)) & (np.append(wanted, 0)[places] == sets.values))
-    return TermSets(places[found], np.searchsorted(found, sets.offsets))
+    is_found = (places < len(wanted)) & (np.append(wanted, 0)[places] == sets.values)
+    return _where(TermSets(places, sets.offsets), is_found)
+
+
+def _where(sets: TermSets, stays: np.ndarray) -> TermSets:
+    kept = np.flatnonzero(stays)
+    return TermSets(sets.values[kept], np.searchsorted(kept, sets.offsets))
 
 
 def _rows(sets: TermSets, rows: np.ndarray) -> TermSets:
@@ -183,8 +194,13 @@ def _in_telling_pair(features: TermSets, toxic: np.ndarray, width: int) -> np.nd
     return (sums**2 > 4 * math.log(width + 1) * squares).any(axis=1)
 
 
-def _descend(terms: np.ndarray, features: TermSets, toxic: np.ndarray, rank: int, steps: int) -> FactorizationMachine:
-    """Minimise the log loss with Adam, under a wide Gaussian prior on the weights and a narrower one on the vectors."""
+def _descend(
+    terms: np.ndarray, features: TermSets, toxic: np.ndarray, rank: int, steps: int, hidden: np.ndarray
+) -> FactorizationMachine:
+    """Minimise the log loss with Adam, under a wide Gaussian prior on the weights and a narrower one on the vectors.
+
+    `hidden` is the chance of each term to be left out of an example in a step.
+    """
     random = np.random.default_rng(0)
     prior_odds = (toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)
     parameters = np.log([prior_odds]), np.zeros(len(terms)), random.normal(0, 0.01, (len(terms), rank))
@@ -193,7 +209,9 @@ def _descend(terms: np.ndarray, features: TermSets, toxic: np.ndarray, rank: int
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     for step in range(1, steps + 1 if len(toxic) else 0):
         rows = random.choice(len(toxic), min(_BATCH_ROWS, len(toxic)), replace=False)
-        gradients = _gradients(model, _rows(features, rows), toxic[rows])
+        batch = _rows(features, rows)
+        shown = _where(batch, random.random(len(batch.values)) >= hidden[batch.values])
+        gradients = _gradients(model, shown, toxic[rows])
         rate = 0.1 * (1 - (step - 1) / steps)
         for parameter, gradient, precision, (mean, square) in zip(
             parameters, gradients, precisions, moments, strict=True
