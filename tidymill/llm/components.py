@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.llm.batches import map_batches
+from tidymill.operators.combine import merge
 from tidymill.storage import stored
 
 
@@ -24,10 +25,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     tasks = links.count() // links_per_task + 1
     forest = stored(_contract(links.repartition(tasks), links_per_task))
     while not _is_stars(forest):
-        upper = forest.groupBy(F.col("node").alias("parent")).agg(F.min("root").alias("top"))
-        jumped = forest.toDF("node", "parent").join(upper, "parent", "left")
-        links = jumped.select("node", F.coalesce("top", "parent").alias("root"))
-        forest = stored(_contract(links.repartition(tasks, "node"), links_per_task))
+        forest = stored(_contract(_jump(forest).repartition(tasks, "node"), links_per_task))
     return forest
 
 
@@ -62,6 +60,13 @@ def _contract(links: DataFrame, links_per_task: int) -> DataFrame:
     return map_batches(links.select("node", "root").sortWithinPartitions("node"), contract, "node long, root long")
 
 
+def _jump(forest: DataFrame) -> DataFrame:
+    """Each link with its root replaced by that root's own smallest root, if it has one."""
+    upper = forest.groupBy(F.col("node").alias("parent")).agg(F.min("root").alias("top"))
+    jumped = merge(forest.toDF("node", "parent"), upper, ["parent"], "left")
+    return jumped.select("node", F.coalesce("top", "parent").alias("root"))
+
+
 def _is_stars(forest: DataFrame) -> bool:
     """Whether no node has two roots, and no root has a root of its own."""
     as_node = forest.select("node", F.lit(1).alias("roots"), F.lit(0).alias("is_root"))

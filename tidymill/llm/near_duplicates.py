@@ -21,6 +21,7 @@ from tidymill.llm.components import connected_components
 from tidymill.llm.linking import LonerSearch, spanning_links
 from tidymill.llm.loners import find_loners
 from tidymill.llm.minhash import Similarity
+from tidymill.operators.combine import merge
 from tidymill.storage import stored
 
 _TEXT_BYTES_PER_ROW = 8192
@@ -85,18 +86,14 @@ def _classify(docs: DataFrame, similarity: Similarity, text: str, doc_id: str, t
     links = spanning_links(members, payloads, similarity.exact_test, partial(loners, texts=fetched), tile_rows)
 
     rooted = _with_roots(nodes.select("node", "text_key", "first_row"), connected_components(links))
-    keepers = rooted.groupBy("root").agg(F.min("first_row").alias("keeper"))
-    per_text = rooted.join(keepers, "root").select("text_key", "keeper")
-    return signed.join(per_text, "text_key", "left").select(
+    return signed.join(_keepers(rooted), "text_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("keeper", itself).alias("keeper")
     )
 
 
 def _candidate_clusters(nodes: DataFrame, similarity: Similarity, loners: LonerSearch, tile_rows: int) -> DataFrame:
     """The nodes that the sketches link with another, with their cluster as `group`."""
-    banded = nodes.select("node", F.explode("bands").alias("group"))
-    buckets = banded.groupBy("group").count().where(F.col("count") > 1)
-    shared = stored(banded.join(buckets, "group"))
+    shared = stored(_shared_buckets(nodes))
     # The text from which others were derived is in the fullest buckets, and makes the best hub.
     centrality = shared.groupBy("node").agg(F.sum("count").alias("centrality"))
     involved = stored(nodes.select("node", "text_key", "size", "sketch").join(centrality, "node"))
@@ -111,6 +108,18 @@ def _candidate_clusters(nodes: DataFrame, similarity: Similarity, loners: LonerS
     )
 
 
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each `node` in each `group` of nodes with an equal band, and the `count` of that group."""
+    banded = nodes.select("node", F.explode("bands").alias("group"))
+    return merge(banded, banded.groupBy("group").count().where(F.col("count") > 1), ["group"])
+
+
+def _keepers(rooted: DataFrame) -> DataFrame:
+    """Per `text_key`, the first row of its class as `keeper`."""
+    first_rows = rooted.groupBy("root").agg(F.min("first_row").alias("keeper"))
+    return merge(rooted, first_rows, ["root"]).select("text_key", "keeper")
+
+
 def _with_roots(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
 

@@ -42,6 +42,7 @@ from tidymill.llm.batches import (
 from tidymill.llm.ragged import binary_array, flat_bytes, merge_spans, ranges, row_numbers, run_starts, span_lists
 from tidymill.llm.suffix_arrays import common_prefixes, suffix_array
 from tidymill.llm.words import GOLDEN, fixed_random, mix, octets
+from tidymill.operators.combine import merge
 from tidymill.storage import stored
 
 _BLOCK_WINDOWS = 2**14
@@ -174,7 +175,7 @@ def _candidate_segments(texts: DataFrame, window: int, shard_bytes: int) -> Data
         .select("anchor", F.ceil(F.col("size") / shard_bytes).alias("spread"))
     )
     segment = F.struct("anchor", "spread", start.alias("start"), windows.alias("windows"))
-    return segments.join(recurring, "anchor").groupBy("text_no").agg(F.collect_list(segment).alias("segments"))
+    return merge(segments, recurring, ["anchor"]).groupBy("text_no").agg(F.collect_list(segment).alias("segments"))
 
 
 def _cut_segments(texts: DataFrame, window: int) -> DataFrame:

@@ -88,10 +88,11 @@ def write_token_files(
         yield [part], [name], [token_type], [n_docs], [n_tokens]
 
     rows = docs.select(as_column(doc_id).cast("long").alias("doc_id"), utf8(text).alias("text"))
-    text_bytes = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    part_count = max(text_bytes // part_bytes + 1, spark.sparkContext.defaultParallelism)
+    total_bytes = rows.agg(F.sum(F.length("text") + _OFFSET.itemsize)).first()[0] or 0
+    part_count = max(total_bytes // part_bytes + 1, spark.sparkContext.defaultParallelism)
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    in_order = rows.repartitionByRange(part_count, *order).sortWithinPartitions(*order)
+    # Repeated rows may come in any order, so the partition that they come from can spread them over several parts.
+    in_order = rows.repartitionByRange(part_count, *order, F.spark_partition_id()).sortWithinPartitions(*order)
     parts = stored(map_batches(in_order, write_part, "part int, name string, dtype string, n_docs long, n_tokens long"))
     totals = with_running_totals(parts, ["part"], {"doc_base": "n_docs", "token_base": "n_tokens"})
     bases = {"doc_base": F.col("doc_base") - F.col("n_docs"), "token_base": F.col("token_base") - F.col("n_tokens")}
