@@ -40,9 +40,9 @@ def near_duplicate_classes(
     stay repeated, and rows that share an id may be in different classes. A null id counts as larger than all others.
     A task compares about `tile_rows` texts at a time, and fewer if they are long.
     """
-    classes = _classify(docs, similarity, text, doc_id, tile_rows)
-    component = F.col("keeper.doc_id")
-    return classes.select(
+    signed, rooted = _classify(docs, similarity, text, doc_id, tile_rows)
+    component = F.coalesce("keeper", _own_row())["doc_id"]
+    return signed.join(_keepers(rooted), "text_key", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
@@ -58,24 +58,27 @@ def drop_near_duplicates(
 
     Rows with the same id and text count as one, also if the text has no words.
     """
-    classes = _classify(docs, similarity, text, doc_id, tile_rows)
-    keepers = classes.select(_row_key(F.col("keeper.doc_id"), F.col("keeper.text_key"))).distinct()
+    signed, rooted = _classify(docs, similarity, text, doc_id, tile_rows)
+    wordless = signed.where(F.col("n_shingles") == 0).select("doc_id", "text_key")
+    firsts = _first_rows(rooted).select("keeper.doc_id", "keeper.text_key").union(wordless)
+    keepers = firsts.select(_row_key(F.col("doc_id"), F.col("text_key"))).distinct()
     rows = docs.select(_row_key(as_column(doc_id), text_key(text)), F.struct(*as_columns(docs.columns)).alias("row"))
     return rows.dropDuplicates(["row_key"]).join(keepers, "row_key").select("row.*")
 
 
-def _classify(docs: DataFrame, similarity: Similarity, text: str, doc_id: str, tile_rows: int) -> DataFrame:
-    """Per row: `doc_id`, `n_shingles`, and the id and text key of its class's `keeper`."""
+def _classify(
+    docs: DataFrame, similarity: Similarity, text: str, doc_id: str, tile_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The signed rows, and for each distinct text with words its `first_row` and the `root` of its class."""
     rows = docs.select(as_column(doc_id).alias("doc_id"), text_key(text).alias("text_key"), utf8(text).alias("text"))
     signatures = "n_shingles long, bands array<long>, sketch binary"
     sized = rows.withColumn("size", F.length("text"))
     signed = stored(map_rows(sized, ["text"], similarity.sign, signatures, ["doc_id", "text_key", "size"], MIB // 2))
 
-    itself = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_key")
     nodes = stored(
         signed.where(F.col("n_shingles") > 0)
         .groupBy("text_key", "size", "n_shingles", "bands", "sketch")
-        .agg(F.min(itself).alias("first_row"))
+        .agg(F.min(_own_row()).alias("first_row"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     texts = rows.select("text_key", F.col("text").alias("payload"))
@@ -85,10 +88,7 @@ def _classify(docs: DataFrame, similarity: Similarity, text: str, doc_id: str, t
     members, payloads = clustered.drop("text_key"), fetched.drop("text_key")
     links = spanning_links(members, payloads, similarity.exact_test, partial(loners, texts=fetched), tile_rows)
 
-    rooted = _with_roots(nodes.select("node", "text_key", "first_row"), connected_components(links))
-    return signed.join(_keepers(rooted), "text_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("keeper", itself).alias("keeper")
-    )
+    return signed, _with_roots(nodes.select("node", "text_key", "first_row"), connected_components(links))
 
 
 def _candidate_clusters(nodes: DataFrame, similarity: Similarity, loners: LonerSearch, tile_rows: int) -> DataFrame:
@@ -114,10 +114,18 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return merge(banded, banded.groupBy("group").count().where(F.col("count") > 1), ["group"])
 
 
+def _own_row() -> Column:
+    """A row's identity, which sorts by id with nulls last."""
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_key")
+
+
+def _first_rows(rooted: DataFrame) -> DataFrame:
+    return rooted.groupBy("root").agg(F.min("first_row").alias("keeper"))
+
+
 def _keepers(rooted: DataFrame) -> DataFrame:
     """Per `text_key`, the first row of its class as `keeper`."""
-    first_rows = rooted.groupBy("root").agg(F.min("first_row").alias("keeper"))
-    return merge(rooted, first_rows, ["root"]).select("text_key", "keeper")
+    return merge(rooted, _first_rows(rooted), ["root"]).select("text_key", "keeper")
 
 
 def _with_roots(nodes: DataFrame, components: DataFrame) -> DataFrame:
