@@ -55,28 +55,34 @@ def spanning_links(
 
     links = first.where(F.col("node") != F.col("root")).select("node", "root")
     large = first.where(F.col("blocks") > 1)
-    loose = large.where(F.col("root") != F.col("hub"))
-    loose_blocks = loose.groupBy("group").agg(_blocks(F.col("weight"), tile_weight).alias("loose"))
-    most_loose = loose_blocks.agg(F.max("loose")).first()[0] or 0
+    sizes = _loose_groups(large, tile_weight)
+    most_loose = sizes.agg(F.max("loose")).first()[0] or 0
     if most_loose > _FEW_BLOCKS:
-        crowded = large.join(stored(loose_blocks.where(F.col("loose") > _FEW_BLOCKS)), "group").select("group", "node")
+        crowded = large.join(sizes.where(F.col("loose") > _FEW_BLOCKS), "group").select("group", "node")
         large = stored(large.join(loners(crowded), ["group", "node"], "anti"))
+        sizes = _loose_groups(large, tile_weight)
     if most_loose:
-        second = _connect(_loose_tiles(large, tile_weight), payloads, test)
+        second = _connect(_loose_tiles(large, sizes), payloads, test)
         links = links.union(second.where(F.col("old_root") != F.col("root")).select("old_root", "root"))
     return stored(links.distinct())
 
 
-def _loose_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """Number a group's blocks of loose members first, and make a tile for each of them with every later block."""
+def _loose_groups(members: DataFrame, tile_weight: int) -> DataFrame:
+    """Each `group` that has loose members, with the number of blocks of its `loose` and of its `settled` members."""
     is_loose, weight = F.col("root") != F.col("hub"), F.col("weight")
     sizes = members.groupBy("group").agg(
         _blocks(F.when(is_loose, weight), tile_weight).alias("loose"),
         _blocks(F.when(~is_loose, weight), tile_weight).alias("settled"),
     )
+    return stored(sizes.where(F.col("loose") > 0))
+
+
+def _loose_tiles(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Number a group's blocks of loose members first, and make a tile for each of them with every later block."""
+    is_loose = F.col("root") != F.col("hub")
     block, loose, settled = F.col("block"), F.col("loose"), F.col("settled")
     return (
-        members.join(stored(sizes.where(loose > 0)), "group")
+        members.join(sizes, "group")
         .withColumn("block", F.when(is_loose, _deal(loose)).otherwise(loose + _deal(settled)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_loose, loose + settled).otherwise(loose) - 1)))
         .withColumns({"row": F.least(block, "other"), "column": F.greatest(block, "other")})
