@@ -24,7 +24,8 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     """
     tasks = links.count() // links_per_task + 1
     forest = stored(_contract(links.repartition(tasks), links_per_task))
-    while not _is_stars(forest):
+    # A task that has seen all links leaves nothing but stars.
+    while tasks > 1 and not _is_stars(forest):
         forest = stored(_contract(_jump(forest).repartition(tasks, "node"), links_per_task))
     return forest
 
