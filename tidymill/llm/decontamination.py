@@ -110,9 +110,12 @@ def _blocks(benchmark: DataFrame, item_id: str, text: str, block_bytes: int) ->
     """At least one table of items, each with a flag for the last."""
     items = benchmark.select(as_column(item_id).cast("string").alias("item_id"), utf8(text).alias("text"))
     sized = items.withColumn("size", F.length("text") + F.octet_length(F.concat_ws("", "item_id")) + 1)
+    if (sized.agg(F.sum("size")).first()[0] or 0) <= block_bytes:
+        yield items.toArrow(), True
+        return
     running = with_running_totals(sized, [F.xxhash64("item_id", "text")], {"end": "size"})
     numbered = running.withColumn("block", F.floor((F.col("end") - F.col("size")) / block_bytes))
-    numbers = [number for (number,) in numbered.select("block").distinct().collect()] or [0]
+    numbers = [number for (number,) in numbered.select("block").distinct().collect()]
     for number in numbers:
         yield numbered.where(F.col("block") == number).select("item_id", "text").toArrow(), number == numbers[-1]
 
