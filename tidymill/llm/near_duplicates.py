@@ -21,7 +21,7 @@ from tidymill.llm.components import connected_components
 from tidymill.llm.linking import LonerSearch, spanning_links
 from tidymill.llm.loners import find_loners
 from tidymill.llm.minhash import Similarity
-from tidymill.operators.combine import merge
+from tidymill.operators.combine import merge, never_broadcast
 from tidymill.storage import stored
 
 _TEXT_BYTES_PER_ROW = 8192
@@ -63,7 +63,7 @@ def drop_near_duplicates(
     firsts = _first_rows(rooted).select("keeper.doc_id", "keeper.text_key").union(wordless)
     keepers = firsts.select(_row_key(F.col("doc_id"), F.col("text_key"))).distinct()
     rows = docs.select(_row_key(as_column(doc_id), text_key(text)), F.struct(*as_columns(docs.columns)).alias("row"))
-    return rows.dropDuplicates(["row_key"]).join(keepers, "row_key").select("row.*")
+    return never_broadcast(rows.dropDuplicates(["row_key"])).join(keepers, "row_key").select("row.*")
 
 
 def _classify(
@@ -111,7 +111,7 @@ def _candidate_clusters(nodes: DataFrame, similarity: Similarity, loners: LonerS
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each `node` in each `group` of nodes with an equal band, and the `count` of that group."""
     banded = nodes.select("node", F.explode("bands").alias("group"))
-    return merge(banded, banded.groupBy("group").count().where(F.col("count") > 1), ["group"])
+    return merge(never_broadcast(banded), banded.groupBy("group").count().where(F.col("count") > 1), ["group"])
 
 
 def _own_row() -> Column:
