@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.plans import final_plan
-from tidymill.llm import near_duplicates
+from tidymill.llm import Similarity, linking, near_duplicates
 from tidymill.storage import stored
 
 
@@ -18,3 +18,12 @@ def test_whole_documents_are_not_broadcast(spark):
     docs = stored(spark.range(4).selectExpr("id AS doc_id", "repeat('again ', 1000) AS text"))
     plan = final_plan(near_duplicates.drop_near_duplicates(docs))
     assert "SortMergeJoin [row_key" in plan and "BroadcastHashJoin [row_key" not in plan
+
+
+def test_the_texts_to_compare_are_not_broadcast(spark):
+    payloads = stored(spark.range(4).selectExpr("id AS node", "binary(repeat('again ', 1000)) AS payload"))
+    one_tile = dict.fromkeys(["group", "hub", "weight", "blocks", "block", "row", "column"], F.lit(0).cast("long"))
+    tiles = spark.range(4).selectExpr("id AS node", "id AS root").withColumns(one_tile)
+    connected = linking._connect(tiles, payloads, Similarity().exact_test)
+    assert "Broadcast" not in final_plan(connected)
+    assert [row["root"] for row in connected.collect()] == [0] * 4

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidymill.llm.batches import MIB, map_groups, numpy_columns
 from tidymill.llm.ragged import run_starts
+from tidymill.operators.combine import never_broadcast
 from tidymill.storage import stored
 
 # Given the payloads of some rows, a function that tells which of the `others` among them are linked with one `row`.
@@ -109,7 +110,7 @@ def _connect(tiles: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame
     )
     outputs = ", ".join(f"`{name}` long" for name in [*passed_on, "old_root", "root"])
     order = ["block", F.col("node") != F.col("hub"), "node"]
-    return map_groups(placed.join(payloads, "node"), "tile", order, connect, outputs, MIB // 4)
+    return map_groups(placed.join(never_broadcast(payloads), "node"), "tile", order, connect, outputs, MIB // 4)
 
 
 def _unite(
