@@ -5,12 +5,22 @@ from __future__ import annotations
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from tests.compare import assert_rows
 from tidymill import RunSummary, jobs, streaming
+from tidymill.plans.sales_batch import publish_sales
 from tidymill.plans.sales_outputs import Output
+from tidymill.queries import sales
 from tidymill.sources.literals import schema_of
 from tidymill.storage import shared_folder
-from tidymill.tables import TEXT
+from tidymill.tables import TEXT, load_table
+
+AMOUNTS = {"gross_revenue", "net_revenue", "returned_value", "realized_revenue", "average_ticket"}
+
+
+def stored_columns(folder: Path) -> set[str]:
+    return {name for path in folder.rglob("*.parquet") for name in pq.read_schema(path).names}
 
 
 def test_the_runs_to_reconcile_take_turns(spark, monkeypatch):
@@ -38,3 +48,9 @@ def test_a_feed_keeps_no_copy_of_the_lines_of_split_files(spark, tmp_path):
     before = set(shared.rglob("*.parquet"))
     assert_rows(streaming.CsvAppender(spark, str(tmp_path / "out"), Output("rows", schema)).run(feed), [("1",), ("2",)])
     assert set(shared.rglob("*.parquet")) <= before
+
+
+def test_a_batch_run_stores_no_amounts_between_its_steps(spark, data_dirs, tmp_path):
+    raw, lookups = load_table(spark, data_dirs["tiny"], "sales_raw"), sales.load_lookups(spark, data_dirs["tiny"])
+    publish_sales(raw, lookups, str(tmp_path / "out"), str(tmp_path / "work"))
+    assert stored_columns(tmp_path / "work") & {"unit_price", *AMOUNTS} == {"unit_price"}
