@@ -14,6 +14,7 @@ from tidymill import storage
 from tidymill.plans.sales_outputs import Output, start_empty, stream_run_folder
 from tidymill.session import PROMPT_CLEANUP, left_open, overridden
 from tidymill.streaming.feeds import Feed, Landing
+from tidymill.streaming.sources import small_file_settings
 
 # State grows with the number of distinct keys, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -24,7 +25,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class StreamJob(ABC):
@@ -114,12 +114,12 @@ class StreamJob(ABC):
 def _start(
     session: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None, chosen: Mapping[str, str]
 ) -> StreamingQuery:
-    """Every batch pays for each listing task and state partition, so on one machine there is one of them per core.
+    """Every batch pays for each state partition, so on one machine there is one of them per core.
 
     A cluster may grow after the start, so there the number of state partitions is not taken from its cores.
     """
     cores = str(session.sparkContext.defaultParallelism)
-    defaults = {**_STATE_SETTINGS, **PROMPT_CLEANUP, _LISTING_TASKS: cores}
+    defaults = {**_STATE_SETTINGS, **PROMPT_CLEANUP, **small_file_settings(session)}
     if session.sparkContext.master.startswith("local"):
         defaults[_STATE_PARTITIONS] = cores
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
