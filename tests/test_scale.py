@@ -101,3 +101,10 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dirs):
     assert "GreaterThan(vendas,0)" in final_plan(rows.filter_mask(spark, data_dirs["tiny"]))
     assert "In(categoria" in final_plan(rows.lookup_label(spark, data_dirs["tiny"]))
     assert "unit_price" not in final_plan(values.strip_text(spark, data_dirs["tiny"]))
+
+
+def test_rows_of_a_few_groups_are_numbered_without_a_second_shuffle(spark):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        numbered = operators.with_group_index(spark.range(ROWS).selectExpr("*", "id % 3 AS key"), ["key"], ["id"], "n")
+        assert "hashpartitioning" not in final_plan(numbered)
+        assert numbered.where("n != id div 3").isEmpty()
