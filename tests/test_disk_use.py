@@ -6,6 +6,7 @@ import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tidymill import RunSummary, jobs, streaming
@@ -54,3 +55,12 @@ def test_a_batch_run_stores_no_amounts_between_its_steps(spark, data_dirs, tmp_p
     raw, lookups = load_table(spark, data_dirs["tiny"], "sales_raw"), sales.load_lookups(spark, data_dirs["tiny"])
     publish_sales(raw, lookups, str(tmp_path / "out"), str(tmp_path / "work"))
     assert stored_columns(tmp_path / "work") & {"unit_price", *AMOUNTS} == {"unit_price"}
+
+
+def test_a_streaming_run_stores_no_amounts_between_its_steps(spark, data_dirs, tmp_path):
+    job = streaming.SalesStream(spark, str(tmp_path / "out"), sales.load_lookups(spark, data_dirs["tiny"]))
+    cleaned = sales.load_cleaned(spark, data_dirs["tiny"])
+    no_reject = F.lit(None).cast("struct<file_name: string, rejected: string>").alias("reject")
+    batch = cleaned.select(F.struct("category", "region", "order_id").alias("order"), no_reject)
+    job.append(cleaned, batch, 0, str(tmp_path / "work"))
+    assert stored_columns(tmp_path / "work") & {"unit_price", *AMOUNTS} == {"unit_price"}
