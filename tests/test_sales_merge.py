@@ -85,3 +85,12 @@ def test_late_returns_restate_the_stored_sales_once(spark, lookups, data_dir, tm
     assert_matches_sql(store.read(), sales.ENRICH_SALES_SQL, data_dir)
     assert_matches_sql(BY_CATEGORY.read(spark, str(tmp_path)), sales.SALES_BY_CATEGORY_SQL, data_dir)
     assert_matches_sql(MONTHLY.read(spark, str(tmp_path)), sales.MONTHLY_REVENUE_SQL, data_dir)
+
+
+def test_a_delivery_stores_only_its_own_orders_and_may_correct_an_earlier_one(spark, lookups, data_dir, tmp_path):
+    store = RestatedSales(spark, str(tmp_path))
+    store.load(sales.load_cleaned(spark, data_dir), lookups.customers)
+    returned_rows = store.read().join(lookups.returns, "order_id", "semi").count()
+    for delivery in (lookups.returns.withColumn("return_reason", F.lit("Mistaken")), lookups.returns):
+        assert store.versions.read(store.apply(delivery)).count() == returned_rows
+    assert_matches_sql(store.read(), sales.ENRICH_SALES_SQL, data_dir)

@@ -6,18 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from tidymill.functions import total
+from tidymill.functions import month_key, total
 from tidymill.operators import aggregate
 from tidymill.plans.sales_batch import publish_reports
-from tidymill.plans.sales_enrichment import ENRICHED_SALES, NO_RETURN, Lookups, enrich_sales, with_realized_revenue
+from tidymill.plans.sales_enrichment import (
+    ENRICHED_SALES,
+    NO_RETURN,
+    Lookups,
+    with_amounts,
+    with_details,
+    with_realized_revenue,
+)
 from tidymill.sources.literals import empty_table, schema_of
 from tidymill.sources.versions import VERSION, Versions
-from tidymill.storage import child
+from tidymill.storage import child, stored, workspace
 from tidymill.tables import RETURNS
 
 
 class RestatedSales:
-    """Enriched sales by month. Each version holds whole months, and a month is read from the last version that has it.
+    """Enriched sales by month. The first version holds all; each later one only the orders that it restates.
 
     A version counts once it is fully written, so a delivery that was stopped is simply applied again.
     """
@@ -32,23 +39,23 @@ class RestatedSales:
         """Store sales of which no return is known yet."""
         if self.versions.latest() is not None:
             raise FileExistsError(f"{self.versions.folder} already holds sales")
-        enriched = enrich_sales(cleaned, Lookups(customers, empty_table(self.spark, RETURNS)))
-        self.versions.write(enriched.withColumn("restated", F.lit(False)), 0)
+        detailed = with_details(cleaned, Lookups(customers, empty_table(self.spark, RETURNS)))
+        rows = detailed.withColumns({"order_month": month_key("order_date"), "restated": F.lit(False)})
+        self.versions.write(rows, 0, with_amounts)
 
     def apply(self, returns: DataFrame) -> int | None:
-        """Rewrite the months that a delivery with one row per order changes. Returns the new version, if any."""
+        """Store anew the orders that a delivery with one row per order changes. Returns the new version, if any."""
         late = returns.select("order_id", F.struct(*NO_RETURN).alias("late"))
         is_news = ~F.col("restated") | (F.col("late") != F.struct(*NO_RETURN))
-        current = self._current()
-        changed = current.join(late, "order_id").where(is_news).select("order_month").distinct()
-        months = [month for (month,) in changed.collect()]
-        if not months:
-            return None
-        updates = {name: F.coalesce(F.col("late")[name], name) for name in NO_RETURN}
-        updates["restated"] = F.col("restated") | F.col("late").isNotNull()
-        rows = current.where(F.col("order_month").isin(months)).join(late, "order_id", "left").withColumns(updates)
-        version = self.versions.upcoming()
-        self.versions.write(with_realized_revenue(rows), version)
+        updates = {name: F.coalesce(F.col("late")[name], name) for name in NO_RETURN} | {"restated": F.lit(True)}
+        with workspace(self.spark, "returns") as work:
+            # Stored first, or Spark would shuffle all sales to find the replaced ones.
+            returned = stored(self.versions.read_all().join(late, "order_id").where(is_news), work)
+            changed = stored(self._without_replaced(returned).withColumns(updates).drop("late"), work)
+            if changed.isEmpty():
+                return None
+            version = self.versions.upcoming()
+            self.versions.write(changed, version, with_realized_revenue)
         return version
 
     def read(self) -> DataFrame:
@@ -68,7 +75,19 @@ class RestatedSales:
         return now.join(before, keys).select(*keys, "row_count", "restated_rows", "revenue_before", "revenue_after")
 
     def _current(self) -> DataFrame:
-        """The calendar bounds the months, so they can be named in a filter that skips the replaced folders."""
-        rows = self.versions.read_all()
-        latest = [f"{month}/{version}" for month, version in rows.groupBy("order_month").max(VERSION).collect()]
-        return rows.where(F.concat_ws("/", "order_month", VERSION).isin(latest)).drop(VERSION)
+        return self._without_replaced(self.versions.read_all())
+
+    def _without_replaced(self, rows: DataFrame) -> DataFrame:
+        """Leave out those stored `rows` whose order and month a later version has too."""
+        restatements = (
+            self.versions.read_all()
+            .where(F.col(VERSION) > 0)
+            .groupBy(F.col("order_id").alias("restated_order"), F.col(VERSION).alias("restated_in"))
+            .agg(F.collect_set("order_month").alias("restated_months"))
+        )
+        replaced = [
+            F.col("order_id") == F.col("restated_order"),
+            F.col(VERSION) < F.col("restated_in"),
+            F.array_contains("restated_months", F.col("order_month")),
+        ]
+        return rows.join(restatements, replaced, "anti").drop(VERSION)

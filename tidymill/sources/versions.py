@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +30,17 @@ class Versions:
         self.schema = schema
         self.partition_by = partition_by
 
-    def write(self, df: DataFrame, version: int) -> DataFrame:
-        """Store `df` as `version`, in place of any earlier attempt at it, and return the stored rows."""
-        rows = df.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+    def write(self, df: DataFrame, version: int, complete: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Store `df` as `version`, in place of any earlier attempt at it, and return the stored rows.
+
+        `complete` may derive further columns once the rows are in their partitions, which spares those the shuffle.
+        """
         if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        replacing(rows, self.path(version)).partitionBy(*self.partition_by).save(format="parquet")
+            df = df.hint("rebalance", *self.partition_by)
+        if complete:
+            df = complete(df)
+        rows = df.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        replacing(rows, self.path(version)).partitionBy(*self.partition_by).save(format="parquet", compression="zstd")
         return self.read(version)
 
     def latest(self, before: int | None = None) -> int | None:
