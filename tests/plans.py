@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 # Nothing is small enough to broadcast, and a few hundred kilobytes count as a huge partition.
@@ -19,3 +21,9 @@ AS_IF_HUGE = {
 def final_plan(df: DataFrame) -> str:
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_columns(df: DataFrame) -> set[str]:
+    """The names of the columns that pass through any shuffle of the plan."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan))))

@@ -9,10 +9,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tests.plans import shuffled_columns
 from tidymill import RunSummary, jobs, streaming
 from tidymill.plans.sales_batch import publish_sales
+from tidymill.plans.sales_merge import EnrichedStore
 from tidymill.plans.sales_outputs import Output
 from tidymill.queries import sales
+from tidymill.sources import exports, versions
 from tidymill.sources.literals import schema_of
 from tidymill.storage import shared_folder
 from tidymill.tables import TEXT, load_table
@@ -64,3 +67,16 @@ def test_a_streaming_run_stores_no_amounts_between_its_steps(spark, data_dirs, t
     batch = cleaned.select(F.struct("category", "region", "order_id").alias("order"), no_reject)
     job.append(cleaned, batch, 0, str(tmp_path / "work"))
     assert stored_columns(tmp_path / "work") & {"unit_price", *AMOUNTS} == {"unit_price"}
+
+
+def test_a_merge_shuffles_neither_amounts_nor_a_copy_of_each_sale(spark, data_dirs, tmp_path, monkeypatch):
+    shuffled = set()
+
+    def replacing(rows, path):
+        shuffled.update(shuffled_columns(rows))
+        return exports.replacing(rows, path)
+
+    monkeypatch.setattr(versions, "replacing", replacing)
+    raw, lookups = load_table(spark, data_dirs["tiny"], "sales_raw"), sales.load_lookups(spark, data_dirs["tiny"])
+    EnrichedStore(spark, str(tmp_path)).merge(raw, lookups)
+    assert shuffled & {"unit_price", "sale_key", *AMOUNTS} == {"unit_price"}

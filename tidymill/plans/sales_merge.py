@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tidymill.functions import month_key, total
 from tidymill.operators import aggregate, without_known
 from tidymill.plans.sales_cleaning import SALE_KEY, finish_sales, order_in_group, valid_sales
-from tidymill.plans.sales_enrichment import ENRICHED_SALES, Lookups, enrich_sales, weighted_sales
+from tidymill.plans.sales_enrichment import ENRICHED_SALES, Lookups, weighted_sales, with_amounts, with_details
 from tidymill.plans.sales_totals import ReportTotals
 from tidymill.session import run_together
 from tidymill.sources.literals import schema_of
@@ -78,8 +78,8 @@ class EnrichedStore:
         sales = _unseen_sales(delivery, self.versions.read_all(before=version).select("sale_key.*", "order_month"))
         if sales.isEmpty():
             return None
-        cleaned = finish_sales(sales, carry=[F.struct(*SALE_KEY).alias("sale_key")])
-        self.versions.write(enrich_sales(cleaned, lookups), version)
+        detailed = with_details(sales, lookups).withColumn("order_month", month_key("order_date"))
+        self.versions.write(detailed, version, _enriched_with_key)
         return version
 
     def read(self) -> DataFrame:
@@ -112,6 +112,12 @@ def split_at_files(raw: DataFrame, first_files: list[str]) -> list[DataFrame]:
     return [*parts, raw]
 
 
+def _enriched_with_key(detailed: DataFrame) -> DataFrame:
+    """Sales are repaired last, so that their fields are shuffled once and not again as their `sale_key`."""
+    details = [name for name in detailed.columns if name not in SALE_KEY]
+    return with_amounts(finish_sales(detailed, carry=[*details, F.struct(*SALE_KEY).alias("sale_key")]))
+
+
 def _unseen_sales(delivery: DataFrame, known: DataFrame) -> DataFrame:
     """A repeat has the date of its original, so only the months of the delivery are read. The calendar bounds them."""
     sales = checkpointed(valid_sales(delivery).distinct().withColumn("order_month", month_key("order_date")))
