@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.plans import AS_IF_HUGE, final_plan
+from tests.plans import AS_IF_HUGE, final_plan, shuffled_columns
 from tidymill import operators, storage
 from tidymill.plans.sales_cleaning import SALES_ORDER, clean_sales
 from tidymill.plans.sales_enrichment import Lookups, enrich_sales, weighted_sales
@@ -108,3 +108,9 @@ def test_rows_of_a_few_groups_are_numbered_without_a_second_shuffle(spark):
         numbered = operators.with_group_index(spark.range(ROWS).selectExpr("*", "id % 3 AS key"), ["key"], ["id"], "n")
         assert "hashpartitioning" not in final_plan(numbered)
         assert numbered.where("n != id div 3").isEmpty()
+
+
+def test_enrichment_shuffles_no_column_that_follows_from_the_others(spark, data_dirs):
+    with overridden(spark, AS_IF_HUGE):
+        shuffled = shuffled_columns(sales.enrich_sales(spark, data_dirs["tiny"]))
+    assert shuffled & {"unit_price", "order_month", "gross_revenue", "net_revenue"} == {"unit_price"}
