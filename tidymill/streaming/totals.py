@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidymill.operators import concat, fill_nulls, with_running_totals
-from tidymill.plans.sales_cleaning import SALE_KEY, finish_sales, parse_sales
+from tidymill.plans.sales_cleaning import SALE_KEY, finish_sales, valid_sales
 from tidymill.plans.sales_enrichment import COPIES, Lookups, weighted_sales
 from tidymill.plans.sales_outputs import GRID, write_grid
 from tidymill.plans.sales_reports import RevenueGrid
@@ -17,7 +17,7 @@ from tidymill.sources.literals import schema_of
 from tidymill.sources.versions import RunningTotals
 from tidymill.storage import stored, workspace
 from tidymill.streaming.job import StreamJob
-from tidymill.streaming.sightings import clean_sales_stream, first_sightings_of_each, sighted
+from tidymill.streaming.sightings import clean_sales_stream, first_sightings
 from tidymill.tables import FLOAT, INTEGER, TEXT
 
 
@@ -100,16 +100,13 @@ class FileLog(SalesTotalsJob):
     sums = schema_of(added_rows=INTEGER, realized_revenue=FLOAT)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        rows = parse_sales(stream, ["source_file"]).select(
-            F.when(F.col("problem").isNull(), F.struct(*SALE_KEY)).alias("sale"),
-            F.struct("source_file").alias("file"),
-            "source_file",
-        )
-        return first_sightings_of_each(rows, ["sale", "file"], source_file=F.min("source_file"))
+        """Each row is a new sale or only a file's name. Names pass by the state, which is sorted by plain columns."""
+        sales = first_sightings(valid_sales(stream, ["source_file"]), SALE_KEY, source_file=F.min("source_file"))
+        return concat([sales, stream.select("source_file")])
 
     def additions(self, batch: DataFrame) -> DataFrame:
-        cleaned = finish_sales(sighted(batch, "sale", "source_file"), carry=["source_file"])
-        return concat([self.measured(cleaned), sighted(batch, "file")])
+        cleaned = finish_sales(batch.where(F.col("order_id").isNotNull()), carry=["source_file"])
+        return concat([self.measured(cleaned), batch.select("source_file")])
 
     def result(self) -> DataFrame:
         files = fill_nulls(self.totals.read(), {"added_rows": 0})
