@@ -9,12 +9,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.plans import shuffled_columns
+from tests.plans import AS_IF_HUGE, final_plan, shuffled_columns
 from tidymill import RunSummary, jobs, streaming
+from tidymill.plans import sales_merge
 from tidymill.plans.sales_batch import publish_sales
-from tidymill.plans.sales_merge import EnrichedStore
+from tidymill.plans.sales_merge import EnrichedStore, TotalsStore
 from tidymill.plans.sales_outputs import Output
 from tidymill.queries import sales
+from tidymill.session import overridden
 from tidymill.sources import exports, versions
 from tidymill.sources.literals import schema_of
 from tidymill.storage import shared_folder
@@ -80,3 +82,11 @@ def test_a_merge_shuffles_neither_amounts_nor_a_copy_of_each_sale(spark, data_di
     raw, lookups = load_table(spark, data_dirs["tiny"], "sales_raw"), sales.load_lookups(spark, data_dirs["tiny"])
     EnrichedStore(spark, str(tmp_path)).merge(raw, lookups)
     assert shuffled & {"unit_price", "sale_key", *AMOUNTS} == {"unit_price"}
+
+
+def test_repeated_and_known_sales_are_removed_in_one_shuffle(spark, data_dirs, tmp_path, monkeypatch):
+    raw, store = load_table(spark, data_dirs["tiny"], "sales_raw"), TotalsStore(spark, str(tmp_path))
+    store.merge(raw.where("line_no % 2 = 0"), sales.load_lookups(spark, data_dirs["tiny"]))
+    monkeypatch.setattr(sales_merge, "checkpointed", lambda rows: rows)
+    with overridden(spark, AS_IF_HUGE):
+        assert final_plan(sales_merge._unseen_sales(raw, store.sales.read_all())).count("Exchange") == 1

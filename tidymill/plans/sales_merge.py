@@ -6,13 +6,15 @@ a merge that was stopped is invisible and is simply run again. Only one merge ma
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidymill.functions import month_key, total
-from tidymill.operators import aggregate, without_known
-from tidymill.plans.sales_cleaning import SALE_KEY, finish_sales, order_in_group, valid_sales
+from tidymill.operators import aggregate, concat
+from tidymill.plans.sales_cleaning import SALE_KEY, finish_sales, order_in_group, parse_sales, valid_sales
 from tidymill.plans.sales_enrichment import ENRICHED_SALES, Lookups, weighted_sales, with_amounts, with_details
 from tidymill.plans.sales_totals import ReportTotals
 from tidymill.session import run_together
@@ -61,8 +63,8 @@ class TotalsStore:
         """Order ids mostly rise with time, so their range lets Parquet skip most of the stored orders."""
         lowest, highest = sales.agg(F.min("order_id"), F.max("order_id")).first()
         known = self.orders.read_all(before=version).where(F.col("order_id").between(lowest, highest))
-        orders = sales.select(order_in_group().alias("order")).select("order.*").distinct()
-        return self.orders.write(without_known(orders, known, _ORDER_KEY.names), version)
+        orders = sales.select(order_in_group().alias("order")).select("order.*")
+        return self.orders.write(_new_keys(orders, known, _ORDER_KEY.names), version)
 
 
 class EnrichedStore:
@@ -120,7 +122,12 @@ def _enriched_with_key(detailed: DataFrame) -> DataFrame:
 
 def _unseen_sales(delivery: DataFrame, known: DataFrame) -> DataFrame:
     """A repeat has the date of its original, so only the months of the delivery are read. The calendar bounds them."""
-    sales = checkpointed(valid_sales(delivery).distinct().withColumn("order_month", month_key("order_date")))
-    months = [month for (month,) in sales.select("order_month").distinct().collect()]
-    known = known.where(F.col("order_month").isin(months))
-    return sales if known.isEmpty() else checkpointed(without_known(sales, known, SALE_KEY))
+    months = [month for (month,) in parse_sales(delivery).select(month_key("order_date")).distinct().collect() if month]
+    sales = _new_keys(valid_sales(delivery), known.where(F.col("order_month").isin(months)), SALE_KEY)
+    return checkpointed(sales).withColumn("order_month", month_key("order_date"))
+
+
+def _new_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct `keys` of `rows` that are not `known`, from a single shuffle. Nulls are equal."""
+    both = concat([rows.select(*keys), known.select(*keys, F.lit(True).alias("known"))])
+    return both.groupBy(*keys).agg(F.max("known").alias("known")).where(F.isnull("known")).drop("known")
