@@ -19,8 +19,9 @@ from tidymill.queries import sales
 from tidymill.session import overridden
 from tidymill.sources import exports, versions
 from tidymill.sources.literals import schema_of
-from tidymill.storage import shared_folder
-from tidymill.tables import TEXT, load_table
+from tidymill.storage import shared_folder, stored
+from tidymill.streaming import sales_stream
+from tidymill.tables import ARCHIVED_SALES, TEXT, load_table
 
 AMOUNTS = {"gross_revenue", "net_revenue", "returned_value", "realized_revenue", "average_ticket"}
 
@@ -90,3 +91,12 @@ def test_repeated_and_known_sales_are_removed_in_one_shuffle(spark, data_dirs, t
     monkeypatch.setattr(sales_merge, "checkpointed", lambda rows: rows)
     with overridden(spark, AS_IF_HUGE):
         assert final_plan(sales_merge._unseen_sales(raw, store.sales.read_all())).count("Exchange") == 1
+
+
+def test_a_stream_packs_the_copies_of_its_batches_tightly(spark, data_dirs, tmp_path, monkeypatch):
+    monkeypatch.setattr(sales_stream, "stored", lambda rows, _: stored(rows, str(tmp_path / "work")))
+    load_table(spark, data_dirs["tiny"], "sales_raw").write.parquet(str(tmp_path / "in"))
+    job = streaming.SalesStream(spark, str(tmp_path / "out"), sales.load_lookups(spark, data_dirs["tiny"]))
+    job.process(streaming.stream_parquet(spark, str(tmp_path / "in"), ARCHIVED_SALES))
+    files = [pq.read_metadata(path) for path in (tmp_path / "work").rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
