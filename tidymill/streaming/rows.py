@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidymill.plans.sales_enrichment import Lookups, enrich_sales
@@ -49,4 +51,13 @@ class EnrichedSalesAppender(CsvAppender):
         return clean_sales_stream(stream)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        super().commit(enrich_sales(batch, self.lookups), batch_id)
+        """Enrichment reads the batch several times, so it is cached first and passes through the state only once."""
+        try:
+            batch.persist().count()
+            super().commit(enrich_sales(batch, self._screened_lookups), batch_id)
+        finally:
+            batch.unpersist()
+
+    @cached_property
+    def _screened_lookups(self) -> Lookups:
+        return self.lookups.screened()
