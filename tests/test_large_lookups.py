@@ -11,6 +11,7 @@ from tidymill.plans import sales_enrichment
 from tidymill.plans.sales_cleaning import clean_sales
 from tidymill.plans.sales_enrichment import Lookups, enrich_sales
 from tidymill.session import overridden
+from tidymill.storage import checkpointed
 
 ROWS = 150_000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -55,3 +56,11 @@ def test_screening_keeps_null_and_repeated_orders(spark, lookups, monkeypatch):
     cleaned = clean_sales(raw_sales(spark, 100, "id")).withColumn("order_id", F.expr("nullif(order_id - 50, 7)"))
     plain = Lookups(lookups.customers, returns)
     assert_rows(enrich_sales(cleaned, plain.screened()), enrich_sales(cleaned, plain).collect())
+
+
+def test_no_task_gets_all_sales_of_a_large_buyer(spark, lookups, many_partitions):
+    enriched = checkpointed(enrich_sales(clean_sales(raw_sales(spark, ROWS, "if(id < 1000, id, 7)")), lookups))
+    sizes = [size for _, size in enriched.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) / sum(sizes) < 0.2
+    assert sum(sizes) == enriched.select("order_id", "customer_name").distinct().count() == 2 * ROWS - 500
+    assert enriched.where("int(customer_name) div 2 = customer_id").count() == 2 * (ROWS - 500)
