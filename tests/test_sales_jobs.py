@@ -13,7 +13,9 @@ from tests import by_hand, shop
 from tests.awkward_tables import csv_text
 from tests.compare import assert_rows
 from tidymill import cli, reconcile_runs, run_sales_job, run_uploads
+from tidymill.plans import sales_batch
 from tidymill.plans.sales_outputs import ALL_OUTPUTS, CLEANED, DATE_FORMS, ENRICHED, QUARANTINED_SALES
+from tidymill.sources import csv_records, scan_csv
 from tidymill.tables import SALE_FIELDS
 
 MODES = {"batch": {}, "stream": {"stream": True, "files_per_batch": 1}, "bounded": {"stream": True, "max_rows": 6}}
@@ -157,3 +159,23 @@ def test_found_forms_are_reported_and_times_of_day_are_kept(spark, tmp_path):
     assert_rows(DATE_FORMS.read(spark, output), [("a.csv", "M/d/yyyy", 1), ("b.csv", "yyyy-M-d HH:mm:ss", 0)])
     moments = CLEANED.read(spark, output).where("order_id = 501").select("order_date")
     assert_rows(moments, [(datetime(2024, 3, 13),), (datetime(2024, 3, 13, 9, 30),)])
+
+
+def test_a_batch_run_lists_small_files_once_and_reads_them_in_few_tasks(spark, tmp_path, monkeypatch):
+    read_text, listings, tasks = csv_records.read_text, [], []
+
+    def listing(*arguments, **options):
+        listings.append(arguments)
+        return read_text(*arguments, **options)
+
+    def scanning(*arguments):
+        scan = scan_csv(*arguments)
+        tasks.append(scan.rdd.getNumPartitions())
+        return scan
+
+    monkeypatch.setattr(csv_records, "read_text", listing)
+    monkeypatch.setattr(sales_batch, "scan_csv", scanning)
+    inputs = shop.write_inputs(tmp_path / "in", {f"{till}.csv": shop.MARCH + shop.APRIL for till in range(400)})
+    assert_shop_reports(spark, run_sales_job(spark, replace(inputs, date_forms=None), str(tmp_path / "out")))
+    assert DATE_FORMS.read(spark, str(tmp_path / "out")).count() == 400
+    assert len(listings) == 1 and tasks[0] <= spark.sparkContext.defaultParallelism + 1
