@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
@@ -14,7 +15,10 @@ from tidymill.functions.columns import as_column, as_columns
 from tidymill.functions.missing import finite_or_null, nan_to_null
 from tidymill.functions.numbers import whole_number
 from tidymill.functions.text import parse_as
-from tidymill.operators.selection import map_columns, select_columns
+from tidymill.operators.selection import computed_once, map_columns, select_columns
+from tidymill.operators.skew import SAMPLE_STEP, hot_keys
+
+ROWS_PER_SORT = 1_000_000
 
 
 def float_columns(df: DataFrame) -> list[str]:
@@ -73,14 +77,27 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def drop_duplicates(df: DataFrame, subset: Sequence[str] | None = None, order_by: Sequence[str] = ()) -> DataFrame:
     """Keep one row of those that are equal in `subset`: the first by `order_by`. Nulls are equal.
 
-    The survivor is picked by an aggregate rather than a window, so copies collapse before the shuffle and a row
-    repeated a billion times costs no more than any other.
+    Picking the survivor takes a sort, so a large table is first dealt into parts of about `ROWS_PER_SORT` rows, as
+    estimated from a sample. Rows with very many copies would overfill their part; they collapse before the shuffle.
     """
     subset = df.columns if subset is None else subset
     others = [name for name in dict.fromkeys([*order_by, *df.columns]) if name not in subset]
     if not others:
         return df.distinct()
-    # Spark sorts to aggregate a struct. With a hash as the first key, that sort rarely has to compare the others.
     keys = as_columns(subset)
-    firsts = df.groupBy(F.xxhash64(*keys), *keys).agg(F.min(F.struct(*as_columns(others))).alias("_first"))
-    return select_columns(firsts.select(*keys, "_first.*"), df.columns)
+    digest = F.xxhash64(*keys)
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        # Spark sorts to aggregate a struct. With a hash as the first key, that sort rarely has to compare the others.
+        grouped = rows.groupBy("_digest", *keys).agg(F.min(F.struct(*as_columns(others))).alias("_first"))
+        return select_columns(grouped.select(*keys, "_first.*"), df.columns)
+
+    hashed, sample = df.withColumn("_digest", digest), df.sample(1 / SAMPLE_STEP, seed=0)
+    parts = 1 if df.isStreaming else math.ceil(sample.count() * SAMPLE_STEP / ROWS_PER_SORT)
+    if parts <= 1:
+        return firsts(hashed)
+    parts = max(parts, df.sparkSession.sparkContext.defaultParallelism)
+    if not (hot := hot_keys(sample, digest)):
+        return firsts(hashed.repartition(parts, "_digest"))
+    hashed, is_hot = computed_once(hashed), F.col("_digest").isin(list(hot))
+    return firsts(hashed.where(~is_hot).repartition(parts, "_digest")).union(firsts(hashed.where(is_hot)))
